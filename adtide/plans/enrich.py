@@ -262,6 +262,12 @@ def rejected_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("log", "reason", "value", "pday", "phour", "file_name"))
 
 
+def approx_bid_prefilter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Video bids that pass a Bloom filter of the events' ids."""
+    from adtide.operators.prefilter import bloom_prefilter
+    return bloom_prefilter(_all_video_bids(spark, tables_dir), _all_events(spark, tables_dir))
+
+
 def _now() -> _dt.datetime:
     return _dt.datetime.now().replace(microsecond=0)
 
@@ -367,3 +373,8 @@ UNION ALL
 SELECT 'impression', CASE WHEN bid IS NULL THEN 'no_bid_record' ELSE 'no_slot_group' END,
        value, pday, phour, file_name
 FROM bids WHERE bid IS NULL OR NOT has_slot_group"""
+
+STREAMING_ENRICH_EVENTS_SQL = LOGS_SQL + """SELECT 'matched' AS outcome, value || chr(3) || bid AS value, pday, phour
+FROM j WHERE bid IS NOT NULL
+UNION ALL
+SELECT 'unmatched', value, pday, phour FROM j WHERE bid IS NULL"""

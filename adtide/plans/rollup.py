@@ -252,6 +252,7 @@ DAILY_ROLLUP_SQL = _rollup_sql("pday = '20260228'")
 SQL_MERGE_TAGS_SQL = DAILY_ROLLUP_SQL
 SINK_PARTITIONED_ORC_SQL = DAILY_ROLLUP_SQL
 DAILY_ROLLUP_RANGE_SQL = _rollup_sql("pday >= '20260224' AND pday < '20260304'")
+DAILY_ROLLUP_ALL_SQL = _rollup_sql("TRUE")
 
 DAY_LEVEL_ROLLUP_SQL = f"""WITH r AS (SELECT *, {ROW_NAMES_SQL} AS names FROM report_base)
 SELECT partner_id, pday, pyid, client_id, campaign_division_id, sub_campaign_division_id,
