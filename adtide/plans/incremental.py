@@ -49,14 +49,27 @@ def merge_partials(a: DataFrame, b: DataFrame) -> DataFrame:
         F.array_distinct(F.flatten(F.collect_list("names"))).alias("names"))
 
 
-def fold_hour(spark: SparkSession, report: DataFrame, state_root: str, ptime: str) -> None:
-    """Merge one hour of report rows into the state table."""
+def state_hours(spark: SparkSession, state_root: str) -> set[str]:
+    """Hours that already have state (one row per hour: small)."""
+    rows = read_state(spark, state_root).select("pday", "phour").distinct().collect()
+    return {r[0] + r[1] for r in rows}
+
+
+def fold_hour(spark: SparkSession, report: DataFrame, state_root: str, ptime: str,
+              has_state: bool = True) -> None:
+    """Merge one hour of report rows into the state table.
+
+    ``has_state=False`` says the hour has no state yet, which skips reading
+    and re-materialising it.
+    """
     day, hour = ptime[:8], ptime[8:]
     rows = report.where((F.col("pday") == day) & (F.col("phour") == hour))
-    state = read_state(spark, state_root).where((F.col("pday") == day) & (F.col("phour") == hour))
-    merged = merge_partials(state, partial_rollup(rows))
-    # The state partition being replaced is also read: materialise first.
-    merged = merged.checkpoint()
+    merged = partial_rollup(rows)
+    if has_state:
+        state = read_state(spark, state_root).where(
+            (F.col("pday") == day) & (F.col("phour") == hour))
+        # The state partition being replaced is also read: materialise first.
+        merged = merge_partials(state, merged).checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("pday", "phour").parquet(state_root))
 
@@ -83,6 +96,7 @@ def incremental_hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame
     state_root = new_run_dir(spark, "rollup_state")
     # The list of hours is one row per hour of the report: small by nature.
     hours = sorted(r[0] for r in report.select(ptime_of("pday", "phour")).distinct().collect())
+    present = state_hours(spark, state_root)
     for h in hours:
-        fold_hour(spark, report, state_root, h)
+        fold_hour(spark, report, state_root, h, h in present)
     return state_rollup(read_state(spark, state_root))
