@@ -162,10 +162,17 @@ def _run_roots(spark: SparkSession, job: str) -> tuple[str, str, str]:
 
 
 def enrich_events(spark: SparkSession, tables_dir: str, hour: str = DEFAULT_HOUR) -> DataFrame:
-    """Enrich one hour, write its outputs, and return what was written."""
+    """Enrich one hour, write its outputs, and return what was written.
+
+    An hour without event files is refused: nothing is written or replaced
+    and the result is empty.
+    """
     event_lines, impression_lines = _logs(spark, tables_dir)
     m, u, r = _run_roots(spark, "enrich")
-    run_enrich(event_lines, impression_lines, hour, hour, m, u, r)
+    try:
+        run_enrich(event_lines, impression_lines, hour, hour, m, u, r)
+    except NoEventFiles:
+        return spark.createDataFrame([], "outcome string, value string, pday string, phour string")
     return read_enriched(spark, m, u, r)
 
 

@@ -13,27 +13,52 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def by_folder(df: DataFrame, cols: list, partitions: int | None = None) -> DataFrame:
+    """Hash rows on their output folder so each folder is written by one task.
+
+    Without this every task writes a file into every folder it holds rows
+    for (tasks x folders small files), and a small result may be coalesced
+    into one task that opens every folder in turn.  An explicit partition
+    count keeps adaptive execution from collapsing the write.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *cols)
+
+
+ROWS_PER_FILE = 2_000_000
+
+
 def write_hour_lines(lines: DataFrame, root: str, max_files_per_hour: int | None = None,
-                     partition_cols: tuple[str, ...] = ("pday", "phour")) -> None:
+                     partition_cols: tuple[str, ...] = ("pday", "phour"),
+                     rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write ``value`` lines as text under ``<root>/pday=/phour=``.
 
-    With ``max_files_per_hour`` each hour's rows are hashed into that many
-    buckets and rows are shuffled on ``(hour, bucket)``, so an hour gets at
-    most that many files while the write keeps the full parallelism of the
-    cluster (unlike ``coalesce``, which would also shrink the upstream join).
+    Each folder gets ``ceil(rows / rows_per_file)`` files, at most
+    ``max_files_per_hour``: rows are hashed into that many buckets and
+    shuffled on (folder, bucket), so a large hour is written by several
+    tasks while the write keeps the cluster's full parallelism (unlike
+    ``coalesce``, which would also shrink the upstream join).  The per-folder
+    row counts are one row per output folder, a number fixed by the run's
+    hour range, so that table is broadcast.
     """
     cols = list(partition_cols)
     df = lines.select("value", *cols)
+    files = F.ceil(F.col("_rows") / F.lit(rows_per_file))
     if max_files_per_hour:
-        bucket = F.pmod(F.xxhash64("value"), F.lit(max_files_per_hour))
-        df = df.repartition(*[F.col(c) for c in cols], bucket)
+        files = F.least(files, F.lit(max_files_per_hour))
+    sizes = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows")).select(
+        *cols, files.cast("long").alias("_files"))
+    bucket = F.pmod(F.xxhash64("value"), F.col("_files"))
+    df = df.join(F.broadcast(sizes), cols).withColumn("_bucket", bucket)
+    df = by_folder(df, [*(F.col(c) for c in cols), F.col("_bucket")]).select("value", *cols)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .option("lineSep", "\n").partitionBy(*cols).text(root))
 
 
 def write_orc_days(rows: DataFrame, root: str, partition_by: str = "client_id") -> None:
     """Write rows as ORC under ``<root>/pday=/<partition_by>=``."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (by_folder(rows, [F.col("pday"), F.col(partition_by)])
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("pday", partition_by).orc(root))
 
 

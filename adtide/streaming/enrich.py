@@ -27,6 +27,7 @@ from adtide.functions.fields import RECORD_SEP
 from adtide.functions.hours import hour_number, pday_of, phour_of
 from adtide.operators.lookback import MAX_LAG, MIN_LAG, window_bids
 from adtide.operators.parse import video_bids, well_formed_events
+from adtide.sinks.files import by_folder
 from adtide.sources.logs import BID_FILES, EVENT_FILES, take_files
 from adtide.streaming.sources import run_available, stream_table
 
@@ -46,7 +47,7 @@ class EnrichState:
 
     # -- deltas ------------------------------------------------------------
     def _write(self, df: DataFrame, name: str, parts: tuple[str, ...]) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (by_folder(df, [F.col(c) for c in parts]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(f"{self.root}/{name}"))
 
     def _read(self, name: str, schema: str) -> DataFrame:
