@@ -39,10 +39,10 @@ def cost_anomalies(report: DataFrame, threshold: float = Z_THRESHOLD) -> DataFra
         F.sum(F.col("cost") * F.col("cost")).alias("_q"))
     x = hourly.join(stats, "partner_id")
     n1 = F.col("_n") - 1
-    mean = (F.col("_s") - F.col("cost")) / n1
-    var = (F.col("_q") - F.col("cost") * F.col("cost")) / n1 - mean * mean
+    mean = F.try_divide(F.col("_s") - F.col("cost"), n1)
+    var = F.try_divide(F.col("_q") - F.col("cost") * F.col("cost"), n1) - mean * mean
     std = F.sqrt(F.greatest(var, F.lit(0.0)))
-    z = F.when((n1 >= 2) & (std > 0), (F.col("cost") - mean) / std)
+    z = F.when((n1 >= 2) & (std > 0), F.try_divide(F.col("cost") - mean, std))
     return x.select("partner_id", "pday", "phour", "cost",
                     F.when(n1 >= 1, mean).alias("expected_cost"),
                     F.when(n1 >= 2, std).alias("expected_spread"),

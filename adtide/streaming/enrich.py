@@ -11,10 +11,13 @@ in the batch where its later side arrives, whatever the arrival order.
 Only the hours a batch can touch are read back, so a batch costs work in
 proportion to its own hours, not to the stream's history.
 
-An event is declared unmatched once its window has closed: when the
-latest bid hour seen, minus ``lateness_hours``, has passed the event's
-hour.  When the input is exhausted, ``flush`` closes every remaining
-window.
+Unmatched events are emitted per event hour once the hour's window has
+closed: when the latest bid hour seen, minus ``lateness_hours``, has passed
+it.  The unmatched lines of a closed hour are kept as that hour's folder
+and recomputed from the deltas whenever a later line touches the hour,
+so a late bid withdraws an event from the unmatched set instead of
+contradicting it.  ``flush`` closes every remaining hour when the input is
+exhausted; from then on the result equals the batch enrichment.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtide.functions.fields import RECORD_SEP
-from adtide.functions.hours import hour_number, pday_of, phour_of
+from adtide.functions.hours import hour_number, pday_of
 from adtide.operators.lookback import MAX_LAG, MIN_LAG, window_bids
 from adtide.operators.parse import video_bids, well_formed_events
 from adtide.sinks.files import by_folder
@@ -36,7 +39,9 @@ EVENT_DELTA = "bid_uuid string, value string, _hour bigint, pday string, phour s
 BID_DELTA = ("bid_uuid string, bid string, _bid_hour bigint, bid_pday string, bid_phour string, "
              "pday string, phour string, batch bigint")
 OUT_SCHEMA = "outcome string, value string, pday string, phour string, batch bigint"
+UNMATCHED_SCHEMA = "outcome string, value string, pday string, phour string"
 MARK_SCHEMA = "max_bid_hour bigint, batch bigint"
+HOUR_MARK = "_hour"
 
 
 class EnrichState:
@@ -65,7 +70,11 @@ class EnrichState:
         return self._read("bids", BID_DELTA)
 
     def outputs(self) -> DataFrame:
-        return self._read("out", OUT_SCHEMA)
+        """Matched pairs emitted so far and the unmatched lines of closed hours."""
+        matched = self._read("out", OUT_SCHEMA).select("outcome", "value", "pday", "phour")
+        unmatched = self._read("unmatched", UNMATCHED_SCHEMA).where(
+            F.col("outcome") != HOUR_MARK).select("outcome", "value", "pday", "phour")
+        return matched.unionByName(unmatched)
 
     def watermark(self, upto: int) -> int | None:
         """Latest bid hour seen in batches ``<= upto``, minus the lateness."""
@@ -94,14 +103,16 @@ class EnrichState:
                             -MAX_LAG, -MIN_LAG)
         matched = self._pairs(new_ev, upto_b).unionByName(
             self._pairs(old_ev, new_b.select(*upto_b.columns)))
-        unmatched = self._closing(batch)
-        out = matched.unionByName(unmatched).withColumn("batch", F.lit(batch))
-        self._write(out, "out", ("batch",))
+        self._write(matched.withColumn("batch", F.lit(batch)), "out", ("batch",))
+        self._close(self._hours_to_close(batch, new_ev, new_b), batch)
 
     def flush(self, final_batch: int) -> None:
-        """Close every window still open once the input is exhausted."""
-        self._write(self._open_unmatched(final_batch).withColumn("batch", F.lit(final_batch + 1)),
-                    "out", ("batch",))
+        """Close every hour still open once the input is exhausted."""
+        now = self.watermark(final_batch)
+        ev = self.events().where(F.col("batch") <= final_batch)
+        still_open = ev if now is None else ev.where(F.col("_hour") > now)
+        self._close(sorted(r[0] for r in still_open.select("_hour").distinct().collect()),
+                    final_batch)
 
     # -- helpers -------------------------------------------------------------
     def _near(self, df: DataFrame, other: DataFrame, other_hour: str, lo: int, hi: int) -> DataFrame:
@@ -120,29 +131,48 @@ class EnrichState:
         return j.select(F.lit("matched").alias("outcome"),
                         F.concat("value", F.lit(RECORD_SEP), "bid").alias("value"), "pday", "phour")
 
-    def _unmatched_among(self, ev: DataFrame, upto: int) -> DataFrame:
-        keys = window_bids(self.bids().where(F.col("batch") <= upto).select(
-            "bid_uuid", "bid", "pday", "phour")).select("bid_uuid", "_hour").distinct()
-        return (ev.join(keys, ["bid_uuid", "_hour"], "left_anti")
-                .select(F.lit("unmatched").alias("outcome"), "value", "pday", "phour"))
+    def _hours_to_close(self, batch: int, new_ev: DataFrame, new_b: DataFrame) -> list[int]:
+        """Closed event hours whose unmatched set this batch may change.
 
-    def _closing(self, batch: int) -> DataFrame:
+        Those are the hours closing now, and closed hours that receive a
+        late event or could be served by a late bid.  Each is one row per
+        hour, a handful per batch.
+        """
         now, before = self.watermark(batch), self.watermark(batch - 1)
         if now is None:
-            return self.spark.createDataFrame([], "outcome string, value string, pday string, phour string")
-        ev = self.events().where(F.col("batch") <= batch)
-        if before is None:
-            closing = ev.where(F.col("_hour") <= now)
-        else:
-            closing = ev.where(((F.col("_hour") > before) & (F.col("_hour") <= now))
-                               | ((F.col("batch") == batch) & (F.col("_hour") <= before)))
-        return self._unmatched_among(closing, batch)
-
-    def _open_unmatched(self, final_batch: int) -> DataFrame:
-        now = self.watermark(final_batch)
-        ev = self.events().where(F.col("batch") <= final_batch)
-        still_open = ev if now is None else ev.where(F.col("_hour") > now)
-        return self._unmatched_among(still_open, final_batch)
+            return []
+        events = self.events().where(F.col("batch") <= batch)
+        low = F.lit(True) if before is None else F.col("_hour") > before
+        closing = events.where(low & (F.col("_hour") <= now)).select("_hour")
+        late_ev = new_ev.where(F.col("_hour") <= now).select("_hour")
+        lags = F.explode(F.sequence(F.lit(MIN_LAG), F.lit(MAX_LAG))).alias("_lag")
+        served = new_b.select("_bid_hour", lags).select(
+            (F.col("_bid_hour") + F.col("_lag")).alias("_hour"))
+        late_b = served.where(F.col("_hour") <= now)
+        hours = closing.unionByName(late_ev).unionByName(late_b).distinct()
+        return sorted(r[0] for r in hours.collect())
+
+    def _close(self, hours: list[int], upto: int) -> None:
+        """Rewrite the unmatched folder of each of ``hours`` from the deltas."""
+        if not hours:
+            return
+        lo, hi = hours[0], hours[-1]
+        ev = self.events().where(F.col("batch") <= upto).where(
+            F.col("_hour").isin(hours) & _day_range(lo, hi))
+        bids = self.bids().where(F.col("batch") <= upto).where(
+            F.col("_bid_hour").between(lo - MAX_LAG, hi - MIN_LAG)
+            & _day_range(lo - MAX_LAG, hi - MIN_LAG))
+        keys = window_bids(bids.select("bid_uuid", "bid", "pday", "phour")).select(
+            "bid_uuid", "_hour").distinct()
+        unmatched = ev.join(keys, ["bid_uuid", "_hour"], "left_anti").select(
+            F.lit("unmatched").alias("outcome"), "value", "pday", "phour")
+        # One marker row per hour makes every listed hour's folder rewritten,
+        # also when none of its events is unmatched any more.
+        marks = self.spark.createDataFrame([(h,) for h in hours], "_hour bigint").select(
+            F.lit(HOUR_MARK).alias("outcome"), F.lit(None).cast("string").alias("value"),
+            pday_of("_hour").alias("pday"),
+            F.lpad(F.pmod(F.col("_hour"), F.lit(24)).cast("string"), 2, "0").alias("phour"))
+        self._write(unmatched.unionByName(marks), "unmatched", ("pday", "phour"))
 
 
 def _day_range(first: int, last: int):
@@ -178,7 +208,7 @@ def run_streaming_enrich(spark: SparkSession, events_stream: DataFrame,
     query = (both.writeStream.foreachBatch(each).trigger(availableNow=True)
              .option("checkpointLocation", f"{state_root}/_checkpoint").start())
     run_available(query)
-    final = state.outputs().agg(F.max("batch")).first()[0]
+    final = state.events().agg(F.max("batch")).first()[0]
     state.flush(max(last["batch"], final if final is not None else -1))
     return state
 
