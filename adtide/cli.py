@@ -68,7 +68,8 @@ def main(argv: list[str] | None = None) -> int:
                           shift_ptime(last, -args.min_lag), BID_FILES)
         hours = run_enrich(events, bids, args.first, last, args.matched, args.unmatched,
                            args.rejected, min_lag=args.min_lag, max_lag=args.max_lag,
-                           strict=args.strict)
+                           strict=args.strict,
+                           cache_parsed=not args.events.endswith(".parquet"))
         print(f"enriched {len(hours)} hour(s): {hours[0]}..{hours[-1]}")
     elif args.job == "rollup":
         from adtide.plans.rollup import run_rollup

@@ -69,6 +69,32 @@ def video_bids(lines: DataFrame, slot_type: str = VIDEO) -> DataFrame:
     return filter_video_bids(extract_bids(lines), slot_type)
 
 
+def parse_event_lines(lines: DataFrame) -> DataFrame:
+    """Event lines with their bid id (NULL marks a malformed line), parsed once."""
+    return lines.select("value", "pday", "phour",
+                        fl.field_at("value", *fl.EVENT_BID_ID).alias("bid_uuid"))
+
+
+def parse_impression_lines(lines: DataFrame, slot_type: str = VIDEO) -> DataFrame:
+    """The parts of impression lines the enrichment needs, in one pass.
+
+    Keeps only video bids (``bid_uuid, bid``) and malformed lines (their raw
+    ``value`` and ``reason``); every other line is dropped at the scan, so a
+    cached copy holds a fraction of the log.
+    """
+    bid = fl.field_at("value", *fl.BID_RECORD)
+    slot = fl.field_at(bid, *fl.SLOT_GROUP_IN_BID)
+    video = F.coalesce(fl.field_at(slot, *fl.SLOT_TYPE_IN_SLOT) == F.lit(slot_type), F.lit(False))
+    reason = (F.when(bid.isNull(), F.lit("no_bid_record"))
+              .when(slot.isNull(), F.lit("no_slot_group")))
+    return (lines.select("pday", "phour",
+                         F.when(video, fl.field_at(bid, *fl.BID_ID_IN_BID)).alias("bid_uuid"),
+                         F.when(video, bid).alias("bid"),
+                         reason.alias("reason"),
+                         F.when(reason.isNotNull(), F.col("value")).alias("value"))
+            .where(video | reason.isNotNull()))
+
+
 def rejected_log_lines(event_lines: DataFrame, impression_lines: DataFrame) -> DataFrame:
     """Every malformed line of both logs with the reason it cannot be parsed."""
     cols = ["log", "reason", "value", "pday", "phour", "file_name"]

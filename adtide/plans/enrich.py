@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from adtide.functions.hours import hour_number, ptime_of, shift_ptime
 from adtide.operators import lookback as lb
-from adtide.operators.parse import (VIDEO, malformed_bids, malformed_events,
+from adtide.operators.parse import (VIDEO, parse_event_lines, parse_impression_lines,
                                     video_bids, well_formed_events)
 from adtide.plans import tables as tb
 from adtide.session import new_run_dir
@@ -63,22 +63,29 @@ def enrich(event_lines: DataFrame, impression_lines: DataFrame, min_lag: int = l
     harmless).  Rejected impression lines are reported for hours inside
     some event hour's window only.
     """
-    events = well_formed_events(event_lines)
-    joined = lb.lookback_join(events, video_bids(impression_lines, slot_type), min_lag, max_lag)
-    return _outputs(joined, event_lines, impression_lines, min_lag, max_lag)
+    events = parse_event_lines(event_lines)
+    impressions = parse_impression_lines(impression_lines, slot_type)
+    return _outputs(_join(events, impressions, min_lag, max_lag), events, impressions,
+                    min_lag, max_lag)
 
 
-def _outputs(joined: DataFrame, event_lines: DataFrame, impression_lines: DataFrame,
+def _join(events: DataFrame, impressions: DataFrame, min_lag: int, max_lag: int) -> DataFrame:
+    good = events.where(F.col("bid_uuid").isNotNull())
+    bids = impressions.where(F.col("bid").isNotNull()).select("bid_uuid", "bid", "pday", "phour")
+    return lb.lookback_join(good, bids, min_lag, max_lag)
+
+
+def _outputs(joined: DataFrame, events: DataFrame, impressions: DataFrame,
              min_lag: int, max_lag: int) -> lb.Enriched:
     matched = lb.append_bid(lb.filter_matched(joined))
     unmatched = lb.anti_join_events(joined)
-    bad_events = malformed_events(event_lines).select(
+    bad_events = events.where(F.col("bid_uuid").isNull()).select(
         F.lit("rejected_event").alias("outcome"), "value", "pday", "phour")
     # The window-hour set holds at most (event hours x lags) rows, a size
     # fixed by the run's hour range, so broadcasting it is safe.
-    in_window = (malformed_bids(impression_lines)
+    in_window = (impressions.where(F.col("reason").isNotNull())
                  .withColumn("_hour", hour_number("pday", "phour"))
-                 .join(F.broadcast(window_hours(event_lines, min_lag, max_lag)), "_hour", "left_semi"))
+                 .join(F.broadcast(window_hours(events, min_lag, max_lag)), "_hour", "left_semi"))
     bad_bids = in_window.select(F.lit("rejected_impression").alias("outcome"),
                                 "value", "pday", "phour")
     return lb.Enriched(matched, unmatched, bad_events.unionByName(bad_bids))
@@ -89,39 +96,54 @@ def run_enrich(event_lines: DataFrame, impression_lines: DataFrame, first: str,
                rejected_root: str | None = None, *, hours: list[str] | None = None,
                min_lag: int = lb.MIN_LAG, max_lag: int = lb.MAX_LAG,
                slot_type: str = VIDEO, strict: bool = False,
-               max_files_per_hour: int = MAX_FILES_PER_HOUR) -> list[str]:
+               max_files_per_hour: int = MAX_FILES_PER_HOUR,
+               cache_parsed: bool = False) -> list[str]:
     """Enrich hours ``first..last`` (optionally only ``hours``) and write them.
 
     Reads only ``vcvr*.lzo`` files of the event hours and
-    ``impression_bid*.lzo`` files of their windows.  Refuses to run when
-    the hours have no event files, and in strict mode when any line is
+    ``impression_bid*.lzo`` files of their windows.  Refuses to run when the
+    hours have no event files, and in strict mode when any line is
     malformed.  Old output of an hour is replaced only when the new output
     of that hour has been written.  Returns the event hours found.
+
+    The outputs read each log several times.  With ``cache_parsed`` every
+    line is decompressed and parsed once and the parsed events and the slim
+    impression frame (video bids and malformed lines only) are cached:
+    worth it for compressed text logs, while a columnar log table is
+    cheaper to re-read than to cache.
     """
     last = last or first
-    events = scan_hours(event_lines, first, last, EVENT_FILES)
+    lines = scan_hours(event_lines, first, last, EVENT_FILES)
     if hours is not None:
-        events = events.where(ptime_of("pday", "phour").isin(list(hours)))
-    impressions = scan_hours(impression_lines, shift_ptime(first, -max_lag),
-                             shift_ptime(last, -min_lag), BID_FILES)
-    present = [r[0] for r in events.select(ptime_of("pday", "phour")).distinct().collect()]
-    if not present:
-        raise NoEventFiles(f"no event files for hours {first}..{last}")
-    ev = well_formed_events(events)
-    joined = lb.lookback_join(ev, video_bids(impressions, slot_type), min_lag, max_lag)
-    out = _outputs(joined, events, impressions, min_lag, max_lag)
-    if strict and out.rejected.limit(1).count() > 0:
-        raise MalformedLines(f"malformed lines in hours {first}..{last}")
-    # matched and unmatched come from one join: keep it for the second write.
-    joined = joined.persist(StorageLevel.MEMORY_AND_DISK)
+        lines = lines.where(ptime_of("pday", "phour").isin(list(hours)))
+    bid_lines = scan_hours(impression_lines, shift_ptime(first, -max_lag),
+                           shift_ptime(last, -min_lag), BID_FILES)
+    events = parse_event_lines(lines)
+    impressions = parse_impression_lines(bid_lines, slot_type)
+    if cache_parsed:
+        events = events.persist(StorageLevel.MEMORY_AND_DISK)
+        impressions = impressions.persist(StorageLevel.MEMORY_AND_DISK)
+    joined = None
     try:
+        # One row per hour present: small.
+        present = [r[0] for r in events.select(ptime_of("pday", "phour")).distinct().collect()]
+        if not present:
+            raise NoEventFiles(f"no event files for hours {first}..{last}")
+        joined = _join(events, impressions, min_lag, max_lag)
+        out = _outputs(joined, events, impressions, min_lag, max_lag)
+        if strict and out.rejected.limit(1).count() > 0:
+            raise MalformedLines(f"malformed lines in hours {first}..{last}")
+        # matched and unmatched come from one join: keep it for the second write.
+        joined = joined.persist(StorageLevel.MEMORY_AND_DISK)
         write_hour_lines(out.matched, matched_root, max_files_per_hour)
         write_hour_lines(out.unmatched, unmatched_root)
         if rejected_root:
             write_hour_lines(out.rejected, rejected_root,
                              partition_cols=("outcome", "pday", "phour"))
     finally:
-        joined.unpersist()
+        for df in (joined, events, impressions):
+            if df is not None:
+                df.unpersist()
     return sorted(present)
 
 

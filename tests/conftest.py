@@ -30,10 +30,10 @@ def spark():
         builder = builder.config(key, value)
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="adtide-tests-"))
+    # Tests run on one machine: when no shared folder is configured, use a
+    # fresh local one for checkpoints and written results.
     if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="adtide-tests-"))
     yield session
     session.stop()
 
