@@ -21,8 +21,8 @@ def glob_regex(pattern: str) -> str:
             out.append(".*")
         elif c == "?":
             out.append(".")
-        elif c == "[" and "]" in pattern[i + 2:] + pattern[i + 1:i + 2]:
-            j = pattern.index("]", i + 2) if pattern[i + 1:i + 2] == "]" else pattern.index("]", i + 1)
+        elif c == "[" and _class_end(pattern, i) > 0:
+            j = _class_end(pattern, i)
             body = pattern[i + 1:j]
             if body.startswith("!"):
                 body = "^" + body[1:]
@@ -34,6 +34,16 @@ def glob_regex(pattern: str) -> str:
     return "^" + "".join(out) + "$"
 
 
+def _class_end(pattern: str, start: int) -> int:
+    """Index of the ``]`` closing the class opened at ``start``, or -1."""
+    j = start + 1
+    if pattern[j:j + 1] == "!":
+        j += 1
+    if pattern[j:j + 1] == "]":   # a leading ] is a member, not the end
+        j += 1
+    return pattern.find("]", j)
+
+
 def glob_match(col: Column | str, pattern: str) -> Column:
     """True when the whole value matches ``pattern``.
 

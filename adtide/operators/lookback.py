@@ -24,6 +24,29 @@ from adtide.functions.hours import hour_number
 
 MIN_LAG = 0
 MAX_LAG = 3
+# Ids carrying at least this share of the events, and at least
+# HOT_MIN_ROWS of them, are spread over SALT_BUCKETS join keys, so one id
+# never lands in a single task.
+HOT_SHARE = 0.01
+HOT_MIN_ROWS = 100_000
+SALT_BUCKETS = 32
+
+
+def hot_ids(events: DataFrame, share: float = HOT_SHARE,
+            min_rows: int = HOT_MIN_ROWS) -> list[str]:
+    """Ids that carry at least ``share`` of the events and ``min_rows`` rows.
+
+    One pass: ids are counted with map-side combining, then a one-row
+    aggregate returns the total and the ids with at least ``min_rows`` rows
+    (at most ``total / min_rows`` of them, and at most ``1 / share`` pass).
+    """
+    counts = (events.where(F.col("bid_uuid").isNotNull())
+              .groupBy("bid_uuid").agg(F.count(F.lit(1)).alias("n")))
+    big = F.when(F.col("n") >= min_rows, F.struct("bid_uuid", "n"))
+    row = counts.agg(F.sum("n").alias("total"), F.collect_list(big).alias("big")).first()
+    if not row.total:
+        return []
+    return [b.bid_uuid for b in row.big if b.n >= row.total * share]
 
 
 def distinct_event_keys(events: DataFrame) -> DataFrame:
@@ -59,18 +82,34 @@ def window_bids(bids: DataFrame, min_lag: int = MIN_LAG, max_lag: int = MAX_LAG)
 
 def lookback_join(events: DataFrame, bids: DataFrame, min_lag: int = MIN_LAG,
                   max_lag: int = MAX_LAG, reduce_bids: bool = True,
-                  keep_lag: bool = False) -> DataFrame:
+                  keep_lag: bool = False, salted_ids: list[str] | None = None,
+                  salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """Left-join events to the bids of their window, keeping every event.
 
     ``events``: ``bid_uuid, value, pday, phour`` (well-formed events).
     ``bids``: ``bid_uuid, bid, pday, phour`` (video bids).
     Result: ``bid_uuid, value, pday, phour, bid, bid_pday, bid_phour``; the
     bid columns are NULL for an event with no bid in its window.
+
+    ``salted_ids`` (for example from ``hot_ids``) are split: their events
+    are spread over ``salt_buckets`` keys by a hash of the line, and their
+    bids are repeated once per bucket, so each pair is still produced
+    exactly once while the work of one hot id runs in many tasks.  The
+    hash is of the row's content, so a recomputed task salts identically.
     """
     ev = events.select("bid_uuid", "value", "pday", "phour",
                        hour_number("pday", "phour").alias("_hour"))
-    side = semi_join_bids(bids, events) if reduce_bids else bids
-    joined = ev.join(window_bids(side, min_lag, max_lag), ["bid_uuid", "_hour"], "left")
+    side = window_bids(semi_join_bids(bids, events) if reduce_bids else bids, min_lag, max_lag)
+    keys = ["bid_uuid", "_hour"]
+    if salted_ids:
+        hot = F.col("bid_uuid").isin(list(salted_ids))
+        bucket = F.pmod(F.xxhash64("value", "pday", "phour"), F.lit(salt_buckets))
+        ev = ev.withColumn("_salt", F.when(hot, bucket).otherwise(F.lit(0)))
+        every = F.sequence(F.lit(0), F.lit(salt_buckets - 1))
+        copies = F.when(hot, every).otherwise(F.array(F.lit(0)))
+        side = side.withColumn("_salt", F.explode(copies))
+        keys.append("_salt")
+    joined = ev.join(side, keys, "left")
     cols = ["bid_uuid", "value", "pday", "phour", "bid", "bid_pday", "bid_phour"]
     if keep_lag:
         cols.append("_lag")
@@ -105,4 +144,5 @@ class Enriched:
         """All outputs as ``outcome, value, pday, phour``."""
         m = self.matched.select(F.lit("matched").alias("outcome"), "value", "pday", "phour")
         u = self.unmatched.select(F.lit("unmatched").alias("outcome"), "value", "pday", "phour")
-        return m.unionByName(u).unionByName(self.rejected.select("outcome", "value", "pday", "phour"))
+        r = self.rejected.select("outcome", "value", "pday", "phour")
+        return m.unionByName(u).unionByName(r)

@@ -15,8 +15,6 @@ union of single-hour runs, in one job.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,10 +67,11 @@ def enrich(event_lines: DataFrame, impression_lines: DataFrame, min_lag: int = l
                     min_lag, max_lag)
 
 
-def _join(events: DataFrame, impressions: DataFrame, min_lag: int, max_lag: int) -> DataFrame:
+def _join(events: DataFrame, impressions: DataFrame, min_lag: int, max_lag: int,
+          salted_ids: list[str] | None = None) -> DataFrame:
     good = events.where(F.col("bid_uuid").isNotNull())
     bids = impressions.where(F.col("bid").isNotNull()).select("bid_uuid", "bid", "pday", "phour")
-    return lb.lookback_join(good, bids, min_lag, max_lag)
+    return lb.lookback_join(good, bids, min_lag, max_lag, salted_ids=salted_ids)
 
 
 def _outputs(joined: DataFrame, events: DataFrame, impressions: DataFrame,
@@ -97,7 +96,7 @@ def run_enrich(event_lines: DataFrame, impression_lines: DataFrame, first: str,
                min_lag: int = lb.MIN_LAG, max_lag: int = lb.MAX_LAG,
                slot_type: str = VIDEO, strict: bool = False,
                max_files_per_hour: int = MAX_FILES_PER_HOUR,
-               cache_parsed: bool = False) -> list[str]:
+               cache_parsed: bool = False, hot_share: float | None = lb.HOT_SHARE) -> list[str]:
     """Enrich hours ``first..last`` (optionally only ``hours``) and write them.
 
     Reads only ``vcvr*.lzo`` files of the event hours and
@@ -111,6 +110,10 @@ def run_enrich(event_lines: DataFrame, impression_lines: DataFrame, first: str,
     impression frame (video bids and malformed lines only) are cached:
     worth it for compressed text logs, while a columnar log table is
     cheaper to re-read than to cache.
+
+    Ids carrying at least ``hot_share`` of the events (such as a default or
+    empty id) are salted in the join; ``None`` leaves skew to adaptive
+    execution alone.
     """
     last = last or first
     lines = scan_hours(event_lines, first, last, EVENT_FILES)
@@ -129,7 +132,10 @@ def run_enrich(event_lines: DataFrame, impression_lines: DataFrame, first: str,
         present = [r[0] for r in events.select(ptime_of("pday", "phour")).distinct().collect()]
         if not present:
             raise NoEventFiles(f"no event files for hours {first}..{last}")
-        joined = _join(events, impressions, min_lag, max_lag)
+        hot = None
+        if hot_share:
+            hot = lb.hot_ids(events.where(F.col("bid_uuid").isNotNull()), hot_share)
+        joined = _join(events, impressions, min_lag, max_lag, hot)
         out = _outputs(joined, events, impressions, min_lag, max_lag)
         if strict and out.rejected.limit(1).count() > 0:
             raise MalformedLines(f"malformed lines in hours {first}..{last}")
@@ -259,7 +265,8 @@ def anti_join_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lb.anti_join_events(lookback_join(spark, tables_dir))
 
 
-def sink_matched_text(spark: SparkSession, tables_dir: str, hour: str = DEFAULT_HOUR) -> DataFrame:
+def sink_matched_text(spark: SparkSession, tables_dir: str,
+                      hour: str = DEFAULT_HOUR) -> DataFrame:
     """Write one hour's enriched lines (<= 20 files) and read the hour back."""
     event_lines, impression_lines = _logs(spark, tables_dir)
     m, u, _ = _run_roots(spark, "sink_matched")
@@ -269,7 +276,8 @@ def sink_matched_text(spark: SparkSession, tables_dir: str, hour: str = DEFAULT_
     return read_written_lines(spark, m).where(ptime_of("pday", "phour") == hour)
 
 
-def sink_unmatched_text(spark: SparkSession, tables_dir: str, hour: str = DEFAULT_HOUR) -> DataFrame:
+def sink_unmatched_text(spark: SparkSession, tables_dir: str,
+                        hour: str = DEFAULT_HOUR) -> DataFrame:
     """Write one hour's unmatched event lines verbatim and read them back."""
     event_lines, impression_lines = _logs(spark, tables_dir)
     _, u, _ = _run_roots(spark, "sink_unmatched")
@@ -297,10 +305,6 @@ def approx_bid_prefilter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bloom_prefilter(_all_video_bids(spark, tables_dir), _all_events(spark, tables_dir))
 
 
-def _now() -> _dt.datetime:
-    return _dt.datetime.now().replace(microsecond=0)
-
-
 # ---------------------------------------------------------------------------
 # DuckDB statements stating what the queries above return, over views named
 # after the tables.  Hour numbers count hours since 1970-01-01 00.

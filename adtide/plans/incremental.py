@@ -71,7 +71,8 @@ def fold_hour(spark: SparkSession, report: DataFrame, state_root: str, ptime: st
             (F.col("pday") == day) & (F.col("phour") == hour))
         # The state partition being replaced is also read: materialise first.
         merged = merge_partials(state, merged).checkpoint()
-    (by_folder(merged, [F.col("pday"), F.col("phour")]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (by_folder(merged, [F.col("pday"), F.col("phour")])
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("pday", "phour").parquet(state_root))
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adtide.functions.hours import ptime_of
 from adtide.plans import tables as tb
@@ -98,7 +97,7 @@ def _now() -> _dt.datetime:
 # ---------------------------------------------------------------------------
 # DuckDB statements stating what the queries above return.
 
-def _checks():
+def _logs_sql() -> str:
     from adtide.plans.enrich import LOGS_SQL
     return LOGS_SQL
 
@@ -106,8 +105,8 @@ def _checks():
 PUBLISH_HOUR_SQL = """SELECT 'vcvr' AS topic, value FROM event_log
 WHERE pday = '20260301' AND phour = '01'"""
 
-SINK_KAFKA_SQL = _checks() + (
+SINK_KAFKA_SQL = _logs_sql() + (
     "SELECT 'vcvr' AS topic, value || chr(3) || bid AS value FROM j WHERE bid IS NOT NULL")
 
-ENRICH_AND_PUBLISH_HOUR_SQL = _checks() + """SELECT 'vcvr' AS topic, value || chr(3) || bid AS value
+ENRICH_AND_PUBLISH_HOUR_SQL = _logs_sql() + """SELECT 'vcvr' AS topic, value || chr(3) || bid AS value
 FROM j WHERE bid IS NOT NULL AND pday = '20260301' AND phour = '01'"""

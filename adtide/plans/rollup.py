@@ -43,7 +43,8 @@ ROLLUP_SCHEMA = T.StructType([
 
 def check_partition_column(partition_by: str) -> None:
     if partition_by not in ru.REPORT_KEYS:
-        raise ValueError(f"partition column {partition_by!r} is not one of the keys {ru.REPORT_KEYS}")
+        raise ValueError(
+            f"partition column {partition_by!r} is not one of the keys {ru.REPORT_KEYS}")
 
 
 def daily_rollup_of(report: DataFrame, pday: str) -> DataFrame:
@@ -140,7 +141,8 @@ def day_level_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ru.rollup(tb.report_base(spark, tables_dir), keys)
 
 
-def scan_report_day_query(spark: SparkSession, tables_dir: str, pday: str = DEFAULT_DAY) -> DataFrame:
+def scan_report_day_query(spark: SparkSession, tables_dir: str,
+                          pday: str = DEFAULT_DAY) -> DataFrame:
     return scan_report_day(tb.report_base(spark, tables_dir), pday)
 
 

@@ -31,7 +31,8 @@ def run_status(runs: DataFrame) -> DataFrame:
                 F.max("started_at").alias("last_started_at"),
                 F.bool_or(F.col("status") == SUCCEEDED).alias("ever_succeeded"))
             .withColumn("ever_succeeded", F.coalesce("ever_succeeded", F.lit(False)))
-            .withColumn("still_running", F.coalesce(F.col("latest_status") == RUNNING, F.lit(False))))
+            .withColumn("still_running",
+                        F.coalesce(F.col("latest_status") == RUNNING, F.lit(False))))
 
 
 def succeeded_periods(runs: DataFrame, job: str) -> DataFrame:
@@ -125,7 +126,8 @@ def _now() -> _dt.datetime:
 
 
 def copy_history(spark: SparkSession, runs: DataFrame, root: str) -> None:
-    runs.select(*[c.split()[0] for c in RUNS_SCHEMA.split(", ")]).write.mode("overwrite").parquet(root)
+    columns = [c.split()[0] for c in RUNS_SCHEMA.split(", ")]
+    runs.select(*columns).write.mode("overwrite").parquet(root)
 
 
 def resume_rollup(spark: SparkSession, report: DataFrame, history_root: str, start: str,
@@ -148,7 +150,8 @@ def resume_rollup(spark: SparkSession, report: DataFrame, history_root: str, sta
 
 
 def resume_enrich(spark: SparkSession, event_lines: DataFrame, impression_lines: DataFrame,
-                  history_root: str, first: str, last: str, roots: tuple[str, str, str]) -> tuple[list[str], list[str]]:
+                  history_root: str, first: str, last: str,
+                  roots: tuple[str, str, str]) -> tuple[list[str], list[str]]:
     """Enrich hours ``first..last`` that have no successful run; record attempts.
 
     Returns (pending hours, hours enriched).  A pending hour without event

@@ -53,7 +53,8 @@ def scan_lookback_log(spark: SparkSession, tables_dir: str, hour: str = DEFAULT_
             .select("value", "pday", "phour"))
 
 
-def scan_text_partition(spark: SparkSession, tables_dir: str, hour: str = DEFAULT_HOUR) -> DataFrame:
+def scan_text_partition(spark: SparkSession, tables_dir: str,
+                        hour: str = DEFAULT_HOUR) -> DataFrame:
     return logs.scan_text_partition(tb.event_log(spark, tables_dir), hour)
 
 
@@ -62,7 +63,8 @@ def tag_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_tag_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tb.report_base(spark, tables_dir).select("pytags", row_tag_names("pytags").alias("names"))
+    rows = tb.report_base(spark, tables_dir)
+    return rows.select("pytags", row_tag_names("pytags").alias("names"))
 
 
 # ---------------------------------------------------------------------------

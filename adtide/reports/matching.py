@@ -67,6 +67,26 @@ def event_match_counts(events: DataFrame, bids: DataFrame, by: list[str]) -> Dat
         F.sum(F.col("m") * w).alias("matched_rows"))
 
 
+def hot_bid_ids(spark: SparkSession, tables_dir: str, share: float = lb.HOT_SHARE) -> DataFrame:
+    """Per hour and log, the ids carrying at least ``share`` of its lines.
+
+    These ids (the all-zero default id, the empty id) decide the join's
+    fan-out and which keys the enrichment salts.  Counts per id are
+    combined map-side and joined to per-hour totals; no task ever holds all
+    ids of an hour.
+    """
+    ev = _events(spark, tables_dir).select(F.lit("event").alias("log"), "pday", "phour",
+                                           "bid_uuid")
+    bids = _bids(spark, tables_dir).select(F.lit("bid").alias("log"), "pday", "phour", "bid_uuid")
+    both = ev.unionByName(bids)
+    per_id = both.groupBy("log", "pday", "phour", "bid_uuid").agg(F.count(F.lit(1)).alias("lines"))
+    totals = both.groupBy("log", "pday", "phour").agg(F.count(F.lit(1)).alias("_total"))
+    x = per_id.join(totals, ["log", "pday", "phour"])
+    return (x.where(F.col("lines") >= F.col("_total") * share)
+            .select("log", "pday", "phour", "bid_uuid", "lines",
+                    (F.col("lines") / F.col("_total")).alias("share")))
+
+
 def match_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = event_match_counts(_events(spark, tables_dir), _bids(spark, tables_dir), ["pday", "phour"])
     return c.select("pday", "phour", "events", "matched_events", "matched_rows",
@@ -293,3 +313,12 @@ p AS (SELECT e.rid, e.pday, e.phour, count(vb.bid) AS n FROM e
 SELECT pday, phour, count(*) AS events, count(*) FILTER (WHERE n > 0) AS matched_events,
        (count(*) FILTER (WHERE n > 0))::DOUBLE / count(*) AS match_rate
 FROM p GROUP BY pday, phour"""
+
+HOT_BID_IDS_SQL = LOGS_SQL + """,
+l AS (SELECT 'event' AS log, pday, phour, bid_uuid FROM ev WHERE bid_uuid IS NOT NULL
+      UNION ALL SELECT 'bid', bid_pday, bid_phour, bid_uuid FROM vb),
+n AS (SELECT log, pday, phour, bid_uuid, count(*) AS lines FROM l
+      GROUP BY log, pday, phour, bid_uuid),
+c AS (SELECT *, sum(lines) OVER (PARTITION BY log, pday, phour) AS total FROM n)
+SELECT log, pday, phour, bid_uuid, lines, lines::DOUBLE / total AS share
+FROM c WHERE lines >= total * 0.01"""

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtide.functions.hours import hour_number, pday_of, phour_of
-from adtide.functions.tags import row_tag_names
 from adtide.operators import rollup as ru
 from adtide.plans import tables as tb
 from adtide.sources.logs import BID_FILES, EVENT_FILES, take_files
@@ -130,5 +129,6 @@ def seasonal_forecast(counts: DataFrame, days: int = SEASON_DAYS) -> DataFrame:
 
 
 def event_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    counts = hourly_line_counts(tb.event_log(spark, tables_dir), tb.impression_log(spark, tables_dir))
+    counts = hourly_line_counts(tb.event_log(spark, tables_dir),
+                                tb.impression_log(spark, tables_dir))
     return seasonal_forecast(counts)

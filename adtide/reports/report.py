@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adtide.functions.tags import (FORBIDDEN_NAME, VISIBLE_CHAR, name_of, row_tag_names,
-                                   tag_tokens)
+from adtide.functions.tags import VISIBLE_CHAR, name_of, row_tag_names, tag_tokens
 from adtide.operators import rollup as ru
 from adtide.plans import tables as tb
 from adtide.session import new_run_dir
@@ -90,9 +89,11 @@ def top_campaigns_by_cost(spark: SparkSession, tables_dir: str, top: int = 10) -
     """Per day, the ``top`` campaign divisions by total cost."""
     rows = tb.report_base(spark, tables_dir).where(
         F.col("campaign_division_id").isNotNull() & F.col("total_cost").isNotNull())
-    totals = rows.groupBy("pday", "campaign_division_id").agg(F.sum("total_cost").alias("total_cost"))
+    totals = rows.groupBy("pday", "campaign_division_id").agg(
+        F.sum("total_cost").alias("total_cost"))
     # Ranking runs per day over one row per division of that day.
-    w = Window.partitionBy("pday").orderBy(F.col("total_cost").desc(), F.col("campaign_division_id"))
+    w = Window.partitionBy("pday").orderBy(F.col("total_cost").desc(),
+                                           F.col("campaign_division_id"))
     return (totals.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
             .select("pday", F.col("rank").cast("int"), "campaign_division_id", "total_cost"))
 

@@ -6,11 +6,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: adaptive execution re-plans joins from real
-# shuffle sizes (broadcast only when the measured side is small) and splits
-# skewed join partitions at run time.
+# Settings every job relies on.  Joins are planned as shuffled joins and
+# adaptive execution turns one into a broadcast only when the measured
+# shuffle output of a side is under its threshold: static size estimates
+# are not a bound (they ignore row multiplication by explode, for one).
+# Adaptive execution also splits skewed join partitions at run time.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",

@@ -60,8 +60,7 @@ def case_lines(spark):
             n += 1
             bids.append((bid_line(n, bid_id, slot), bid_hour[:8], bid_hour[8:], "impression_bid_1.lzo"))
     events.append(("broken", HOUR[:8], HOUR[8:], "vcvr_1.lzo"))
-    bids.append(("broken", "2018022823", "", "impression_bid_1.lzo"))
-    bids[-1] = ("broken", "20180228", "23", "impression_bid_1.lzo")
+    bids.append(("broken", "20180228", "23", "impression_bid_1.lzo"))
     return spark.createDataFrame(events, LOG), spark.createDataFrame(bids, LOG)
 
 
@@ -219,3 +218,25 @@ def test_lzo_text_round_trip(spark, tmp_root):
     got = read_text_log(spark, tmp_root + "/lzo", "2026030101", pattern="part*.lzo",
                         codecs=LZO_CODECS)
     assert sorted((r.value, r.pday, r.phour) for r in got.collect()) == sorted(rows)
+
+
+def test_salting_hot_ids_keeps_every_pair_once(spark):
+    from tests.conftest import data_dir
+    from adtide.plans import tables as tb
+    from adtide.sources.logs import EVENT_FILES, BID_FILES, take_files
+    d = data_dir("odd")
+    events = well_formed_events(take_files(tb.event_log(spark, d), EVENT_FILES))
+    bids = video_bids(take_files(tb.impression_log(spark, d), BID_FILES))
+    hot = lb.hot_ids(events, 0.001, min_rows=1)
+    assert hot and len(hot) <= 1000
+    plain = lb.lookback_join(events, bids)
+    salted = lb.lookback_join(events, bids, salted_ids=hot, salt_buckets=5)
+    assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
+
+
+def test_salting_on_hand_built_fan_out(case_lines):
+    ev, im = case_lines
+    e, b = well_formed_events(ev), video_bids(im)
+    salted = lb.lookback_join(e, b, salted_ids=["e", ""], salt_buckets=3)
+    assert _by_id(lb.filter_matched(salted).collect()) == _by_id(
+        lb.filter_matched(lb.lookback_join(e, b)).collect())

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from adtide.functions import fields as fl
 from adtide.functions.globs import glob_match, glob_regex

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from adtide.plans import enrich as E
 from adtide.plans import tables as tb
 from adtide.sources.logs import LOG_SCHEMA
-from adtide.streaming.enrich import EnrichState, match_rates, run_streaming_enrich
+from adtide.streaming.enrich import match_rates, run_streaming_enrich
 from adtide.streaming.publish import run_streaming_publish
 from adtide.streaming.rollup import REPORT_SCHEMA, current_rollup, run_streaming_rollup
-from adtide.streaming.sources import stream_table
 from tests.conftest import data_dir
 
 
