@@ -28,38 +28,58 @@ def by_folder(df: DataFrame, cols: list, partitions: int | None = None) -> DataF
 ROWS_PER_FILE = 2_000_000
 
 
+def spread_by_folder(df: DataFrame, cols: list[str], rows_per_file: int = ROWS_PER_FILE,
+                     max_files: int | None = None, few_folders: bool = False) -> DataFrame:
+    """Shuffle rows so each output folder gets ``ceil(rows / rows_per_file)`` files.
+
+    Rows of a folder are hashed into that many buckets (at most
+    ``max_files``) and shuffled on (folder, bucket): a small folder is one
+    file written by one task, and a folder holding a third of the data is
+    written by many tasks in parallel.  The per-folder counts are one row
+    per output folder; ``few_folders`` says that number is bounded by the
+    caller's parameters (an hour range), which allows broadcasting them.
+    """
+    files = F.ceil(F.col("_rows") / F.lit(rows_per_file))
+    if max_files:
+        files = F.least(files, F.lit(max_files))
+    sizes = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows")).select(
+        *[F.col(c).alias("_k" + c) for c in cols], files.cast("long").alias("_files"))
+    cond = [F.col(c).eqNullSafe(F.col("_k" + c)) for c in cols]
+    joined = df.join(F.broadcast(sizes) if few_folders else sizes, cond)
+    joined = joined.select(*df.columns, "_files")
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_files"))
+    spread = by_folder(joined.withColumn("_bucket", bucket),
+                       [*(F.col(c) for c in cols), F.col("_bucket")])
+    return spread.select(*df.columns)
+
+
 def write_hour_lines(lines: DataFrame, root: str, max_files_per_hour: int | None = None,
                      partition_cols: tuple[str, ...] = ("pday", "phour"),
                      rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write ``value`` lines as text under ``<root>/pday=/phour=``.
 
-    Each folder gets ``ceil(rows / rows_per_file)`` files, at most
-    ``max_files_per_hour``: rows are hashed into that many buckets and
-    shuffled on (folder, bucket), so a large hour is written by several
-    tasks while the write keeps the cluster's full parallelism (unlike
-    ``coalesce``, which would also shrink the upstream join).  The per-folder
-    row counts are one row per output folder, a number fixed by the run's
-    hour range, so that table is broadcast.
+    Each hour gets ``ceil(rows / rows_per_file)`` files, at most
+    ``max_files_per_hour``, written in parallel (unlike ``coalesce``, which
+    would also shrink the upstream join).  The hours of one run are a
+    bounded set, so their row counts are broadcast.
     """
     cols = list(partition_cols)
-    df = lines.select("value", *cols)
-    files = F.ceil(F.col("_rows") / F.lit(rows_per_file))
-    if max_files_per_hour:
-        files = F.least(files, F.lit(max_files_per_hour))
-    sizes = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows")).select(
-        *cols, files.cast("long").alias("_files"))
-    bucket = F.pmod(F.xxhash64("value"), F.col("_files"))
-    df = df.join(F.broadcast(sizes), cols).withColumn("_bucket", bucket)
-    df = by_folder(df, [*(F.col(c) for c in cols), F.col("_bucket")]).select("value", *cols)
+    df = spread_by_folder(lines.select("value", *cols), cols, rows_per_file,
+                          max_files_per_hour, few_folders=True)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .option("lineSep", "\n").partitionBy(*cols).text(root))
 
 
-def write_orc_days(rows: DataFrame, root: str, partition_by: str = "client_id") -> None:
-    """Write rows as ORC under ``<root>/pday=/<partition_by>=``."""
-    (by_folder(rows, [F.col("pday"), F.col(partition_by)])
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("pday", partition_by).orc(root))
+def write_orc_days(rows: DataFrame, root: str, partition_by: str = "client_id",
+                   rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write rows as ORC under ``<root>/pday=/<partition_by>=``.
+
+    A (day, value) folder holding a large share of the rows is split over
+    several files and tasks.
+    """
+    df = spread_by_folder(rows, ["pday", partition_by], rows_per_file)
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy("pday", partition_by).orc(root))
 
 
 def read_orc_days(spark: SparkSession, root: str, schema: T.StructType,

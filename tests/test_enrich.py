@@ -149,12 +149,14 @@ def test_bloom_size():
     assert 9000 < m < 10000 and k == 7
 
 
-def test_run_enrich_writes_replaces_and_refuses(spark, case_lines, tmp_root):
+@pytest.mark.parametrize("cache_parsed", [False, True])
+def test_run_enrich_writes_replaces_and_refuses(spark, case_lines, tmp_root, cache_parsed):
     ev, im = case_lines
     roots = [f"{tmp_root}/m", f"{tmp_root}/u", f"{tmp_root}/r"]
-    assert run_enrich(ev, im, HOUR, HOUR, *roots) == [HOUR]
+    assert run_enrich(ev, im, HOUR, HOUR, *roots, cache_parsed=cache_parsed) == [HOUR]
     first = read_enriched(spark, *roots).collect()
-    run_enrich(ev, im, HOUR, HOUR, *roots)           # a rerun replaces, never appends
+    # A rerun replaces, never appends.
+    run_enrich(ev, im, HOUR, HOUR, *roots, cache_parsed=cache_parsed)
     again = read_enriched(spark, *roots).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
     counts = {}
