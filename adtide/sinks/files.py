@@ -8,6 +8,7 @@ run does not produce are left alone.  Nothing here deletes files itself.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,6 +39,8 @@ def spread_by_folder(df: DataFrame, cols: list[str], rows_per_file: int = ROWS_P
     written by many tasks in parallel.  The per-folder counts are one row
     per output folder; ``few_folders`` says that number is bounded by the
     caller's parameters (an hour range), which allows broadcasting them.
+    ``df`` is read twice (counts, then rows): persist it first when it is
+    expensive to compute.
     """
     files = F.ceil(F.col("_rows") / F.lit(rows_per_file))
     if max_files:
@@ -77,9 +80,14 @@ def write_orc_days(rows: DataFrame, root: str, partition_by: str = "client_id",
     A (day, value) folder holding a large share of the rows is split over
     several files and tasks.
     """
-    df = spread_by_folder(rows, ["pday", partition_by], rows_per_file)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("pday", partition_by).orc(root))
+    # Rollup rows are an aggregation: keep them rather than compute twice.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        df = spread_by_folder(rows, ["pday", partition_by], rows_per_file)
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy("pday", partition_by).orc(root))
+    finally:
+        rows.unpersist()
 
 
 def read_orc_days(spark: SparkSession, root: str, schema: T.StructType,
