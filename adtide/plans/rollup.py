@@ -202,6 +202,40 @@ def upsert_rollup_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_rollup(spark, root)
 
 
+def store_diff(store: DataFrame, fresh: DataFrame, keys=ru.REPORT_KEYS) -> DataFrame:
+    """Per day: groups only in the fresh rollup, only in the store, changed, unchanged.
+
+    Compared by the nine keys (NULL equals NULL); a group is changed when any
+    measure or its tag string differs.  Tag strings of the store are
+    compared after sorting their names, since a store may hold them in any
+    order.  One shuffled join on the keys, then a per-day count.
+    """
+    def side(df: DataFrame, tag: str) -> DataFrame:
+        names = F.array_join(F.array_sort(F.split(F.col("pytags"), ",")), ",")
+        return df.select(*keys, *[F.col(m).alias(tag + m) for m in ru.MEASURES],
+                         F.when(F.col("pytags") == "", F.lit("")).otherwise(names)
+                         .alias(tag + "pytags"), F.lit(True).alias(tag + "here"))
+    a, b = side(fresh, "n_"), side(store, "o_")
+    cond = [a[k].eqNullSafe(b[k]) for k in keys]
+    j = a.join(b, cond, "full")
+    day = F.coalesce(a["pday"], b["pday"])
+    same = F.lit(True)
+    for c in (*ru.MEASURES, "pytags"):
+        same = same & F.col("n_" + c).eqNullSafe(F.col("o_" + c))
+    state = (F.when(F.col("o_here").isNull(), F.lit("added"))
+             .when(F.col("n_here").isNull(), F.lit("removed"))
+             .when(same, F.lit("unchanged")).otherwise(F.lit("changed")))
+    x = j.select(day.alias("pday"), state.alias("state"))
+    return x.groupBy("pday").agg(*[F.count(F.when(F.col("state") == s, 1)).alias(s)
+                                   for s in ("added", "removed", "changed", "unchanged")])
+
+
+def rollup_store_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What replacing the stored rollup with a fresh one would change, per day."""
+    fresh = ru.daily_rollup_rows(tb.report_base(spark, tables_dir))
+    return store_diff(tb.rollup_prev(spark, tables_dir), fresh)
+
+
 def sql_merge_tags(spark: SparkSession, tables_dir: str, pday: str = DEFAULT_DAY) -> DataFrame:
     """The daily rollup as one SQL statement using the ``toextract`` function."""
     parse_pday(pday)
@@ -281,3 +315,20 @@ UNION ALL
 SELECT {_COLS16} FROM rollup_prev p WHERE NOT EXISTS (
   SELECT 1 FROM fresh f WHERE """ + " AND ".join(
     f"f.{k} IS NOT DISTINCT FROM p.{k}" for k in ru.REPORT_KEYS) + ")"
+
+ROLLUP_STORE_DIFF_SQL = f"""WITH fresh AS ({_rollup_sql('TRUE')}),
+o AS (SELECT *, CASE WHEN pytags = '' THEN '' ELSE
+        array_to_string(list_sort(string_split(pytags, ',')), ',') END AS tags FROM rollup_prev),
+j AS (SELECT coalesce(f.pday, o.pday) AS pday,
+        CASE WHEN o.pday IS NULL THEN 'added' WHEN f.pday IS NULL THEN 'removed'
+             WHEN f.total_cost IS NOT DISTINCT FROM o.total_cost AND f.unbid IS NOT DISTINCT FROM o.unbid
+              AND f.bid IS NOT DISTINCT FROM o.bid AND f.imp IS NOT DISTINCT FROM o.imp
+              AND f.click IS NOT DISTINCT FROM o.click AND f.reach IS NOT DISTINCT FROM o.reach
+              AND f.pytags IS NOT DISTINCT FROM o.tags THEN 'unchanged' ELSE 'changed' END AS state
+      FROM fresh f FULL JOIN o ON """ + " AND ".join(
+    f"f.{k} IS NOT DISTINCT FROM o.{k}" for k in ru.REPORT_KEYS) + """)
+SELECT pday, count(*) FILTER (WHERE state = 'added') AS added,
+       count(*) FILTER (WHERE state = 'removed') AS removed,
+       count(*) FILTER (WHERE state = 'changed') AS changed,
+       count(*) FILTER (WHERE state = 'unchanged') AS unchanged
+FROM j GROUP BY pday"""

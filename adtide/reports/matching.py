@@ -87,6 +87,43 @@ def hot_bid_ids(spark: SparkSession, tables_dir: str, share: float = lb.HOT_SHAR
                     (F.col("lines") / F.col("_total")).alias("share")))
 
 
+def enrich_hour_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event hour, what an enrichment run of that hour produces.
+
+    ``event_lines`` taken, ``rejected_events``, ``matched_events`` and
+    ``unmatched_events`` (well-formed), ``matched_rows`` (pairs) and
+    ``rejected_impressions`` (malformed impression lines in the window),
+    all from aggregates, without building pairs.
+    """
+    lines = take_files(tb.event_log(spark, tables_dir), EVENT_FILES)
+    per_hour = lines.groupBy("pday", "phour").agg(
+        F.count(F.lit(1)).alias("event_lines"),
+        F.count(F.when(fl.field_at("value", *fl.EVENT_BID_ID).isNull(), 1)).alias("rejected_events"))
+    rates = event_match_counts(_events(spark, tables_dir), _bids(spark, tables_dir),
+                               ["pday", "phour"])
+    bid_lines = take_files(tb.impression_log(spark, tables_dir), BID_FILES)
+    bad = (bid_lines.where(_bid_line_is_malformed())
+           .groupBy(hour_number("pday", "phour").alias("_bid_hour"))
+           .agg(F.count(F.lit(1)).alias("n")))
+    bad = shift_over_lags(bad, ["n"], "_bid_hour", "_hour").groupBy("_hour").agg(
+        F.sum("n").alias("rejected_impressions"))
+    out = (per_hour.join(rates, ["pday", "phour"], "left")
+           .withColumn("_hour", hour_number("pday", "phour"))
+           .join(bad, "_hour", "left"))
+    zero = F.lit(0).cast("long")
+    return out.select(
+        "pday", "phour", "event_lines", "rejected_events",
+        F.coalesce("matched_events", zero).alias("matched_events"),
+        (F.coalesce("events", zero) - F.coalesce("matched_events", zero)).alias("unmatched_events"),
+        F.coalesce("matched_rows", zero).alias("matched_rows"),
+        F.coalesce("rejected_impressions", zero).alias("rejected_impressions"))
+
+
+def _bid_line_is_malformed():
+    bid = fl.field_at("value", *fl.BID_RECORD)
+    return bid.isNull() | fl.field_at(bid, *fl.SLOT_GROUP_IN_BID).isNull()
+
+
 def match_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = event_match_counts(_events(spark, tables_dir), _bids(spark, tables_dir), ["pday", "phour"])
     return c.select("pday", "phour", "events", "matched_events", "matched_rows",
@@ -322,3 +359,23 @@ n AS (SELECT log, pday, phour, bid_uuid, count(*) AS lines FROM l
 c AS (SELECT *, sum(lines) OVER (PARTITION BY log, pday, phour) AS total FROM n)
 SELECT log, pday, phour, bid_uuid, lines, lines::DOUBLE / total AS share
 FROM c WHERE lines >= total * 0.01"""
+
+ENRICH_HOUR_REPORT_SQL = LOGS_SQL + """,
+h AS (SELECT pday, phour, hr, count(*) AS event_lines,
+             count(*) FILTER (WHERE bid_uuid IS NULL) AS rejected_events
+      FROM ev GROUP BY ALL),
+e AS (SELECT row_number() OVER () AS rid, * FROM ev WHERE bid_uuid IS NOT NULL),
+p AS (SELECT e.rid, e.pday, e.phour, count(vb.bid) AS n FROM e
+      LEFT JOIN vb ON e.bid_uuid = vb.bid_uuid AND vb.bid_hr BETWEEN e.hr - 3 AND e.hr
+      GROUP BY e.rid, e.pday, e.phour),
+m AS (SELECT pday, phour, count(*) FILTER (WHERE n > 0) AS matched_events,
+             count(*) FILTER (WHERE n = 0) AS unmatched_events, sum(n) AS matched_rows
+      FROM p GROUP BY ALL),
+b AS (SELECT h.pday, h.phour, count(x.value) AS rejected_impressions FROM h
+      LEFT JOIN (SELECT * FROM bids WHERE bid IS NULL OR NOT has_slot_group) x
+        ON x.hr BETWEEN h.hr - 3 AND h.hr GROUP BY ALL)
+SELECT h.pday, h.phour, h.event_lines, h.rejected_events,
+       coalesce(m.matched_events, 0) AS matched_events,
+       coalesce(m.unmatched_events, 0) AS unmatched_events,
+       coalesce(m.matched_rows, 0)::BIGINT AS matched_rows, b.rejected_impressions
+FROM h LEFT JOIN m USING (pday, phour) JOIN b USING (pday, phour)"""

@@ -74,6 +74,9 @@ CASES = [
     (report.hourly_cumulative_cost, report.HOURLY_CUMULATIVE_COST_SQL),
     (report.approx_top_tag_names, report.APPROX_TOP_TAG_NAMES_SQL),
     (report.rollup_reconciliation, report.ROLLUP_RECONCILIATION_SQL),
+    (matching.hot_bid_ids, matching.HOT_BID_IDS_SQL),
+    (matching.enrich_hour_report, matching.ENRICH_HOUR_REPORT_SQL),
+    (rollup.rollup_store_diff, rollup.ROLLUP_STORE_DIFF_SQL),
 ]
 
 
