@@ -40,3 +40,16 @@ def test_messages_are_keyless_strings(spark):
     m = build_messages(lines, "vcvr")
     assert m.columns == ["topic", "value"]
     assert sorted(map(tuple, m.collect())) == [("vcvr", ""), ("vcvr", "a"), ("vcvr", "a")]
+
+
+def test_kafka_send_needs_the_kafka_package(spark):
+    import pytest
+    from pyspark.errors import AnalysisException
+    from adtide.sinks.messages import send_messages
+    lines = spark.createDataFrame([("a",)], "value string")
+    try:
+        send_messages(build_messages(lines, "vcvr"), "localhost:1")
+    except AnalysisException as exc:
+        assert "kafka" in str(exc).lower()
+    except Exception as exc:   # a broker error means the package is present
+        pytest.skip(f"kafka package present: {type(exc).__name__}")

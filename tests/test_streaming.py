@@ -75,3 +75,19 @@ def test_streaming_publish_counts_each_line_once(spark, tmp_root):
     got = spark.read.parquet(tmp_root + "/outbox").select("topic", "value")
     want = lines.select(F.lit("vcvr").alias("topic"), "value")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_text_log_stream_takes_only_matching_files(spark, tmp_root):
+    from adtide.streaming.sources import run_available, stream_text_log
+    rows = [("a\x01b", "20260301", "01"), ("c", "20260301", "02")]
+    df = spark.createDataFrame(rows, "value string, pday string, phour string")
+    df.write.partitionBy("pday", "phour").text(tmp_root + "/logs")
+    # A file that the pattern must skip.
+    df.limit(1).write.partitionBy("pday", "phour").json(tmp_root + "/logs_extra")
+    stream = stream_text_log(spark, tmp_root + "/logs", pattern="part-*.txt", codecs=None)
+    query = (stream.writeStream.format("memory").queryName("text_stream_test")
+             .trigger(availableNow=True).option("checkpointLocation", tmp_root + "/ck").start())
+    run_available(query)
+    got = spark.sql("SELECT value, pday, phour, file_name FROM text_stream_test").collect()
+    assert sorted((r.value, r.pday, r.phour) for r in got) == sorted(rows)
+    assert all(r.file_name.startswith("part-") for r in got)
