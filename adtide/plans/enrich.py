@@ -129,11 +129,14 @@ def run_enrich(event_lines: DataFrame, impression_lines: DataFrame, first: str,
     joined = None
     try:
         # One row per hour present: small.
-        present = [r[0] for r in events.select(ptime_of("pday", "phour")).distinct().collect()]
+        per_hour = (events.groupBy(ptime_of("pday", "phour").alias("h"))
+                    .agg(F.count(F.lit(1)).alias("n")).collect())
+        present = [r.h for r in per_hour]
         if not present:
             raise NoEventFiles(f"no event files for hours {first}..{last}")
         hot = None
-        if hot_share:
+        # No id can reach the hot-id floor when the run has fewer lines.
+        if hot_share and sum(r.n for r in per_hour) >= lb.HOT_MIN_ROWS:
             hot = lb.hot_ids(events.where(F.col("bid_uuid").isNotNull()), hot_share)
         joined = _join(events, impressions, min_lag, max_lag, hot)
         out = _outputs(joined, events, impressions, min_lag, max_lag)
