@@ -20,7 +20,6 @@ from adtide.functions.tags import join_names, row_tag_names
 from adtide.operators import rollup as ru
 from adtide.plans import tables as tb
 from adtide.session import new_run_dir
-from adtide.sinks.files import by_folder
 
 STATE_SCHEMA = ("partner_id bigint, pyid string, client_id bigint, campaign_division_id bigint, "
                 "sub_campaign_division_id bigint, exe_campaign_division_id bigint, "
@@ -71,8 +70,9 @@ def fold_hour(spark: SparkSession, report: DataFrame, state_root: str, ptime: st
             (F.col("pday") == day) & (F.col("phour") == hour))
         # The state partition being replaced is also read: materialise first.
         merged = merge_partials(state, merged).checkpoint()
-    (by_folder(merged, [F.col("pday"), F.col("phour")])
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # A step fills exactly one hour folder; the aggregation's partitions,
+    # coalesced by adaptive execution, already size its files.
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("pday", "phour").parquet(state_root))
 
 

@@ -13,7 +13,8 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtide.functions.hours import day_range, hour_number, ptime_of, ptime_range
+from adtide.functions.hours import (day_range, hour_number, pday_of, phour_of, ptime_of,
+                                    ptime_range)
 from adtide.plans import tables as tb
 from adtide.sources.logs import EVENT_FILES, take_files
 
@@ -53,15 +54,12 @@ def publish_backlog_of(runs: DataFrame) -> DataFrame:
 
 
 def hour_grid(spark: SparkSession, first: str, last: str) -> DataFrame:
-    """One row per hour ``first..last`` (``period``), built by Spark."""
+    """One row per hour ``first..last`` (``period``), on the zone-free calendar."""
     ptime_range(first, last)
-    lo = F.unix_timestamp(F.to_timestamp(F.lit(first), "yyyyMMddHH"))
-    hi = F.unix_timestamp(F.to_timestamp(F.lit(last), "yyyyMMddHH"))
-    secs = F.explode(F.sequence(lo, hi, F.lit(3600)))
-    ts = F.timestamp_seconds(F.col("_s"))
-    return (spark.range(1).select(secs.alias("_s"))
-            .select(F.concat(F.translate(F.to_date(ts).cast("string"), "-", ""),
-                             F.lpad(F.hour(ts).cast("string"), 2, "0")).alias("period")))
+    lo = hour_number(F.lit(first[:8]), F.lit(first[8:]))
+    hi = hour_number(F.lit(last[:8]), F.lit(last[8:]))
+    hours = spark.range(1).select(F.explode(F.sequence(lo, hi)).alias("_h"))
+    return hours.select(F.concat(pday_of("_h"), phour_of("_h")).alias("period"))
 
 
 def coverage_gaps(event_lines: DataFrame, runs: DataFrame, grid: DataFrame) -> DataFrame:

@@ -49,3 +49,12 @@ def test_resume_rollup_runs_only_pending_days_then_nothing(spark, tmp_root):
     assert runs.resume_rollup(spark, report, hist, "20180228", "20180301", tmp_root + "/store") == []
     recorded = spark.read.parquet(hist).where(F.col("period") == "20180301").collect()
     assert [r.status for r in recorded] == ["succeeded"]
+
+
+def test_hour_grid_is_zone_free(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r.period for r in runs.hour_grid(spark, "2024031000", "2024031004").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == ["2024031000", "2024031001", "2024031002", "2024031003", "2024031004"]
