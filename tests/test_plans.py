@@ -48,3 +48,15 @@ def test_rollup_is_one_aggregation_without_python(spark):
 def test_counting_reports_never_build_pairs(spark):
     plan = plan_of(matching.match_rate_by_hour(spark, data_dir("sf0.001")))
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_null_safe_key_joins_are_equi_joins(spark):
+    from adtide.operators import rollup as ru
+    from adtide.plans import tables as tb
+    d = data_dir("sf0.001")
+    fresh = ru.daily_rollup_rows(tb.report_base(spark, d))
+    store = tb.rollup_prev(spark, d).select(*ru.ROLLUP_COLUMNS)
+    for df in (rollup.upsert_rows(store, fresh), rollup.store_diff(store, fresh)):
+        plan = plan_of(df)
+        assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+        assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan or "ShuffledHashJoin" in plan
