@@ -110,7 +110,8 @@ class EnrichState:
         """Close every hour still open once the input is exhausted."""
         now = self.watermark(final_batch)
         ev = self.events().where(F.col("batch") <= final_batch)
-        still_open = ev if now is None else ev.where(F.col("_hour") > now)
+        still_open = ev if now is None else ev.where(
+            (F.col("_hour") > now) & (F.col("pday") >= pday_of(F.lit(now + 1))))
         self._close(sorted(r[0] for r in still_open.select("_hour").distinct().collect()),
                     final_batch)
 
@@ -142,8 +143,13 @@ class EnrichState:
         if now is None:
             return []
         events = self.events().where(F.col("batch") <= batch)
-        low = F.lit(True) if before is None else F.col("_hour") > before
-        closing = events.where(low & (F.col("_hour") <= now)).select("_hour")
+        if before is None:
+            closing = events.where(F.col("_hour") <= now)
+        else:
+            # Only hours between the two watermarks close now: read just those days.
+            closing = events.where((F.col("_hour") > before) & (F.col("_hour") <= now)
+                                   & _day_range(before + 1, now))
+        closing = closing.select("_hour")
         late_ev = new_ev.where(F.col("_hour") <= now).select("_hour")
         lags = F.explode(F.sequence(F.lit(MIN_LAG), F.lit(MAX_LAG))).alias("_lag")
         served = new_b.select("_bid_hour", lags).select(
