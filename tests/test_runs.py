@@ -58,3 +58,20 @@ def test_hour_grid_is_zone_free(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == ["2024031000", "2024031001", "2024031002", "2024031003", "2024031004"]
+
+
+def test_resume_enrich_twice_runs_nothing_the_second_time(spark, tmp_root):
+    from tests.conftest import data_dir
+    from adtide.plans import tables as tb
+    d = data_dir("sf0.01")
+    hist = tmp_root + "/runs"
+    history(spark, [(1, "enrich", "2026030100", "succeeded", T(2026, 3, 1, 2), T(2026, 3, 1, 3), 0)]) \
+        .write.parquet(hist)
+    roots = tuple(f"{tmp_root}/{x}" for x in "mur")
+    ev, im = tb.event_log(spark, d), tb.impression_log(spark, d)
+    pending, done = runs.resume_enrich(spark, ev, im, hist, "2026030100", "2026030102", roots)
+    assert pending == ["2026030101", "2026030102"] and done == pending
+    assert runs.resume_enrich(spark, ev, im, hist, "2026030100", "2026030102", roots) == ([], [])
+    rows = spark.read.parquet(hist).where(F.col("job") == "enrich").collect()
+    assert sorted((r.period, r.status) for r in rows) == [
+        ("2026030100", "succeeded"), ("2026030101", "succeeded"), ("2026030102", "succeeded")]
