@@ -77,6 +77,12 @@ def shift_ptime(ptime: str, hours: int) -> str:
     return (parse_ptime(ptime) + _dt.timedelta(hours=hours)).strftime("%Y%m%d%H")
 
 
+def ptime_hour_number(ptime: str) -> int:
+    """Hours since 1970-01-01 00 of a ``yyyyMMddHH`` parameter."""
+    t = parse_ptime(ptime)
+    return (t.date() - _dt.date(1970, 1, 1)).days * 24 + t.hour
+
+
 def ptime_range(first: str, last: str) -> list[str]:
     """Every hour from ``first`` to ``last`` inclusive."""
     start, end = parse_ptime(first), parse_ptime(last)

@@ -66,24 +66,34 @@ def semi_join_bids(bids: DataFrame, events: DataFrame) -> DataFrame:
     return bids.join(distinct_event_keys(events), "bid_uuid", "left_semi")
 
 
-def window_bids(bids: DataFrame, min_lag: int = MIN_LAG, max_lag: int = MAX_LAG) -> DataFrame:
-    """Each bid once per event hour it may serve (``bid hour + lag``)."""
+def window_bids(bids: DataFrame, min_lag: int = MIN_LAG, max_lag: int = MAX_LAG,
+                event_hours: tuple[int, int] | None = None) -> DataFrame:
+    """Each bid once per event hour it may serve (``bid hour + lag``).
+
+    With ``event_hours = (first, last)`` (hour numbers of the events being
+    enriched) copies aimed outside that range are dropped before any
+    shuffle: in a one-hour run only one copy in four can ever match.
+    """
     if min_lag > max_lag:
         raise ValueError(f"min_lag {min_lag} > max_lag {max_lag}")
     lags = F.sequence(F.lit(min_lag), F.lit(max_lag))
-    return (bids.select(
+    out = (bids.select(
                 "bid_uuid", "bid",
                 F.col("pday").alias("bid_pday"), F.col("phour").alias("bid_phour"),
                 hour_number("pday", "phour").alias("_bid_hour"),
                 F.explode(lags).alias("_lag"))
-            .select("bid_uuid", "bid", "bid_pday", "bid_phour", "_lag",
-                    (F.col("_bid_hour") + F.col("_lag")).alias("_hour")))
+           .select("bid_uuid", "bid", "bid_pday", "bid_phour", "_lag",
+                   (F.col("_bid_hour") + F.col("_lag")).alias("_hour")))
+    if event_hours is not None:
+        out = out.where(F.col("_hour").between(event_hours[0], event_hours[1]))
+    return out
 
 
 def lookback_join(events: DataFrame, bids: DataFrame, min_lag: int = MIN_LAG,
                   max_lag: int = MAX_LAG, reduce_bids: bool = True,
                   keep_lag: bool = False, salted_ids: list[str] | None = None,
-                  salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+                  salt_buckets: int = SALT_BUCKETS,
+                  event_hours: tuple[int, int] | None = None) -> DataFrame:
     """Left-join events to the bids of their window, keeping every event.
 
     ``events``: ``bid_uuid, value, pday, phour`` (well-formed events).
@@ -96,10 +106,14 @@ def lookback_join(events: DataFrame, bids: DataFrame, min_lag: int = MIN_LAG,
     bids are repeated once per bucket, so each pair is still produced
     exactly once while the work of one hot id runs in many tasks.  The
     hash is of the row's content, so a recomputed task salts identically.
+
+    ``event_hours`` (first, last hour numbers of the events) lets bid copies
+    that cannot meet any event be dropped before the shuffle.
     """
     ev = events.select("bid_uuid", "value", "pday", "phour",
                        hour_number("pday", "phour").alias("_hour"))
-    side = window_bids(semi_join_bids(bids, events) if reduce_bids else bids, min_lag, max_lag)
+    side = window_bids(semi_join_bids(bids, events) if reduce_bids else bids, min_lag, max_lag,
+                       event_hours)
     keys = ["bid_uuid", "_hour"]
     if salted_ids:
         hot = F.col("bid_uuid").isin(list(salted_ids))

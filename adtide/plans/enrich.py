@@ -19,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtide.functions.hours import hour_number, ptime_of, shift_ptime
+from adtide.functions.hours import hour_number, ptime_hour_number, ptime_of, shift_ptime
 from adtide.operators import lookback as lb
 from adtide.operators.parse import (VIDEO, parse_event_lines, parse_impression_lines,
                                     video_bids, well_formed_events)
@@ -68,10 +68,12 @@ def enrich(event_lines: DataFrame, impression_lines: DataFrame, min_lag: int = l
 
 
 def _join(events: DataFrame, impressions: DataFrame, min_lag: int, max_lag: int,
-          salted_ids: list[str] | None = None) -> DataFrame:
+          salted_ids: list[str] | None = None,
+          event_hours: tuple[int, int] | None = None) -> DataFrame:
     good = events.where(F.col("bid_uuid").isNotNull())
     bids = impressions.where(F.col("bid").isNotNull()).select("bid_uuid", "bid", "pday", "phour")
-    return lb.lookback_join(good, bids, min_lag, max_lag, salted_ids=salted_ids)
+    return lb.lookback_join(good, bids, min_lag, max_lag, salted_ids=salted_ids,
+                            event_hours=event_hours)
 
 
 def _outputs(joined: DataFrame, events: DataFrame, impressions: DataFrame,
@@ -138,7 +140,8 @@ def run_enrich(event_lines: DataFrame, impression_lines: DataFrame, first: str,
         # No id can reach the hot-id floor when the run has fewer lines.
         if hot_share and sum(r.n for r in per_hour) >= lb.HOT_MIN_ROWS:
             hot = lb.hot_ids(events.where(F.col("bid_uuid").isNotNull()), hot_share)
-        joined = _join(events, impressions, min_lag, max_lag, hot)
+        span = (ptime_hour_number(min(present)), ptime_hour_number(max(present)))
+        joined = _join(events, impressions, min_lag, max_lag, hot, span)
         out = _outputs(joined, events, impressions, min_lag, max_lag)
         if strict and out.rejected.limit(1).count() > 0:
             raise MalformedLines(f"malformed lines in hours {first}..{last}")

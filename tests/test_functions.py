@@ -107,3 +107,10 @@ def test_pattern_filter_reaches_the_scan(spark, tmp_root):
     plan = spark.read.parquet(path).where(glob_match("file_name", "vcvr*.lzo"))._jdf \
         .queryExecution().executedPlan().toString()
     assert "StringStartsWith(file_name,vcvr)" in plan
+
+
+def test_ptime_hour_number_agrees_with_column_version(spark):
+    from adtide.functions.hours import ptime_hour_number
+    df = spark.createDataFrame([("20260301", "01"), ("19700101", "00")], "pday string, phour string")
+    got = [r[0] for r in df.select(hour_number("pday", "phour")).collect()]
+    assert got == [ptime_hour_number("2026030101"), 0]
