@@ -412,8 +412,3 @@ UNION ALL
 SELECT 'impression', CASE WHEN bid IS NULL THEN 'no_bid_record' ELSE 'no_slot_group' END,
        value, pday, phour, file_name
 FROM bids WHERE bid IS NULL OR NOT has_slot_group"""
-
-STREAMING_ENRICH_EVENTS_SQL = LOGS_SQL + """SELECT 'matched' AS outcome, value || chr(3) || bid AS value, pday, phour
-FROM j WHERE bid IS NOT NULL
-UNION ALL
-SELECT 'unmatched', value, pday, phour FROM j WHERE bid IS NULL"""

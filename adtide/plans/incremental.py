@@ -102,3 +102,12 @@ def incremental_hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame
     for h in hours:
         fold_hour(spark, report, state_root, h, h in present)
     return state_rollup(read_state(spark, state_root))
+
+
+def _rollup_all_sql() -> str:
+    from adtide.plans.rollup import DAILY_ROLLUP_ALL_SQL
+    return DAILY_ROLLUP_ALL_SQL
+
+
+# DuckDB statement of the final state: the rollup of every report day.
+INCREMENTAL_HOURLY_ROLLUP_SQL = _rollup_all_sql()

@@ -342,14 +342,6 @@ p2 AS (SELECT u2.value || chr(3) || vb.bid AS value, u2.pday, u2.phour, 2 AS fou
        FROM u2 JOIN vb ON u2.bid_uuid = vb.bid_uuid AND vb.bid_hr = u2.hr + 2)
 SELECT * FROM p1 UNION ALL SELECT * FROM p2"""
 
-STREAMING_HOURLY_MATCH_RATE_SQL = LOGS_SQL + """,
-e AS (SELECT row_number() OVER () AS rid, * FROM ev WHERE bid_uuid IS NOT NULL),
-p AS (SELECT e.rid, e.pday, e.phour, count(vb.bid) AS n FROM e
-      LEFT JOIN vb ON e.bid_uuid = vb.bid_uuid AND vb.bid_hr BETWEEN e.hr - 3 AND e.hr
-      GROUP BY e.rid, e.pday, e.phour)
-SELECT pday, phour, count(*) AS events, count(*) FILTER (WHERE n > 0) AS matched_events,
-       (count(*) FILTER (WHERE n > 0))::DOUBLE / count(*) AS match_rate
-FROM p GROUP BY pday, phour"""
 
 HOT_BID_IDS_SQL = LOGS_SQL + """,
 l AS (SELECT 'event' AS log, pday, phour, bid_uuid FROM ev WHERE bid_uuid IS NOT NULL

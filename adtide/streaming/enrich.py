@@ -252,3 +252,26 @@ def streaming_hourly_match_rate(spark: SparkSession, tables_dir: str) -> DataFra
     ev = stream_table(spark, tables_dir, "event_log", LOG_SCHEMA)
     im = stream_table(spark, tables_dir, "impression_log", LOG_SCHEMA)
     return match_rates(run_streaming_enrich(spark, ev, im, root))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the final results once both streams are exhausted.
+
+def _logs_sql() -> str:
+    from adtide.plans.enrich import LOGS_SQL
+    return LOGS_SQL
+
+
+STREAMING_ENRICH_EVENTS_SQL = _logs_sql() + """SELECT 'matched' AS outcome, value || chr(3) || bid AS value, pday, phour
+FROM j WHERE bid IS NOT NULL
+UNION ALL
+SELECT 'unmatched', value, pday, phour FROM j WHERE bid IS NULL"""
+
+STREAMING_HOURLY_MATCH_RATE_SQL = _logs_sql() + """,
+e AS (SELECT row_number() OVER () AS rid, * FROM ev WHERE bid_uuid IS NOT NULL),
+p AS (SELECT e.rid, e.pday, e.phour, count(vb.bid) AS n FROM e
+      LEFT JOIN vb ON e.bid_uuid = vb.bid_uuid AND vb.bid_hr BETWEEN e.hr - 3 AND e.hr
+      GROUP BY e.rid, e.pday, e.phour)
+SELECT pday, phour, count(*) AS events, count(*) FILTER (WHERE n > 0) AS matched_events,
+       (count(*) FILTER (WHERE n > 0))::DOUBLE / count(*) AS match_rate
+FROM p GROUP BY pday, phour"""

@@ -40,3 +40,7 @@ def streaming_publish_events(spark: SparkSession, tables_dir: str, topic: str =
     lines = stream_table(spark, tables_dir, "event_log", LOG_SCHEMA)
     run_streaming_publish(lines, f"{root}/_checkpoint", topic, outbox=f"{root}/outbox")
     return spark.read.parquet(f"{root}/outbox").select("topic", "value")
+
+
+# DuckDB statement of what the stream delivers once its input is exhausted.
+STREAMING_PUBLISH_EVENTS_SQL = "SELECT 'vcvr' AS topic, value FROM event_log"

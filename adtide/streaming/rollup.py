@@ -64,3 +64,12 @@ def streaming_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = stream_table(spark, tables_dir, "report_base", REPORT_SCHEMA).select(*REPORT_COLUMNS)
     run_streaming_rollup(spark, rows, root)
     return current_rollup(spark, root)
+
+
+def _rollup_all_sql() -> str:
+    from adtide.plans.rollup import DAILY_ROLLUP_ALL_SQL
+    return DAILY_ROLLUP_ALL_SQL
+
+
+# DuckDB statement of the final state: the rollup of every report day.
+STREAMING_DAILY_ROLLUP_SQL = _rollup_all_sql()

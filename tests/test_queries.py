@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from adtide.plans import enrich, publish, rollup, runs, scans
+from adtide.plans import enrich, incremental, publish, rollup, runs, scans
 from adtide.reports import logs, matching, report
+from adtide.streaming import enrich as stream_enrich
+from adtide.streaming import publish as stream_publish
+from adtide.streaming import rollup as stream_rollup
 from tests.conftest import data_dir, duck_rows, normalized
 
 CASES = [
@@ -77,6 +80,10 @@ CASES = [
     (matching.hot_bid_ids, matching.HOT_BID_IDS_SQL),
     (matching.enrich_hour_report, matching.ENRICH_HOUR_REPORT_SQL),
     (rollup.rollup_store_diff, rollup.ROLLUP_STORE_DIFF_SQL),
+    (stream_enrich.streaming_enrich_events, stream_enrich.STREAMING_ENRICH_EVENTS_SQL),
+    (stream_enrich.streaming_hourly_match_rate, stream_enrich.STREAMING_HOURLY_MATCH_RATE_SQL),
+    (stream_rollup.streaming_daily_rollup, stream_rollup.STREAMING_DAILY_ROLLUP_SQL),
+    (stream_publish.streaming_publish_events, stream_publish.STREAMING_PUBLISH_EVENTS_SQL),
 ]
 
 
@@ -90,3 +97,17 @@ def test_query_matches_statement(spark, sf, query, sql):
     cols, want = duck_rows(d, sql)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
     assert normalized(got) == normalized(want)
+
+
+def test_hourly_fold_matches_statement(spark, tmp_root):
+    # A folder holding the first six report hours of the smallest tables,
+    # so the fold visits a handful of hours rather than every hour.
+    from pyspark.sql import functions as F
+    rows = spark.read.parquet(data_dir("sf0.001") + "/report_base.parquet")
+    hours = sorted(r[0] for r in rows.select(F.concat("pday", "phour")).distinct().collect())[:6]
+    rows.where(F.concat("pday", "phour").isin(hours)).write.parquet(
+        tmp_root + "/tables/report_base.parquet")
+    df = incremental.incremental_hourly_rollup(spark, tmp_root + "/tables")
+    cols, want = duck_rows(tmp_root + "/tables", incremental.INCREMENTAL_HOURLY_ROLLUP_SQL)
+    assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
+    assert normalized(df.collect()) == normalized(want)
