@@ -1,4 +1,5 @@
-"""Command line for the three jobs, for ``spark-submit adtide/cli.py ...``.
+"""Command line for the three jobs: ``spark-submit adtide/cli.py ...`` with the
+repository root on ``PYTHONPATH``, or ``python -m adtide.cli ...``.
 
     enrich   --events ROOT --impressions ROOT --first yyyyMMddHH [--last ...]
              --matched ROOT --unmatched ROOT [--rejected ROOT] [--strict]
