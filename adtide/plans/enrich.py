@@ -351,14 +351,15 @@ LOGS_SQL = f"WITH {EVENT_LINES_SQL},\n{BID_LINES_SQL},\n{JOINED_SQL}\n"
 
 
 def _enrich_outputs_sql(event_filter: str) -> str:
+    on_j = event_filter.replace("pday", "j.pday").replace("phour", "j.phour")
     return LOGS_SQL + f""",
 sel AS (SELECT * FROM ev WHERE {event_filter}),
 win AS (SELECT DISTINCT hr - k AS hr FROM sel, range(0, 4) t(k))
 SELECT 'matched' AS outcome, j.value || chr(3) || j.bid AS value, j.pday, j.phour
-FROM j WHERE j.bid IS NOT NULL AND {event_filter.replace('pday', 'j.pday').replace('phour', 'j.phour')}
+FROM j WHERE j.bid IS NOT NULL AND {on_j}
 UNION ALL
 SELECT 'unmatched', j.value, j.pday, j.phour
-FROM j WHERE j.bid IS NULL AND {event_filter.replace('pday', 'j.pday').replace('phour', 'j.phour')}
+FROM j WHERE j.bid IS NULL AND {on_j}
 UNION ALL
 SELECT 'rejected_event', value, pday, phour FROM sel WHERE bid_uuid IS NULL
 UNION ALL

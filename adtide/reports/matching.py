@@ -98,7 +98,8 @@ def enrich_hour_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = take_files(tb.event_log(spark, tables_dir), EVENT_FILES)
     per_hour = lines.groupBy("pday", "phour").agg(
         F.count(F.lit(1)).alias("event_lines"),
-        F.count(F.when(fl.field_at("value", *fl.EVENT_BID_ID).isNull(), 1)).alias("rejected_events"))
+        F.count(F.when(fl.field_at("value", *fl.EVENT_BID_ID).isNull(), 1))
+        .alias("rejected_events"))
     rates = event_match_counts(_events(spark, tables_dir), _bids(spark, tables_dir),
                                ["pday", "phour"])
     bid_lines = take_files(tb.impression_log(spark, tables_dir), BID_FILES)

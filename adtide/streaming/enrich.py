@@ -52,7 +52,8 @@ class EnrichState:
 
     # -- deltas ------------------------------------------------------------
     def _write(self, df: DataFrame, name: str, parts: tuple[str, ...]) -> None:
-        (by_folder(df, [F.col(c) for c in parts]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (by_folder(df, [F.col(c) for c in parts])
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(f"{self.root}/{name}"))
 
     def _read(self, name: str, schema: str) -> DataFrame:
@@ -116,7 +117,8 @@ class EnrichState:
                     final_batch)
 
     # -- helpers -------------------------------------------------------------
-    def _near(self, df: DataFrame, other: DataFrame, other_hour: str, lo: int, hi: int) -> DataFrame:
+    def _near(self, df: DataFrame, other: DataFrame, other_hour: str, lo: int,
+              hi: int) -> DataFrame:
         """Rows of ``df`` whose hour could pair with a row of ``other``."""
         span = other.agg(F.min(other_hour), F.max(other_hour)).first()
         if span[0] is None:
