@@ -94,18 +94,25 @@ class EnrichState:
         self._write(ev.select("bid_uuid", "value", "_hour", "pday", "phour", "batch"),
                     "events", ("pday", "phour", "batch"))
         self._write(vb, "bids", ("pday", "phour", "batch"))
-        self._write(vb.agg(F.max("_bid_hour").alias("max_bid_hour")).withColumn(
-            "batch", F.lit(batch)), "marks", ("batch",))
+        # One pass over the cached micro-batch: the hour spans of its events
+        # and bids (the latter also advances the watermark).
+        ev_span, bid_span = _spans(ev, vb)
+        self._write(self.spark.createDataFrame([(bid_span[1], batch)], MARK_SCHEMA),
+                    "marks", ("batch",))
         new_ev = self.events().where(F.col("batch") == batch)
         new_b = self.bids().where(F.col("batch") == batch)
-        old_ev = self._near(self.events().where(F.col("batch") < batch), new_b, "_bid_hour",
-                            MIN_LAG, MAX_LAG)
-        upto_b = self._near(self.bids().where(F.col("batch") <= batch), new_ev, "_hour",
-                            -MAX_LAG, -MIN_LAG)
+        old_ev = _near(self.events().where(F.col("batch") < batch), "_hour", bid_span,
+                       MIN_LAG, MAX_LAG)
+        upto_b = _near(self.bids().where(F.col("batch") <= batch), "_bid_hour", ev_span,
+                       -MAX_LAG, -MIN_LAG)
         matched = self._pairs(new_ev, upto_b).unionByName(
             self._pairs(old_ev, new_b.select(*upto_b.columns)))
         self._write(matched.withColumn("batch", F.lit(batch)), "out", ("batch",))
-        self._close(self._hours_to_close(batch, new_ev, new_b), batch)
+        before = self.watermark(batch - 1)
+        latest = [h for h in (bid_span[1], before + self.lateness if before is not None else None)
+                  if h is not None]
+        now = max(latest) - self.lateness if latest else None
+        self._close(self._hours_to_close(batch, new_ev, new_b, now, before), batch)
 
     def flush(self, final_batch: int) -> None:
         """Close every hour still open once the input is exhausted."""
@@ -117,16 +124,6 @@ class EnrichState:
                     final_batch)
 
     # -- helpers -------------------------------------------------------------
-    def _near(self, df: DataFrame, other: DataFrame, other_hour: str, lo: int,
-              hi: int) -> DataFrame:
-        """Rows of ``df`` whose hour could pair with a row of ``other``."""
-        span = other.agg(F.min(other_hour), F.max(other_hour)).first()
-        if span[0] is None:
-            return df.where(F.lit(False))
-        first, last = span[0] + lo, span[1] + hi
-        hour = "_hour" if "_hour" in df.columns else "_bid_hour"
-        return df.where(F.col(hour).between(first, last) & _day_range(first, last))
-
     @staticmethod
     def _pairs(ev: DataFrame, bids: DataFrame) -> DataFrame:
         wb = window_bids(bids.select("bid_uuid", "bid", "pday", "phour"))
@@ -134,14 +131,15 @@ class EnrichState:
         return j.select(F.lit("matched").alias("outcome"),
                         F.concat("value", F.lit(RECORD_SEP), "bid").alias("value"), "pday", "phour")
 
-    def _hours_to_close(self, batch: int, new_ev: DataFrame, new_b: DataFrame) -> list[int]:
+    def _hours_to_close(self, batch: int, new_ev: DataFrame, new_b: DataFrame,
+                        now: int | None, before: int | None) -> list[int]:
         """Closed event hours whose unmatched set this batch may change.
 
         Those are the hours closing now, and closed hours that receive a
         late event or could be served by a late bid.  Each is one row per
-        hour, a handful per batch.
+        hour, a handful per batch.  ``now`` and ``before`` are the watermarks
+        after this batch and after the previous one.
         """
-        now, before = self.watermark(batch), self.watermark(batch - 1)
         if now is None:
             return []
         events = self.events().where(F.col("batch") <= batch)
@@ -183,6 +181,24 @@ class EnrichState:
         self._write(unmatched.unionByName(marks), "unmatched", ("pday", "phour"))
 
 
+def _spans(ev: DataFrame, vb: DataFrame) -> tuple[tuple, tuple]:
+    """(min, max) event hour and (min, max) bid hour of one micro-batch."""
+    hours = ev.select(F.lit(True).alias("_e"), F.col("_hour").alias("_h")).unionByName(
+        vb.select(F.lit(False).alias("_e"), F.col("_bid_hour").alias("_h")))
+    r = hours.agg(F.min(F.when(F.col("_e"), F.col("_h"))), F.max(F.when(F.col("_e"), F.col("_h"))),
+                  F.min(F.when(~F.col("_e"), F.col("_h"))),
+                  F.max(F.when(~F.col("_e"), F.col("_h")))).first()
+    return (r[0], r[1]), (r[2], r[3])
+
+
+def _near(df: DataFrame, hour: str, span: tuple, lo: int, hi: int) -> DataFrame:
+    """Rows of ``df`` whose ``hour`` lies within ``span`` widened by ``lo..hi``."""
+    if span[0] is None:
+        return df.where(F.lit(False))
+    first, last = span[0] + lo, span[1] + hi
+    return df.where(F.col(hour).between(first, last) & _day_range(first, last))
+
+
 def _day_range(first: int, last: int):
     """Partition filter on ``pday`` for hour numbers ``first..last``."""
     lo = F.lit(first)
@@ -207,8 +223,8 @@ def run_streaming_enrich(spark: SparkSession, events_stream: DataFrame,
     def each(batch_df: DataFrame, batch_id: int) -> None:
         batch_df = batch_df.persist()
         try:
-            state.process(batch_df.where(F.col("_log") == "e"), batch_df.where(F.col("_log") == "i"),
-                          batch_id)
+            state.process(batch_df.where(F.col("_log") == "e"),
+                          batch_df.where(F.col("_log") == "i"), batch_id)
         finally:
             batch_df.unpersist()
         last["batch"] = max(last["batch"], batch_id)
