@@ -242,3 +242,14 @@ def test_salting_on_hand_built_fan_out(case_lines):
     salted = lb.lookback_join(e, b, salted_ids=["e", ""], salt_buckets=3)
     assert _by_id(lb.filter_matched(salted).collect()) == _by_id(
         lb.filter_matched(lb.lookback_join(e, b)).collect())
+
+
+def test_dropping_bid_copies_outside_the_event_hours_keeps_the_join(case_lines):
+    from adtide.functions.hours import ptime_hour_number
+    ev, im = case_lines
+    e, b = well_formed_events(ev), video_bids(im)
+    h = ptime_hour_number(HOUR)
+    narrowed = lb.lookback_join(e, b, event_hours=(h, h))
+    full = lb.lookback_join(e, b)
+    assert narrowed.exceptAll(full).count() == 0 and full.exceptAll(narrowed).count() == 0
+    assert lb.window_bids(b, event_hours=(h, h)).count() < lb.window_bids(b).count()
