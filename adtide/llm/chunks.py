@@ -28,29 +28,33 @@ class ChunkCache:
         self.max_entries = max_entries
         self.known: dict[str, object] = {}
 
-    @staticmethod
-    def _parts(text: str, known: dict) -> list[str]:
-        """Texts between the cuts; all but the first follow a space."""
-        parts = text.split(" ")
-        for p in parts:
-            if p not in known and (not p or p[0].isspace() or p[-1].isspace()):
-                return _CUT.split(text)
-        return parts
-
     def values(self, texts: Sequence[str]) -> list[list]:
         """For every text the values of its chunks in order."""
         if len(self.known) > self.max_entries:
             self.known = {}
         known = self.known
-        split = [self._parts(t, known) for t in texts]
-        heads = [p[0] for p in split]
-        missing = {p for parts in split for p in parts[1:] if p not in known}
-        fresh: dict[str, object] = {}
-        if missing:
-            names = list(missing)
-            fresh = dict(zip(names, self.compute([" " + p for p in names])))
-            known.update((p, v) for p, v in fresh.items()
-                         if len(p) <= MAX_CACHED_CHARS and not (p[:1].isspace() or p[-1:].isspace() or not p))
-        first = self.compute(heads)
-        return [[f, *[known[p] if p in known else fresh[p] for p in parts[1:]]]
-                for f, parts in zip(first, split)]
+        heads, found, open_ = [], [], []
+        for text in texts:
+            parts = text.split(" ")
+            values = list(map(known.get, parts))
+            absent = [i for i, v in enumerate(values) if v is None]
+            if len(parts) > 1 and (_open_end(parts[0]) or any(_open_end(parts[i]) for i in absent if i)):
+                parts = _CUT.split(text)
+                values = list(map(known.get, parts))
+                absent = [i for i, v in enumerate(values) if v is None]
+            heads.append(parts[0])
+            found.append(values)
+            open_.append([(i, parts[i]) for i in absent if i])
+        names = list({p for places in open_ for _, p in places})
+        fresh = dict(zip(names, self.compute([" " + p for p in names]))) if names else {}
+        known.update((p, v) for p, v in fresh.items() if len(p) <= MAX_CACHED_CHARS and not _open_end(p))
+        for values, places, first in zip(found, open_, self.compute(heads)):
+            for i, p in places:
+                values[i] = fresh[p]
+            values[0] = first
+        return found
+
+
+def _open_end(part: str) -> bool:
+    """Whether white space may continue beyond a part, so that it is no place to cut."""
+    return not part or part[0].isspace() or part[-1].isspace()

@@ -34,7 +34,8 @@ from adtide.llm.recurrent import (CLASSES, FREQUENT, FREQUENT_CLASSES, MEMBERS,
 END = b"\n"  # no word holds a line feed
 KNOWN_WORDS = 65_536
 ROUNDS = 3
-TEXTS_AT_ONCE = 1024
+# Enough texts that a very long one does not leave most lanes empty.
+TEXTS_AT_ONCE = 4096
 ENDINGS = CLASSES - FREQUENT_CLASSES
 
 
@@ -76,10 +77,17 @@ class Vocabulary:
     total: int                  # tokens
     distinct: int               # distinct tokens
 
+    def __post_init__(self):
+        ends = np.array([w[-1] for w in self.index], dtype=np.int64)
+        self.known_symbols = np.r_[FREQUENT + self.endings[ends], 0]
+        self.known_symbols[:min(FREQUENT, len(ends))] = np.arange(min(FREQUENT, len(ends)))
+
     def symbols(self, found: np.ndarray, words: list[bytes]) -> np.ndarray:
         """Network symbols of words with their places in ``index`` (-1: absent)."""
-        last = np.frombuffer(b"".join([w[-1:] for w in words]), np.uint8)
-        return np.where((found >= 0) & (found < FREQUENT), found, FREQUENT + self.endings[last])
+        symbols = self.known_symbols[found]
+        absent = np.flatnonzero(found < 0)
+        symbols[absent] = FREQUENT + self.endings[[words[i][-1] for i in absent]]
+        return symbols
 
     def places(self, words: list[bytes]) -> np.ndarray:
         known = self.index

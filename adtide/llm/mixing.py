@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from adtide.llm.common import documents, word_count, written
 
 # Documents of one source whose running total is computed together.
-DOCS_PER_BUCKET = 5_000
+DOCS_PER_BUCKET = 1_000
 CYCLE = (5.0, 2.0, 1.0)
 
 

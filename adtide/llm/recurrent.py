@@ -18,7 +18,7 @@ import numpy as np
 CLASSES, FREQUENT_CLASSES, MEMBERS = 32, 4, 32
 FREQUENT = FREQUENT_CLASSES * MEMBERS
 SYMBOLS = FREQUENT + CLASSES - FREQUENT_CLASSES
-UNITS, LANES, STEPS = 24, 128, 16
+UNITS, LANES, STEPS = 16, 128, 16
 
 
 def class_of(symbols: np.ndarray) -> np.ndarray:
@@ -80,7 +80,10 @@ class Network:
     def run(self, state: np.ndarray, symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, tuple]:
         """State after a window, and what the other passes need. Each start of a text clears the state."""
         w, (steps, lanes) = self.weights, symbols.shape
-        inputs = w["inputs"][symbols]
+        # The logistic function of x is (tanh(x / 2) + 1) / 2.
+        table, to_gates = w["inputs"].copy(), w["gates"] * 0.5
+        table[:, :2 * UNITS] *= 0.5
+        inputs = table[symbols]
         before = np.empty((steps, lanes, UNITS), w["state"].dtype)
         gates = np.empty((steps, lanes, 2 * UNITS), before.dtype)
         new = np.empty_like(before)
@@ -88,9 +91,8 @@ class Network:
         for t in range(steps):
             h = np.multiply(state, keep[t], out=before[t])
             g = gates[t]
-            np.matmul(h, w["gates"], out=g)
+            np.matmul(h, to_gates, out=g)
             g += inputs[t, :, :2 * UNITS]
-            g *= 0.5
             np.tanh(g, out=g)
             g *= 0.5
             g += 0.5
@@ -107,12 +109,13 @@ class Network:
 
         def softmax(rows, weights, bias, right):
             x = rows @ weights + bias
-            x -= x.max(1, keepdims=True)
+            # States lie within -1 and 1, so one maximum for all rows keeps exp() in range.
+            x -= x.max()
             picked = x[np.arange(len(x)), right]
             np.exp(x, out=x)
-            total = x.sum(1, keepdims=True)
-            x /= total
-            return picked - np.log(total[:, 0]), x
+            total = x @ np.ones(x.shape[1], x.dtype)
+            x /= total[:, None]
+            return picked - np.log(total), x
 
         which = class_of(s)
         result, shares = softmax(h, w["classes"], w["class_bias"], which)
@@ -145,20 +148,30 @@ class Network:
         out = out.reshape(before.shape)
         moved = np.empty((steps, lanes, 3 * UNITS), h.dtype)
         back = np.zeros((lanes, UNITS), h.dtype)
+        z, r = gates[:, :, :UNITS], gates[:, :, UNITS:]
+        # What does not depend on the step after is computed for all steps at once.
+        by_new, by_update = z * (1 - new * new), (new - before) * z * (1 - z)
+        by_reset, stay = before * r * (1 - r), 1 - z
         for t in range(steps - 1, -1, -1):
-            z, r, c, h = gates[t, :, :UNITS], gates[t, :, UNITS:], new[t], before[t]
-            dc = back * z * (1 - c * c)
-            through = dc @ w["state"].T
-            moved[t, :, :UNITS] = back * (c - h) * z * (1 - z)
-            moved[t, :, UNITS:2 * UNITS] = through * h * r * (1 - r)
-            moved[t, :, 2 * UNITS:] = dc
-            back = (back * (1 - z) + through * r + moved[t, :, :2 * UNITS] @ w["gates"].T + out[t]) * keep[t]
+            step = moved[t]
+            np.multiply(back, by_new[t], out=step[:, 2 * UNITS:])
+            through = step[:, 2 * UNITS:] @ w["state"].T
+            np.multiply(back, by_update[t], out=step[:, :UNITS])
+            np.multiply(through, by_reset[t], out=step[:, UNITS:2 * UNITS])
+            back *= stay[t]
+            through *= r[t]
+            back += through
+            back += step[:, :2 * UNITS] @ w["gates"].T
+            back += out[t]
+            back *= keep[t]
         flat = moved.reshape(-1, 3 * UNITS)
         h = before.reshape(-1, UNITS)
         g["gates"] = h.T @ flat[:, :2 * UNITS]
-        g["state"] = (gates[:, :, UNITS:].reshape(-1, UNITS) * h).T @ flat[:, 2 * UNITS:]
+        g["state"] = (r * before).reshape(-1, UNITS).T @ flat[:, 2 * UNITS:]
         g["inputs"] = np.zeros_like(w["inputs"])
-        np.add.at(g["inputs"], s, flat)
+        order = np.argsort(s, kind="stable")
+        first = np.flatnonzero(np.diff(s[order], prepend=-1))
+        g["inputs"][s[order[first]]] = np.add.reduceat(flat[order], first)
         return g
 
 

@@ -24,6 +24,7 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -52,12 +53,12 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
-        self.type = np.dtype("<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4")
+        self.type = np.dtype(np.uint16 if self.library.get_vocab_size() <= 1 << 16 else np.uint32)
         self.cache = ChunkCache(self._encode)
 
     def _encode(self, chunks: list[str]) -> list[bytes]:
         found = self.library.encode_batch_fast(chunks, add_special_tokens=False)
-        return [np.array(e.ids, dtype=self.type).tobytes() for e in found]
+        return [array(self.type.char, e.ids).tobytes() for e in found]
 
     def encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
         end = np.array([end_id], dtype=self.type).tobytes()
