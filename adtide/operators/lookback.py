@@ -3,10 +3,11 @@
 The window condition ``event_hour - max_lag <= bid_hour <= event_hour -
 min_lag`` is turned into plain key equality: each bid is repeated once per
 allowed lag with the event hour it can serve, and the join key becomes
-``(bid_uuid, event hour)``.  The join is then an ordinary shuffled equi-join
-that Spark can partition, and a hot id (the all-zero default id, the empty
-id) is spread over every hour it occurs in instead of landing in one task.
-No pair outside the window is ever compared.
+``(bid_uuid, event hour)``.  No pair outside the window is ever compared.
+
+Matched rows come from an inner join and unmatched events from an anti join,
+so adaptive execution can split a hot id (the all-zero default id, the empty
+id) on whichever side it stands, and finding the unmatched builds no pairs.
 
 Neither side is deduplicated: ``m`` events and ``n`` bids of one id in one
 window give ``m * n`` rows.  Ids compare as raw strings; ``''`` is an id.
@@ -24,29 +25,7 @@ from adtide.functions.hours import hour_number
 
 MIN_LAG = 0
 MAX_LAG = 3
-# Ids carrying at least this share of the events, and at least
-# HOT_MIN_ROWS of them, are spread over SALT_BUCKETS join keys, so one id
-# never lands in a single task.
-HOT_SHARE = 0.01
-HOT_MIN_ROWS = 100_000
-SALT_BUCKETS = 32
-
-
-def hot_ids(events: DataFrame, share: float = HOT_SHARE,
-            min_rows: int = HOT_MIN_ROWS) -> list[str]:
-    """Ids that carry at least ``share`` of the events and ``min_rows`` rows.
-
-    One pass: ids are counted with map-side combining, then a one-row
-    aggregate returns the total and the ids with at least ``min_rows`` rows
-    (at most ``total / min_rows`` of them, and at most ``1 / share`` pass).
-    """
-    counts = (events.where(F.col("bid_uuid").isNotNull())
-              .groupBy("bid_uuid").agg(F.count(F.lit(1)).alias("n")))
-    big = F.when(F.col("n") >= min_rows, F.struct("bid_uuid", "n"))
-    row = counts.agg(F.sum("n").alias("total"), F.collect_list(big).alias("big")).first()
-    if not row.total:
-        return []
-    return [b.bid_uuid for b in row.big if b.n >= row.total * share]
+JOINED = ["bid_uuid", "value", "pday", "phour", "bid", "bid_pday", "bid_phour"]
 
 
 def distinct_event_keys(events: DataFrame) -> DataFrame:
@@ -66,79 +45,70 @@ def semi_join_bids(bids: DataFrame, events: DataFrame) -> DataFrame:
     return bids.join(distinct_event_keys(events), "bid_uuid", "left_semi")
 
 
-def window_bids(bids: DataFrame, min_lag: int = MIN_LAG, max_lag: int = MAX_LAG,
-                event_hours: tuple[int, int] | None = None) -> DataFrame:
-    """Each bid once per event hour it may serve (``bid hour + lag``).
+def _with_hour(events: DataFrame) -> DataFrame:
+    return events.withColumn("_hour", hour_number("pday", "phour"))
 
-    With ``event_hours = (first, last)`` (hour numbers of the events being
-    enriched) copies aimed outside that range are dropped before any
-    shuffle: in a one-hour run only one copy in four can ever match.
-    """
+
+def _lags(min_lag: int, max_lag: int):
     if min_lag > max_lag:
         raise ValueError(f"min_lag {min_lag} > max_lag {max_lag}")
-    lags = F.sequence(F.lit(min_lag), F.lit(max_lag))
-    out = (bids.select(
-                "bid_uuid", "bid",
-                F.col("pday").alias("bid_pday"), F.col("phour").alias("bid_phour"),
-                hour_number("pday", "phour").alias("_bid_hour"),
-                F.explode(lags).alias("_lag"))
-           .select("bid_uuid", "bid", "bid_pday", "bid_phour", "_lag",
-                   (F.col("_bid_hour") + F.col("_lag")).alias("_hour")))
-    if event_hours is not None:
-        out = out.where(F.col("_hour").between(event_hours[0], event_hours[1]))
-    return out
+    return F.explode(F.sequence(F.lit(min_lag), F.lit(max_lag)))
 
 
-def lookback_join(events: DataFrame, bids: DataFrame, min_lag: int = MIN_LAG,
-                  max_lag: int = MAX_LAG, reduce_bids: bool = True,
-                  keep_lag: bool = False, salted_ids: list[str] | None = None,
-                  salt_buckets: int = SALT_BUCKETS,
-                  event_hours: tuple[int, int] | None = None) -> DataFrame:
-    """Left-join events to the bids of their window, keeping every event.
+def bids_by_event_hour(bids: DataFrame, events: DataFrame, min_lag: int = MIN_LAG,
+                       max_lag: int = MAX_LAG) -> DataFrame:
+    """Each bid once per hour with an event that refers to it and looks back to it.
+
+    Ids are compared together with the hour, so bids under a default id pass
+    only for the few hours in which an event carries that id.
+    """
+    wanted = (_with_hour(events).select("bid_uuid", "_hour").distinct()
+              .select("bid_uuid", "_hour", _lags(min_lag, max_lag).alias("lag"))
+              .withColumn("_bid_hour", F.col("_hour") - F.col("lag")))
+    timed = bids.select("bid_uuid", "bid", F.col("pday").alias("bid_pday"), F.col("phour").alias("bid_phour"),
+                        hour_number("pday", "phour").alias("_bid_hour"))
+    return timed.join(wanted, ["bid_uuid", "_bid_hour"]).drop("_bid_hour")
+
+
+def window_bids(bids: DataFrame, min_lag: int = MIN_LAG, max_lag: int = MAX_LAG) -> DataFrame:
+    """Each bid once per event hour it may serve (``_hour``: its own hour plus the lag)."""
+    return (bids.select("bid_uuid", "bid", F.col("pday").alias("bid_pday"), F.col("phour").alias("bid_phour"),
+                        hour_number("pday", "phour").alias("_bid_hour"), _lags(min_lag, max_lag).alias("_lag"))
+            .withColumn("_hour", F.col("_bid_hour") + F.col("_lag")).drop("_bid_hour"))
+
+
+def matched_events(events: DataFrame, bids: DataFrame, min_lag: int = MIN_LAG,
+                   max_lag: int = MAX_LAG) -> DataFrame:
+    """One row per event and bid of its window.
 
     ``events``: ``bid_uuid, value, pday, phour`` (well-formed events).
     ``bids``: ``bid_uuid, bid, pday, phour`` (video bids).
-    Result: ``bid_uuid, value, pday, phour, bid, bid_pday, bid_phour``; the
-    bid columns are NULL for an event with no bid in its window.
+    Result: ``bid_uuid, value, pday, phour, bid, bid_pday, bid_phour, lag``.
+    """
+    side = bids_by_event_hour(bids, events, min_lag, max_lag)
+    return _with_hour(events).join(side, ["bid_uuid", "_hour"]).select(*JOINED, "lag")
 
-    ``salted_ids`` (for example from ``hot_ids``) are split: their events
-    are spread over ``salt_buckets`` keys by a hash of the line, and their
-    bids are repeated once per bucket, so each pair is still produced
-    exactly once while the work of one hot id runs in many tasks.  The
-    hash is of the row's content, so a recomputed task salts identically.
 
-    ``event_hours`` (first, last hour numbers of the events) lets bid copies
-    that cannot meet any event be dropped before the shuffle.
+def unmatched_events(events: DataFrame, bids: DataFrame, min_lag: int = MIN_LAG,
+                     max_lag: int = MAX_LAG) -> DataFrame:
+    """Events with no bid in their window, as they are."""
+    served = (bids.select("bid_uuid", hour_number("pday", "phour").alias("_bid_hour")).distinct()
+              .select("bid_uuid", "_bid_hour", _lags(min_lag, max_lag).alias("_lag"))
+              .select("bid_uuid", (F.col("_bid_hour") + F.col("_lag")).alias("_hour")).distinct())
+    return _with_hour(events).join(served, ["bid_uuid", "_hour"], "left_anti").select(*events.columns)
+
+
+def lookback_join(events: DataFrame, bids: DataFrame, min_lag: int = MIN_LAG,
+                  max_lag: int = MAX_LAG) -> DataFrame:
+    """Left-join events to the bids of their window, keeping every event.
+
+    The columns of :func:`matched_events` without ``lag``; the bid columns are
+    NULL for an event with no bid in its window.
     """
-    ev = events.select("bid_uuid", "value", "pday", "phour",
-                       hour_number("pday", "phour").alias("_hour"))
-    side = window_bids(semi_join_bids(bids, events) if reduce_bids else bids, min_lag, max_lag,
-                       event_hours)
-    keys = ["bid_uuid", "_hour"]
-    if salted_ids:
-        hot = F.col("bid_uuid").isin(list(salted_ids))
-        bucket = F.pmod(F.xxhash64("value", "pday", "phour"), F.lit(salt_buckets))
-        ev = ev.withColumn("_salt", F.when(hot, bucket).otherwise(F.lit(0)))
-        every = F.sequence(F.lit(0), F.lit(salt_buckets - 1))
-        copies = F.when(hot, every).otherwise(F.array(F.lit(0)))
-        side = side.withColumn("_salt", F.explode(copies))
-        keys.append("_salt")
-    joined = ev.join(side, keys, "left")
-    cols = ["bid_uuid", "value", "pday", "phour", "bid", "bid_pday", "bid_phour"]
-    if keep_lag:
-        cols.append("_lag")
-    out = joined.select(*cols)
-    return out.withColumnRenamed("_lag", "lag") if keep_lag else out
-
-
-def filter_matched(joined: DataFrame) -> DataFrame:
-    """Joined rows that found a bid."""
-    return joined.where(F.col("bid").isNotNull())
-
-
-def anti_join_events(joined: DataFrame) -> DataFrame:
-    """Events of the join that found no bid, verbatim."""
-    return joined.where(F.col("bid").isNull()).select("value", "pday", "phour")
+    matched = matched_events(events, bids, min_lag, max_lag).select(*JOINED)
+    alone = unmatched_events(events, bids, min_lag, max_lag)
+    none = [F.lit(None).cast("string").alias(c) for c in JOINED[4:]]
+    return matched.unionByName(alone.select(*JOINED[:4], *none))
 
 
 def append_bid(matched: DataFrame) -> DataFrame:

@@ -1,73 +1,39 @@
 """A Bloom filter over event ids that shrinks the bid side before the join.
 
-The filter is built and probed with Spark's own functions: each id sets
-``k`` bit positions (``xxhash64`` with ``k`` seeds, modulo ``m``), the bits
-are packed into 32768-bit bitmaps per bucket with ``bitmap_construct_agg``,
-and a bid passes when all ``k`` of its bits are set (``getbit``).  The
-bitmap table holds ``m / 8`` bytes, a size fixed before it is built from
-the distinct id count, so it is broadcast only when that size is under the
-limit; above it the exact shuffled semi-join is used instead.
-
-Every bid whose id is in the set passes (no false negatives); others pass
-with probability about ``fpp``.  False positives never change the lookback
-join's result, they only cost a little extra work.
+An id's hash chooses one 64-bit block and a few bits in it; the filter is the
+table of blocks with the bits of all their ids set.  A bid passes when its
+block has all of its bits.  Building the filter is one aggregation and
+probing it one join on the block number, at every size.
+
+Every bid whose id is in the set passes (no false negatives); of the others
+far fewer than one in a hundred do.  They never change the lookback join's
+result, they only cost a little extra work.
 """
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BITS_PER_BITMAP = 32768
-DEFAULT_FPP = 0.005
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-
-
-def bloom_size(n: int, fpp: float) -> tuple[int, int]:
-    """Bits ``m`` and hash count ``k`` for ``n`` keys at false-positive rate ``fpp``."""
-    n = max(n, 1)
-    m = max(64, int(math.ceil(-n * math.log(fpp) / (math.log(2) ** 2))))
-    k = max(1, int(round(m / n * math.log(2))))
-    return m, k
-
-
-def _positions(key: str, m: int, k: int) -> list:
-    return [F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(m)) for seed in range(k)]
-
-
-def build_bloom(keys: DataFrame, key: str, m: int, k: int) -> DataFrame:
-    """Bitmap table ``_bucket, _bits`` with the ``k`` bits of every key set."""
-    pos = keys.select(F.explode(F.array(*_positions(key, m, k))).alias("_pos"))
-    return (pos.select((F.col("_pos") / BITS_PER_BITMAP).cast("long").alias("_bucket"),
-                       F.pmod(F.col("_pos"), F.lit(BITS_PER_BITMAP)).alias("_bit"))
-            .groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_bits")))
+IDS_PER_BLOCK = 2
+BITS_PER_ID = 4
 
 
-def probe_bloom(rows: DataFrame, key: str, bloom: DataFrame, m: int, k: int) -> DataFrame:
-    """Rows whose ``key`` has all ``k`` bits set in ``bloom`` (broadcast)."""
-    out = rows
-    small = F.broadcast(bloom)
-    for i, pos in enumerate(_positions(key, m, k)):
-        b, bits, p = f"_b{i}", f"_bits{i}", f"_p{i}"
-        out = out.withColumn(p, pos).withColumn(b, (F.col(p) / BITS_PER_BITMAP).cast("long"))
-        out = out.join(small.withColumnRenamed("_bucket", b).withColumnRenamed("_bits", bits), b)
-        bit = F.pmod(F.col(p), F.lit(BITS_PER_BITMAP))
-        byte = F.conv(F.hex(F.substring(F.col(bits), (bit / 8).cast("int") + 1, 1)), 16, 10)
-        out = out.where(F.getbit(byte.cast("int"), F.pmod(bit, F.lit(8)).cast("int")) == 1)
-        out = out.drop(b, bits, p)
-    return out
+def _bits(key: str) -> Column:
+    """The id's bits within its block."""
+    one = [F.expr(f"shiftleft(1L, cast(pmod(xxhash64({seed}, {key}), 64) as int))")
+           for seed in range(1, BITS_PER_ID + 1)]
+    return reduce(Column.bitwiseOR, one)
 
 
-def bloom_prefilter(bids: DataFrame, events: DataFrame, fpp: float = DEFAULT_FPP,
-                    max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def bloom_prefilter(bids: DataFrame, events: DataFrame) -> DataFrame:
     """Bids whose id may be among the events' ids (superset of the exact set)."""
     keys = events.select("bid_uuid").where(F.col("bid_uuid").isNotNull()).distinct()
-    n = keys.count()
-    if n == 0:
-        return bids.where(F.lit(False))
-    m, k = bloom_size(n, fpp)
-    if m // 8 > max_broadcast_bytes:
-        return bids.join(keys, "bid_uuid", "left_semi")
-    return probe_bloom(bids, "bid_uuid", build_bloom(keys, "bid_uuid", m, k), m, k)
+    blocks = 1 + keys.count() // IDS_PER_BLOCK
+    block = F.pmod(F.xxhash64(F.lit(0), "bid_uuid"), F.lit(blocks))
+    table = keys.groupBy(block.alias("_block")).agg(F.bit_or(_bits("bid_uuid")).alias("_set"))
+    probed = bids.withColumn("_block", block).join(table, "_block")
+    mine = _bits("bid_uuid")
+    return probed.where(F.col("_set").bitwiseAND(mine) == mine).select(*bids.columns)

@@ -25,7 +25,7 @@ from adtide.operators.parse import (VIDEO, parse_event_lines, parse_impression_l
                                     video_bids, well_formed_events)
 from adtide.plans import tables as tb
 from adtide.session import new_run_dir
-from adtide.sinks.files import write_hour_lines
+from adtide.sinks.files import replacing, write_hour_lines
 from adtide.sources.logs import (BID_FILES, EVENT_FILES, read_partitioned_text,
                                  read_written_lines, scan_hours, take_files)
 
@@ -42,14 +42,16 @@ class MalformedLines(RuntimeError):
     """Strict mode found lines that cannot be parsed."""
 
 
-def window_hours(events: DataFrame, min_lag: int = lb.MIN_LAG,
+def window_hours(spark: SparkSession, hours: list[str], min_lag: int = lb.MIN_LAG,
                  max_lag: int = lb.MAX_LAG) -> DataFrame:
-    """Hour numbers that some event hour's window covers (one column ``_hour``)."""
-    h = hour_number("pday", "phour")
-    return (events.select(h.alias("_h")).distinct()
-            .select(F.explode(F.sequence(F.col("_h") - max_lag, F.col("_h") - min_lag))
-                    .alias("_hour"))
-            .distinct())
+    """Hour numbers that the windows of event ``hours`` cover (one column ``_hour``)."""
+    covered = {ptime_hour_number(h) - lag for h in hours for lag in range(min_lag, max_lag + 1)}
+    return spark.createDataFrame([(h,) for h in sorted(covered)], "_hour long")
+
+
+def event_hours(lines: DataFrame) -> list[str]:
+    """The partition hours of some lines, in order."""
+    return sorted(r.h for r in lines.select(ptime_of("pday", "phour").alias("h")).distinct().collect())
 
 
 def enrich(event_lines: DataFrame, impression_lines: DataFrame, min_lag: int = lb.MIN_LAG,
@@ -63,30 +65,22 @@ def enrich(event_lines: DataFrame, impression_lines: DataFrame, min_lag: int = l
     """
     events = parse_event_lines(event_lines)
     impressions = parse_impression_lines(impression_lines, slot_type)
-    return _outputs(_join(events, impressions, min_lag, max_lag), events, impressions,
-                    min_lag, max_lag)
+    return _outputs(events, impressions, event_hours(event_lines), min_lag, max_lag)
 
 
-def _join(events: DataFrame, impressions: DataFrame, min_lag: int, max_lag: int,
-          salted_ids: list[str] | None = None,
-          event_hours: tuple[int, int] | None = None) -> DataFrame:
+def _outputs(events: DataFrame, impressions: DataFrame, hours: list[str],
+             min_lag: int, max_lag: int) -> lb.Enriched:
     good = events.where(F.col("bid_uuid").isNotNull())
     bids = impressions.where(F.col("bid").isNotNull()).select("bid_uuid", "bid", "pday", "phour")
-    return lb.lookback_join(good, bids, min_lag, max_lag, salted_ids=salted_ids,
-                            event_hours=event_hours)
-
-
-def _outputs(joined: DataFrame, events: DataFrame, impressions: DataFrame,
-             min_lag: int, max_lag: int) -> lb.Enriched:
-    matched = lb.append_bid(lb.filter_matched(joined))
-    unmatched = lb.anti_join_events(joined)
+    matched = lb.append_bid(lb.matched_events(good, bids, min_lag, max_lag))
+    unmatched = lb.unmatched_events(good, bids, min_lag, max_lag).select("value", "pday", "phour")
     bad_events = events.where(F.col("bid_uuid").isNull()).select(
         F.lit("rejected_event").alias("outcome"), "value", "pday", "phour")
-    # The window-hour set holds at most (event hours x lags) rows, a size
-    # fixed by the run's hour range, so broadcasting it is safe.
+    # The window hours are a size fixed by the run's hour range, so broadcasting them is safe.
     in_window = (impressions.where(F.col("reason").isNotNull())
                  .withColumn("_hour", hour_number("pday", "phour"))
-                 .join(F.broadcast(window_hours(events, min_lag, max_lag)), "_hour", "left_semi"))
+                 .join(F.broadcast(window_hours(events.sparkSession, hours, min_lag, max_lag)),
+                       "_hour", "left_semi"))
     bad_bids = in_window.select(F.lit("rejected_impression").alias("outcome"),
                                 "value", "pday", "phour")
     return lb.Enriched(matched, unmatched, bad_events.unionByName(bad_bids))
@@ -98,24 +92,22 @@ def run_enrich(event_lines: DataFrame, impression_lines: DataFrame, first: str,
                min_lag: int = lb.MIN_LAG, max_lag: int = lb.MAX_LAG,
                slot_type: str = VIDEO, strict: bool = False,
                max_files_per_hour: int = MAX_FILES_PER_HOUR,
-               cache_parsed: bool = False, hot_share: float | None = lb.HOT_SHARE) -> list[str]:
+               cache_parsed: bool = False) -> list[str]:
     """Enrich hours ``first..last`` (optionally only ``hours``) and write them.
 
     Reads only ``vcvr*.lzo`` files of the event hours and
     ``impression_bid*.lzo`` files of their windows.  Refuses to run when the
     hours have no event files, and in strict mode when any line is
     malformed.  Old output of an hour is replaced only when the new output
-    of that hour has been written.  Returns the event hours found.
+    of that hour has been written, and then entirely: where the hour has no
+    lines of an outcome any more, the old ones are cleared.  Hours without
+    event files are left alone.  Returns the event hours found.
 
     The outputs read each log several times.  With ``cache_parsed`` every
     line is decompressed and parsed once and the parsed events and the slim
     impression frame (video bids and malformed lines only) are cached:
     worth it for compressed text logs, while a columnar log table is
     cheaper to re-read than to cache.
-
-    Ids carrying at least ``hot_share`` of the events (such as a default or
-    empty id) are salted in the join; ``None`` leaves skew to adaptive
-    execution alone.
     """
     last = last or first
     lines = scan_hours(event_lines, first, last, EVENT_FILES)
@@ -128,35 +120,26 @@ def run_enrich(event_lines: DataFrame, impression_lines: DataFrame, first: str,
     if cache_parsed:
         events = events.persist(StorageLevel.MEMORY_AND_DISK)
         impressions = impressions.persist(StorageLevel.MEMORY_AND_DISK)
-    joined = None
     try:
-        # One row per hour present: small.
-        per_hour = (events.groupBy(ptime_of("pday", "phour").alias("h"))
-                    .agg(F.count(F.lit(1)).alias("n")).collect())
-        present = [r.h for r in per_hour]
+        present = event_hours(lines)
         if not present:
             raise NoEventFiles(f"no event files for hours {first}..{last}")
-        hot = None
-        # No id can reach the hot-id floor when the run has fewer lines.
-        if hot_share and sum(r.n for r in per_hour) >= lb.HOT_MIN_ROWS:
-            hot = lb.hot_ids(events.where(F.col("bid_uuid").isNotNull()), hot_share)
-        span = (ptime_hour_number(min(present)), ptime_hour_number(max(present)))
-        joined = _join(events, impressions, min_lag, max_lag, hot, span)
-        out = _outputs(joined, events, impressions, min_lag, max_lag)
+        out = _outputs(events, impressions, present, min_lag, max_lag)
         if strict and out.rejected.limit(1).count() > 0:
             raise MalformedLines(f"malformed lines in hours {first}..{last}")
-        # matched and unmatched come from one join: keep it for the second write.
-        joined = joined.persist(StorageLevel.MEMORY_AND_DISK)
-        write_hour_lines(out.matched, matched_root, max_files_per_hour)
-        write_hour_lines(out.unmatched, unmatched_root)
-        if rejected_root:
-            write_hour_lines(out.rejected, rejected_root,
-                             partition_cols=("outcome", "pday", "phour"))
+        roots = [matched_root, unmatched_root] + ([f"{rejected_root}/outcome=*"] if rejected_root else [])
+        old = [f"{root}/pday={h[:8]}/phour={h[8:]}" for root in roots for h in present]
+        with replacing(event_lines.sparkSession, old, "text", "value string"):
+            write_hour_lines(out.matched, matched_root, max_files_per_hour)
+            write_hour_lines(out.unmatched, unmatched_root)
+            if rejected_root:
+                write_hour_lines(out.rejected, rejected_root,
+                                 partition_cols=("outcome", "pday", "phour"))
     finally:
-        for df in (joined, events, impressions):
-            if df is not None:
-                df.unpersist()
-    return sorted(present)
+        if cache_parsed:
+            events.unpersist()
+            impressions.unpersist()
+    return present
 
 
 def read_enriched(spark: SparkSession, matched_root: str, unmatched_root: str,
@@ -216,6 +199,8 @@ def enrich_events_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     taken = take_files(event_lines, EVENT_FILES)
     first, last = taken.select(F.min(ptime_of("pday", "phour")),
                                F.max(ptime_of("pday", "phour"))).first()
+    if first is None:
+        return spark.createDataFrame([], "outcome string, value string, pday string, phour string")
     m, u, r = _run_roots(spark, "enrich_range")
     run_enrich(event_lines, impression_lines, first, last, m, u, r)
     return read_enriched(spark, m, u, r)
@@ -254,21 +239,21 @@ def left_join_bids(spark: SparkSession, tables_dir: str, hour: str = DEFAULT_HOU
     event_lines, impression_lines = _logs(spark, tables_dir)
     events = well_formed_events(scan_hours(event_lines, hour, hour, EVENT_FILES))
     bids = video_bids(scan_hours(impression_lines, shift_ptime(hour, -lb.MAX_LAG), hour, BID_FILES))
-    joined = events.join(bids.select("bid_uuid", "bid"), "bid_uuid", "left")
-    return joined.select("bid_uuid", "value", "bid", "pday", "phour")
+    return lb.lookback_join(events, bids).select("bid_uuid", "value", "bid", "pday", "phour")
 
 
 def filter_matched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    joined = lookback_join(spark, tables_dir)
-    return lb.filter_matched(joined).select("bid_uuid", "value", "bid", "pday", "phour")
+    matched = lb.matched_events(_all_events(spark, tables_dir), _all_video_bids(spark, tables_dir))
+    return matched.select("bid_uuid", "value", "bid", "pday", "phour")
 
 
 def append_bid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lb.append_bid(lb.filter_matched(lookback_join(spark, tables_dir)))
+    return lb.append_bid(filter_matched(spark, tables_dir))
 
 
 def anti_join_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lb.anti_join_events(lookback_join(spark, tables_dir))
+    alone = lb.unmatched_events(_all_events(spark, tables_dir), _all_video_bids(spark, tables_dir))
+    return alone.select("value", "pday", "phour")
 
 
 def sink_matched_text(spark: SparkSession, tables_dir: str,

@@ -18,7 +18,7 @@ from adtide.functions.tags import register_tag_functions
 from adtide.operators import rollup as ru
 from adtide.plans import tables as tb
 from adtide.session import ensure_checkpoint_dir, new_run_dir
-from adtide.sinks.files import read_orc_days, write_orc_days
+from adtide.sinks.files import read_orc_days, replacing, write_orc_days
 from adtide.sources.report import scan_report_day, scan_report_days
 
 DEFAULT_DAY = "20260228"
@@ -42,9 +42,9 @@ ROLLUP_SCHEMA = T.StructType([
 
 
 def check_partition_column(partition_by: str) -> None:
-    if partition_by not in ru.REPORT_KEYS:
-        raise ValueError(
-            f"partition column {partition_by!r} is not one of the keys {ru.REPORT_KEYS}")
+    allowed = [k for k in ru.REPORT_KEYS if k != "pday"]
+    if partition_by not in allowed:
+        raise ValueError(f"partition column {partition_by!r} is not one of the keys below pday {allowed}")
 
 
 def daily_rollup_of(report: DataFrame, pday: str) -> DataFrame:
@@ -70,11 +70,17 @@ def read_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def run_rollup(report: DataFrame, start: str, end: str, root: str,
                partition_by: str = PARTITION_BY) -> list[str]:
-    """Roll up days ``start <= D < end`` and write them; returns the days."""
+    """Roll up days ``start <= D < end`` and write them; returns the days.
+
+    The days are replaced entirely: a folder of theirs that gets no rows any
+    more is cleared once the new ones are written.  Other days stay.
+    """
     days = day_range(start, end)
     check_partition_column(partition_by)
-    if days:
-        write_rollup(rollup_range_of(report, start, end), root, partition_by)
+    stored = T.StructType([f for f in ROLLUP_SCHEMA if f.name not in ("pday", partition_by)])
+    with replacing(report.sparkSession, [f"{root}/pday={d}/*" for d in days], "orc", stored):
+        if days:
+            write_rollup(rollup_range_of(report, start, end), root, partition_by)
     return days
 
 
@@ -82,41 +88,6 @@ def next_day(pday: str) -> str:
     return (parse_pday(pday) + _dt.timedelta(days=1)).strftime("%Y%m%d")
 
 
-def written_leaves(rows: DataFrame, partition_by: str = PARTITION_BY) -> DataFrame:
-    """The ``(pday, partition value)`` folders a set of rows fills."""
-    return rows.select("pday", partition_by).distinct()
-
-
-def replace_days(report: DataFrame, store: DataFrame, store_root: str, start: str, end: str,
-                 partition_by: str = PARTITION_BY) -> DataFrame:
-    """Rerun days ``[start, end)`` into an existing store.
-
-    New output is written first; Spark then swaps in each rewritten folder.
-    Returns the folders of the range that the run did not rewrite (stale
-    sub-partitions): the library leaves removing them to the store's owner,
-    because it never deletes data it did not create.  Read the store with
-    ``store_view`` to see the replaced days without them.
-    """
-    days = day_range(start, end)
-    new = rollup_range_of(report, start, end)
-    write_rollup(new, store_root, partition_by)
-    in_range = F.col("pday").isin(days) if days else F.lit(False)
-    old_leaves = written_leaves(store.where(in_range), partition_by)
-    return old_leaves.join(written_leaves(new, partition_by), ["pday", partition_by], "left_anti")
-
-
-def store_view(store: DataFrame, fresh: DataFrame, days: list[str],
-               partition_by: str = PARTITION_BY) -> DataFrame:
-    """Store contents with the range days taken only from this run's folders."""
-    in_range = F.col("pday").isin(days) if days else F.lit(False)
-    keep = store.where(~in_range)
-    leaves = written_leaves(fresh, partition_by)
-    cond = [store["pday"] == leaves["pday"],
-            store[partition_by].eqNullSafe(leaves[partition_by])]
-    replaced = store.where(in_range).join(leaves, cond, "left_semi")
-    return keep.unionByName(replaced)
-
-
 def upsert_rows(store: DataFrame, fresh: DataFrame, keys=ru.REPORT_KEYS) -> DataFrame:
     """Fresh rows, plus stored rows whose key (NULL equals NULL) is not fresh."""
     cond = [store[k].eqNullSafe(fresh[k]) for k in keys]
@@ -181,14 +152,9 @@ def _seed_store(spark: SparkSession, tables_dir: str, job: str) -> tuple[str, Da
 def replace_partition(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START,
                       end: str = DEFAULT_END) -> DataFrame:
     """Rerun a day range into an existing store and read the store back."""
-    root, store = _seed_store(spark, tables_dir, "rollup_store")
-    ensure_checkpoint_dir(spark)
-    # Pin the pre-run folder list before the store is rewritten.
-    store = store.checkpoint()
-    report = tb.report_base(spark, tables_dir)
-    replace_days(report, store, root, start, end)
-    fresh = read_rollup(spark, root)
-    return store_view(fresh, rollup_range_of(report, start, end), day_range(start, end))
+    root, _ = _seed_store(spark, tables_dir, "rollup_store")
+    run_rollup(tb.report_base(spark, tables_dir), start, end, root)
+    return read_rollup(spark, root)
 
 
 def upsert_rollup_store(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from adtide.functions import fields as fl
 from adtide.functions.hours import hour_number
 from adtide.operators import lookback as lb
-from adtide.operators.parse import key_events, video_bids, well_formed_events
+from adtide.operators.parse import video_bids, well_formed_events
 from adtide.plans import tables as tb
 from adtide.plans.enrich import LOGS_SQL
 from adtide.sources.logs import BID_FILES, EVENT_FILES, take_files
@@ -67,7 +67,7 @@ def event_match_counts(events: DataFrame, bids: DataFrame, by: list[str]) -> Dat
         F.sum(F.col("m") * w).alias("matched_rows"))
 
 
-def hot_bid_ids(spark: SparkSession, tables_dir: str, share: float = lb.HOT_SHARE) -> DataFrame:
+def hot_bid_ids(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     """Per hour and log, the ids carrying at least ``share`` of its lines.
 
     These ids (the all-zero default id, the empty id) decide the join's
@@ -224,8 +224,8 @@ def rematch_unmatched_events(spark: SparkSession, tables_dir: str,
     """Retry unmatched events against bids logged 1, then 2, hours after them."""
     events = _events(spark, tables_dir).drop("_hour")
     bids = _bids(spark, tables_dir)
-    pending = lb.anti_join_events(lb.lookback_join(events, bids.drop("_bid_hour")))
-    pending = key_events(pending).withColumn("_hour", hour_number("pday", "phour"))
+    pending = lb.unmatched_events(events, bids.drop("_bid_hour")).withColumn(
+        "_hour", hour_number("pday", "phour"))
     keyed = bids.select("bid_uuid", "bid", "_bid_hour")
     found = None
     for k in range(1, max_after + 1):
@@ -250,8 +250,8 @@ def sampled_matched_audit(spark: SparkSession, tables_dir: str, fraction: float
     numbers are re-created in chunks of ``chunk`` so no row's copies are
     ever built as one large array.
     """
-    matched = lb.append_bid(lb.filter_matched(lb.lookback_join(
-        _events(spark, tables_dir).drop("_hour"), _bids(spark, tables_dir).drop("_bid_hour"))))
+    matched = lb.append_bid(lb.matched_events(
+        _events(spark, tables_dir).drop("_hour"), _bids(spark, tables_dir).drop("_bid_hour")))
     counted = matched.groupBy("value", "pday", "phour").agg(F.count(F.lit(1)).alias("c"))
     chunks = counted.select("value", "pday", "phour", "c", F.explode(
         F.sequence(F.lit(0), F.floor((F.col("c") - 1) / chunk).cast("long"))).alias("_chunk"))

@@ -2,12 +2,16 @@
 
 Writes use Spark's dynamic partition overwrite: new files are staged first
 and each partition folder the run produces is swapped in when the job
-commits, so a failed run leaves the old output in place and partitions the
-run does not produce are left alone.  Nothing here deletes files itself.
+commits, so a failed run leaves the old output in place and other periods are
+left alone.  A folder of the rerun period for which the run has no rows any
+more is overwritten with an empty table afterwards (:func:`replacing`).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +30,31 @@ def by_folder(df: DataFrame, cols: list, partitions: int | None = None) -> DataF
     return df.repartition(n, *cols)
 
 
+def _files(spark: SparkSession, patterns: list[str]) -> set[str]:
+    """Data files that match Hadoop glob patterns."""
+    found = set()
+    for pattern in patterns:
+        path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+        system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        found |= {f.getPath().toString() for f in system.globStatus(path) or []}
+    return {f for f in found if not f.rsplit("/", 1)[1].startswith(("_", "."))}
+
+
+@contextmanager
+def replacing(spark: SparkSession, folders: list[str], kind: str, schema: str | T.StructType) -> Iterator[None]:
+    """Let the writes inside replace all output below ``folders`` (glob patterns).
+
+    Dynamic overwrite replaces a folder's files as a whole, so one that still
+    holds a file from before the writes got no rows: it is overwritten with
+    an empty table.  If the writes fail nothing is cleared.
+    """
+    patterns = [f"{f}/*" for f in folders]
+    before = _files(spark, patterns)
+    yield
+    for folder in sorted({f.rsplit("/", 1)[0] for f in before & _files(spark, patterns)} if before else ()):
+        spark.createDataFrame([], schema).write.mode("overwrite").format(kind).save(folder)
+
+
 ROWS_PER_FILE = 2_000_000
 
 
@@ -64,13 +93,17 @@ def write_hour_lines(lines: DataFrame, root: str, max_files_per_hour: int | None
     Each hour gets ``ceil(rows / rows_per_file)`` files, at most
     ``max_files_per_hour``, written in parallel (unlike ``coalesce``, which
     would also shrink the upstream join).  The hours of one run are a
-    bounded set, so their row counts are broadcast.
+    bounded set, so their row counts are broadcast.  The lines are kept while
+    they are counted and written.
     """
     cols = list(partition_cols)
-    df = spread_by_folder(lines.select("value", *cols), cols, rows_per_file,
-                          max_files_per_hour, few_folders=True)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .option("lineSep", "\n").partitionBy(*cols).text(root))
+    lines = lines.select("value", *cols).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        df = spread_by_folder(lines, cols, rows_per_file, max_files_per_hour, few_folders=True)
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .option("lineSep", "\n").partitionBy(*cols).text(root))
+    finally:
+        lines.unpersist()
 
 
 def write_orc_days(rows: DataFrame, root: str, partition_by: str = "client_id",

@@ -10,11 +10,15 @@ from adtide.sources.logs import LINE_SCHEMA, LZO_CODECS
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files ``<folder>/<name>.parquet`` as they appear."""
-    reader = (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet"))
+    """Stream the table ``<folder>/<name>.parquet``, a file or a folder of files, as it grows.
+
+    A stream's path must be a folder; the pattern that fits one name only
+    makes Spark take a single file too.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def stream_text_log(spark: SparkSession, root: str, pattern: str | None = None,

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from adtide.operators import lookback as lb
 from adtide.operators.parse import video_bids, well_formed_events
-from adtide.operators.prefilter import bloom_prefilter, bloom_size
+from adtide.operators.prefilter import bloom_prefilter
 from adtide.plans.enrich import (MalformedLines, NoEventFiles, enrich, read_enriched,
                                  run_enrich)
+from adtide.sinks.files import write_hour_lines
 from adtide.sources.logs import read_written_lines
 
 A, B, C = "\x01", "\x02", "\x03"
@@ -93,17 +94,50 @@ def test_matched_line_is_event_then_bid(case_lines):
 
 def test_min_lag_one_skips_the_event_hour(case_lines):
     ev, im = case_lines
-    joined = lb.lookback_join(well_formed_events(ev), video_bids(im), min_lag=1, max_lag=3)
-    assert _by_id(lb.filter_matched(joined).collect()).get("a", 0) == 0
-    assert _by_id(lb.filter_matched(joined).collect()).get("b", 0) == 1
-
-
-def test_semi_join_never_changes_the_join(case_lines):
+    matched = _by_id(lb.matched_events(well_formed_events(ev), video_bids(im), min_lag=1, max_lag=3).collect())
+    assert matched.get("a", 0) == 0 and matched.get("b", 0) == 1
+
+
+def test_a_hot_bid_id_is_split(spark):
+    """Made-up logs in which most bids carry one id that few events refer to."""
+    events = spark.range(400).select(
+        F.when(F.col("id") < 2, "0").otherwise(F.col("id").cast("string")).alias("bid_uuid"),
+        F.concat(F.lit("event"), "id").alias("value"), F.lit("20260301").alias("pday"),
+        F.when(F.col("id") < 200, "01").otherwise("02").alias("phour"))
+    bids = spark.range(60_000).select(
+        F.when(F.col("id") % 3 > 0, "0").otherwise(F.col("id").cast("string")).alias("bid_uuid"),
+        F.sha2(F.col("id").cast("string"), 512).alias("bid"), F.lit("20260301").alias("pday"),
+        F.when(F.col("id") < 50_000, "00").otherwise("01").alias("phour"))
+    settings = {"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k"}
+    old = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = lb.matched_events(events, bids)
+        assert joined.groupBy().count().first()[0] >= 2 * 40_000
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_a_rerun_leaves_no_old_line(spark, case_lines, tmp_root):
     ev, im = case_lines
-    e, b = well_formed_events(ev), video_bids(im)
-    with_reduction = lb.lookback_join(e, b, reduce_bids=True).collect()
-    without = lb.lookback_join(e, b, reduce_bids=False).collect()
-    assert sorted(map(tuple, with_reduction), key=repr) == sorted(map(tuple, without), key=repr)
+    roots = [f"{tmp_root}/{n}" for n in ("matched", "unmatched", "rejected")]
+    hours = ev.select(F.concat("pday", "phour")).distinct().collect()
+    first, last = min(hours)[0], max(hours)[0]
+    run_enrich(ev, im, first, last, *roots)
+    assert read_enriched(spark, *roots).where("outcome = 'matched'").count() > 0
+    # Another hour's output must outlive the rerun.
+    other = spark.createDataFrame([("kept", "20170101", "00")], "value string, pday string, phour string")
+    write_hour_lines(other, roots[0])
+    run_enrich(ev, im.limit(0), first, last, *roots)
+    rows = read_enriched(spark, *roots).where("outcome = 'matched'").collect()
+    assert [r.value for r in rows] == ["kept"]
 
 
 def test_every_event_is_matched_or_unmatched_once(spark):
@@ -119,7 +153,7 @@ def test_every_event_is_matched_or_unmatched_once(spark):
     # An event with a bid never also appears with a NULL bid.
     assert hits.where((F.col("hit") == 1) & (F.col("nulls") > 0)).count() == 0
     per_line = events.groupBy("value", "pday", "phour").count()
-    unmatched = lb.anti_join_events(joined).groupBy("value", "pday", "phour").count()
+    unmatched = joined.where(F.col("bid").isNull()).groupBy("value", "pday", "phour").count()
     assert unmatched.join(per_line, ["value", "pday", "phour"]).where(
         unmatched["count"] != per_line["count"]).count() == 0
 
@@ -136,18 +170,11 @@ def test_prefilter_is_a_small_superset_and_keeps_the_join(spark):
     assert exact.exceptAll(approx).count() == 0
     extra = approx.exceptAll(exact).count()
     assert extra <= 0.01 * bids.exceptAll(exact).count()
-    a = lb.lookback_join(events, approx, reduce_bids=False)
-    b = lb.lookback_join(events, bids, reduce_bids=False)
+    a = lb.lookback_join(events, approx)
+    b = lb.lookback_join(events, bids)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    # Forcing the exact fallback gives the exact set.
-    fallback = bloom_prefilter(bids, events, max_broadcast_bytes=0)
-    assert fallback.exceptAll(exact).count() == 0 and exact.exceptAll(fallback).count() == 0
 
 
-def test_bloom_size():
-    m, k = bloom_size(1000, 0.01)
-    assert 9000 < m < 10000 and k == 7
-
 
 @pytest.mark.parametrize("cache_parsed", [False, True])
 def test_run_enrich_writes_replaces_and_refuses(spark, case_lines, tmp_root, cache_parsed):
@@ -220,36 +247,3 @@ def test_lzo_text_round_trip(spark, tmp_root):
     got = read_text_log(spark, tmp_root + "/lzo", "2026030101", pattern="part*.lzo",
                         codecs=LZO_CODECS)
     assert sorted((r.value, r.pday, r.phour) for r in got.collect()) == sorted(rows)
-
-
-def test_salting_hot_ids_keeps_every_pair_once(spark):
-    from tests.conftest import data_dir
-    from adtide.plans import tables as tb
-    from adtide.sources.logs import EVENT_FILES, BID_FILES, take_files
-    d = data_dir("odd")
-    events = well_formed_events(take_files(tb.event_log(spark, d), EVENT_FILES))
-    bids = video_bids(take_files(tb.impression_log(spark, d), BID_FILES))
-    hot = lb.hot_ids(events, 0.001, min_rows=1)
-    assert hot and len(hot) <= 1000
-    plain = lb.lookback_join(events, bids)
-    salted = lb.lookback_join(events, bids, salted_ids=hot, salt_buckets=5)
-    assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
-
-
-def test_salting_on_hand_built_fan_out(case_lines):
-    ev, im = case_lines
-    e, b = well_formed_events(ev), video_bids(im)
-    salted = lb.lookback_join(e, b, salted_ids=["e", ""], salt_buckets=3)
-    assert _by_id(lb.filter_matched(salted).collect()) == _by_id(
-        lb.filter_matched(lb.lookback_join(e, b)).collect())
-
-
-def test_dropping_bid_copies_outside_the_event_hours_keeps_the_join(case_lines):
-    from adtide.functions.hours import ptime_hour_number
-    ev, im = case_lines
-    e, b = well_formed_events(ev), video_bids(im)
-    h = ptime_hour_number(HOUR)
-    narrowed = lb.lookback_join(e, b, event_hours=(h, h))
-    full = lb.lookback_join(e, b)
-    assert narrowed.exceptAll(full).count() == 0 and full.exceptAll(narrowed).count() == 0
-    assert lb.window_bids(b, event_hours=(h, h)).count() < lb.window_bids(b).count()

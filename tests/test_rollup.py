@@ -79,18 +79,17 @@ def test_orc_round_trip_keeps_null_partition_values(spark, report, tmp_root):
         rp.write_rollup(rows, tmp_root + "/t", partition_by="advertiser_id")
 
 
-def test_replace_days_keeps_other_days_and_reports_stale_folders(spark, report, tmp_root):
+def test_a_rerun_replaces_its_days_entirely(spark, report, tmp_root):
     root = tmp_root + "/store"
     old = rp.rollup_range_of(report, "20180228", "20180302").withColumn(
         "client_id", F.when(F.col("phour") == "10", F.lit(99)).otherwise(F.col("client_id")))
     rp.write_rollup(old, root)
-    store = rp.read_rollup(spark, root).checkpoint()
-    stale = rp.replace_days(report, store, root, "20180228", "20180301")
-    assert [(r.pday, r.client_id) for r in stale.collect()] == [("20180228", 99)]
-    fresh = rp.rollup_range_of(report, "20180228", "20180301")
-    view = rp.store_view(rp.read_rollup(spark, root), fresh, ["20180228"])
-    want = fresh.unionByName(old.where(F.col("pday") != "20180228"))
-    assert view.exceptAll(want).count() == 0 and want.exceptAll(view).count() == 0
+    kept = old.where(F.col("pday") != "20180228").collect()
+    rp.run_rollup(report, "20180228", "20180301", root)
+    want = rp.rollup_range_of(report, "20180228", "20180301").collect() + kept
+    assert sorted(rp.read_rollup(spark, root).collect(), key=str) == sorted(want, key=str)
+    with pytest.raises(ValueError):
+        rp.run_rollup(report, "20180228", "20180301", root, partition_by="pday")
 
 
 def test_upsert_takes_all_values_from_new_rows(spark, report):

@@ -91,3 +91,12 @@ def test_text_log_stream_takes_only_matching_files(spark, tmp_root):
     got = spark.sql("SELECT value, pday, phour, file_name FROM text_stream_test").collect()
     assert sorted((r.value, r.pday, r.phour) for r in got) == sorted(rows)
     assert all(r.file_name.startswith("part-") for r in got)
+
+
+def test_tables_stored_as_files_and_as_folders(spark, tmp_root):
+    from adtide.streaming.publish import streaming_publish_events
+    tb.event_log(spark, data_dir("sf0.001")).repartition(3).write.parquet(tmp_root + "/event_log.parquet")
+    folder = streaming_publish_events(spark, tmp_root)
+    single = streaming_publish_events(spark, data_dir("sf0.001"))
+    assert folder.count() > 0
+    assert folder.exceptAll(single).count() == 0 and single.exceptAll(folder).count() == 0
