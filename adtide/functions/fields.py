@@ -25,6 +25,11 @@ EVENT_PARTNER = ((GROUP_SEP, 1), (FIELD_SEP, 0))
 EVENT_USER = ((GROUP_SEP, 2), (FIELD_SEP, 0))
 BID_RECORD = ((RECORD_SEP, 1),)
 BID_ID_IN_BID = ((GROUP_SEP, 1), (FIELD_SEP, 0))
+EXCHANGE_IN_BID = ((GROUP_SEP, 0), (FIELD_SEP, 1))
+PRICE_IN_BID = ((GROUP_SEP, 1), (FIELD_SEP, 1))
+SLOT_SIZE_IN_BID = ((GROUP_SEP, 7), (FIELD_SEP, 2))
+WIN_FLAG = ((RECORD_SEP, 2), (GROUP_SEP, 0), (FIELD_SEP, 0))
+SETTLE_PRICE = ((RECORD_SEP, 2), (GROUP_SEP, 0), (FIELD_SEP, 1))
 SLOT_GROUP_IN_BID = ((GROUP_SEP, 7),)
 SLOT_TYPE_IN_SLOT = ((FIELD_SEP, 1),)
 
@@ -47,5 +52,10 @@ def field_at(col: Column | str, *steps: tuple[str, int]) -> Column:
     return out
 
 
+def whole_number(col: Column) -> Column:
+    """Text of 1 to 18 digits as a number, anything else as NULL."""
+    return F.when(col.rlike(r"\A[0-9]{1,18}\z"), col).cast("bigint")
+
+
 def _col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col

@@ -206,6 +206,23 @@ def enrich_events_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_enriched(spark, m, u, r)
 
 
+def rerun_enriched_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rerun all event hours into a store that holds an earlier run's lines.
+
+    Returns the whole store afterwards: the rerun hours hold the new lines
+    alone, all other hours what they held before.
+    """
+    stored = tb.table(spark, tables_dir, "enriched_prev")
+    m, u, _ = _run_roots(spark, "rerun")
+    for outcome, root in (("matched", m), ("unmatched", u)):
+        write_hour_lines(stored.where(F.col("outcome") == outcome), root)
+    event_lines, impression_lines = _logs(spark, tables_dir)
+    hours = event_hours(take_files(event_lines, EVENT_FILES))
+    if hours:
+        run_enrich(event_lines, impression_lines, hours[0], hours[-1], m, u)
+    return read_enriched(spark, m, u)
+
+
 def key_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     from adtide.operators.parse import key_events as _key
     return _key(take_files(tb.event_log(spark, tables_dir), EVENT_FILES))

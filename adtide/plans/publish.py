@@ -8,6 +8,7 @@ otherwise they are appended to an outbox folder that a relay forwards.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,22 +61,27 @@ def sink_kafka(spark: SparkSession, tables_dir: str, topic: str = TOPIC) -> Data
 
 
 def enrich_and_publish_hour(spark: SparkSession, tables_dir: str, hour: str = DEFAULT_HOUR,
-                            topic: str = TOPIC, brokers: str | None = None) -> DataFrame:
+                            topic: str = TOPIC, brokers: str | None = None,
+                            root: str | None = None, history: str | None = None) -> DataFrame:
     """Enrich one hour, then publish its matched lines if enrichment succeeded.
 
-    Both outcomes are appended to a run history.  If enrichment fails,
-    nothing is sent and the result is empty.
+    Both outcomes are appended to the run history in folder ``history``, where
+    later runs and backlog reports find them; outputs go below ``root``.
+    Either is a fresh folder when not given.  If enrichment fails, the cause
+    is logged, nothing is sent and the result is empty.
     """
     from adtide.plans.enrich import run_enrich
     from adtide.plans.runs import FAILED, SUCCEEDED, record_runs
-    base = new_run_dir(spark, "enrich_publish")
+    base = root or new_run_dir(spark, "enrich_publish")
     m, u, r = f"{base}/matched", f"{base}/unmatched", f"{base}/rejected"
-    history, outbox = f"{base}/job_runs", None if brokers else f"{base}/outbox"
+    history = history or f"{base}/job_runs"
+    outbox = None if brokers else f"{base}/outbox"
     t0 = _dt.datetime.now().replace(microsecond=0)
     try:
         run_enrich(tb.event_log(spark, tables_dir), tb.impression_log(spark, tables_dir),
                    hour, hour, m, u, r)
     except Exception:
+        logging.getLogger(__name__).exception("enriching hour %s failed", hour)
         record_runs(spark, history, "enrich", [(hour, FAILED, t0, _now())])
         return spark.createDataFrame([], "topic string, value string")
     record_runs(spark, history, "enrich", [(hour, SUCCEEDED, t0, _now())])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 from adtide.functions.hours import hour_number, pday_of, phour_of
 from adtide.operators import rollup as ru
 from adtide.plans import tables as tb
+from adtide.session import new_run_dir
 from adtide.sources.logs import BID_FILES, EVENT_FILES, take_files
 
 Z_THRESHOLD = 3.0
 HOLDOUT_PERCENT = 20
-TAG_VOCABULARY = 500
-SEASON_DAYS = 7
+# Every tag name is hashed to one of these features.
+TAG_FEATURES = 1024
+# Weight of a day in the volume forecast against the day after it.
+DAILY_FADING = 0.8
+# An hour with fewer lines than this share of its log's median holds stragglers only.
+FULL_HOUR_SHARE = 0.1
 
 
 # -- hourly cost anomalies ----------------------------------------------------
@@ -76,7 +81,7 @@ def click_rate_pipeline() -> Pipeline:
         StringIndexer(inputCols=["platform", "hour"], outputCols=["_pi", "_hi"],
                       handleInvalid="keep"),
         OneHotEncoder(inputCols=["_pi", "_hi"], outputCols=["_pv", "_hv"], handleInvalid="keep"),
-        CountVectorizer(inputCol="names", outputCol="_tv", binary=True, vocabSize=TAG_VOCABULARY),
+        HashingTF(inputCol="names", outputCol="_tv", binary=True, numFeatures=TAG_FEATURES),
         VectorAssembler(inputCols=["_pv", "_hv", "_tv"], outputCol="features"),
         LinearRegression(labelCol="ctr", weightCol="imp", regParam=0.01, elasticNetParam=0.0,
                          predictionCol="_raw"),
@@ -86,7 +91,10 @@ def click_rate_pipeline() -> Pipeline:
 
 def click_rate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on the training groups, score every group (predictions in [0, 1])."""
-    groups = report_groups(tb.report_base(spark, tables_dir))
+    # Every fitting step reads the groups: write them once.
+    root = new_run_dir(spark, "click_rate")
+    report_groups(tb.report_base(spark, tables_dir)).write.parquet(root)
+    groups = spark.read.parquet(root)
     train = groups.where((F.col("split") == "train") & F.col("ctr").isNotNull())
     model = click_rate_pipeline().fit(train)
     scored = model.transform(groups)
@@ -109,21 +117,22 @@ def hourly_line_counts(event_lines: DataFrame, impression_lines: DataFrame) -> D
     return grid.join(counts, ["log", "_h"], "left").fillna(0, ["lines"])
 
 
-def seasonal_forecast(counts: DataFrame, days: int = SEASON_DAYS) -> DataFrame:
-    """The next 24 hours after each log's last hour.
+def seasonal_forecast(counts: DataFrame) -> DataFrame:
+    """Lines of every log in the 24 hours after the last hour that all logs have in full.
 
-    Each hour is forecast as the mean of the same hour of day over the
-    last ``days`` days, with the lowest and highest of those as a range.
+    Late lines trickle into hours after that one; those hours are neither
+    forecast from nor counted.  An hour's forecast is the mean of the same
+    hour on all past days, each weighing ``DAILY_FADING`` of the day after
+    it; ``low`` and ``high`` are the least and most of those days.
     """
-    last = counts.groupBy("log").agg(F.max("_h").alias("_last"))
-    ahead = last.select("log", "_last", F.explode(F.sequence(F.lit(1), F.lit(24))).alias("_k"))
-    ahead = ahead.select("log", "_last", (F.col("_last") + F.col("_k")).alias("_target"))
-    past = ahead.select("log", "_target", F.explode(F.sequence(F.lit(1), F.lit(days))).alias("_d"))
-    past = past.select("log", "_target", (F.col("_target") - 24 * F.col("_d")).alias("_h"))
-    hist = past.join(counts, ["log", "_h"])
-    f = hist.groupBy("log", "_target").agg(
-        F.avg("lines").alias("forecast_lines"), F.min("lines").alias("low"),
-        F.max("lines").alias("high"), F.count(F.lit(1)).alias("days_used"))
+    usual = counts.groupBy("log").agg(F.median("lines").alias("_usual"))
+    full = counts.join(usual, "log").where(F.col("lines") >= F.col("_usual") * FULL_HOUR_SHARE)
+    end = full.groupBy("log").agg(F.max("_h").alias("_h")).agg(F.min("_h")).first()[0] or 0
+    target = end + 1 + F.pmod(F.col("_h") - end - 1, F.lit(24))
+    weight = F.pow(F.lit(DAILY_FADING), (target - F.col("_h")) / 24)
+    f = counts.where(F.col("_h") <= end).groupBy("log", target.alias("_target")).agg(
+        (F.sum(F.col("lines") * weight) / F.sum(weight)).alias("forecast_lines"),
+        F.min("lines").alias("low"), F.max("lines").alias("high"), F.count(F.lit(1)).alias("days_used"))
     return f.select("log", pday_of("_target").alias("pday"), phour_of("_target").alias("phour"),
                     "forecast_lines", "low", "high", "days_used")
 

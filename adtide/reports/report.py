@@ -150,9 +150,14 @@ def approx_top_tag_names(spark: SparkSession, tables_dir: str,
 def rollup_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: does the rollup keep the report's totals and rows?"""
     rows = tb.report_base(spark, tables_dir)
+    return reconcile(rows, ru.daily_rollup_rows(rows))
+
+
+def reconcile(rows: DataFrame, rolled: DataFrame) -> DataFrame:
+    """Compare report rows with the rollup rows a job makes of them, per day."""
     inp = rows.groupBy("pday").agg(F.count(F.lit(1)).alias("input_rows"),
                                    *[F.sum(m).alias("in_" + m) for m in ru.MEASURES])
-    out = ru.sum_measures(rows).groupBy("pday").agg(
+    out = rolled.groupBy("pday").agg(
         F.count(F.lit(1)).alias("groups"), *[F.sum(m).alias("out_" + m) for m in ru.MEASURES])
     j = inp.join(out, "pday")
     balanced = F.lit(True)

@@ -53,5 +53,26 @@ def test_seasonal_forecast_repeats_a_daily_pattern(spark):
     assert len(got) == 24
     for h in range(24):
         r = got[f"{h:02d}"]
-        assert r.forecast_lines == pattern[h] * 10 and r.days_used == 7
+        assert abs(r.forecast_lines - pattern[h] * 10) < 1e-9 and r.days_used == 10
         assert r.pday == "19700111"
+
+
+def test_forecast_ignores_a_tail_of_late_lines(spark):
+    rows = [(log, h, 100) for log in ("event", "impression") for h in range(72)]
+    rows += [("event", h, 1) for h in range(72, 90)]
+    counts = spark.createDataFrame(rows, "log string, _h bigint, lines bigint")
+    got = models.seasonal_forecast(counts).collect()
+    assert {(r.log, r.pday, int(r.phour)) for r in got} == {
+        (log, "19700104", h) for log in ("event", "impression") for h in range(24)}
+    assert all(abs(r.forecast_lines - 100) < 1e-9 for r in got)
+
+
+def test_reconciliation_finds_a_doubled_sum(spark):
+    from adtide.operators import rollup as ru
+    from adtide.plans import tables as tb
+    from adtide.reports.report import reconcile
+    rows = tb.report_base(spark, data_dir("sf0.001"))
+    rolled = ru.daily_rollup_rows(rows)
+    assert {r.balanced for r in reconcile(rows, rolled).collect()} == {True}
+    doubled = rolled.withColumn("imp", F.col("imp") * 2)
+    assert False in {r.balanced for r in reconcile(rows, doubled).collect()}
