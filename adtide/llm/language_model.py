@@ -102,8 +102,25 @@ class Vocabulary:
         return Network(classes / classes.sum(), members / members.sum(1, keepdims=True))
 
 
+def most_frequent(counts: DataFrame, most: int) -> list:
+    """The most frequent words, at most ``most``, by falling count.
+
+    Counts are put on a logarithmic scale of a few hundred levels and whole
+    levels are taken from the top, so no task sends words that are not kept.
+    """
+    level = F.floor(F.log2("n") * 16)
+    lowest, taken = None, 0
+    for r in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        taken += r["count"]
+        if taken > most:
+            break
+        lowest = r.level
+    rows = counts.where(level >= lowest).collect() if lowest is not None else []
+    return sorted(rows, key=lambda r: (-r.n, r.word))
+
+
 def vocabulary(counts: DataFrame) -> Vocabulary:
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect()
+    top = most_frequent(counts, KNOWN_WORDS)
     frequent = top[:FREQUENT]
     rows = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect()
     mass, kinds = np.zeros(256), np.zeros(256)
