@@ -12,7 +12,7 @@ import re
 from collections.abc import Callable, Sequence
 
 _CUT = re.compile(r"(?<=\S) (?=\S)")
-MAX_ENTRIES = 600_000
+MAX_ENTRIES = 1_000_000
 MAX_CACHED_CHARS = 64
 
 
