@@ -106,7 +106,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = CYCLE, share: float = 1.5, m
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """Rows of ``docs`` in mixing order, a row for each time the mix takes it."""
     sized = written(docs.select("doc_id", "source", word_count("text").alias("size")), "mix-sizes")
-    taken = (mix(sized, **options).groupBy("doc_id").agg(F.first("finish_times").alias("_finish"))
+    taken = (mix(sized, **options).groupBy("doc_id").agg(F.min("finish_times").alias("_finish"))
              .withColumnRenamed("doc_id", "_id"))
     return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")))
             .withColumn("_at", F.explode("_finish")).orderBy("_at", "doc_id").select(*docs.columns))

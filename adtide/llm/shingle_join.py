@@ -24,7 +24,9 @@ all documents.  It decides the order only: any order gives the same links.
 
 Defined results: a text with fewer words than a shingle is one shingle; a
 text without words, or null, is linked with nothing; repeated rows are linked
-with each other; an empty table gives an empty result.
+with each other; different texts under one id are compared each on its own;
+an empty table gives an empty result.  Rows of one id are one document, so
+``keep_one_of_each`` keeps or drops them together.
 """
 
 from __future__ import annotations
@@ -78,6 +80,11 @@ def shingles(text: bytes, words: int) -> np.ndarray:
     return np.unique(mixed)
 
 
+def set_hash(found: np.ndarray) -> int:
+    """Signed 64-bit hash of a whole shingle set."""
+    return int.from_bytes(hashlib.blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True)
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
 
@@ -113,8 +120,7 @@ def prefixes(docs: DataFrame, words: int, percent: int, counts: np.ndarray) -> D
                 order = np.lexsort((found, counts[(found >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]))
                 least = -(-n * percent // 100)  # what a similar set must share with this one
                 kept = found[order[:n - least + 1]]
-                node = int.from_bytes(hashlib.blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True)
-                rows.append((doc_id, n, node, kept.view(np.int64),
+                rows.append((doc_id, n, set_hash(found), kept.view(np.int64),
                              np.bincount((found >> np.uint64(60)).astype(np.int64), minlength=PARTS).astype(np.int32)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[k] for r in rows], kind) for k, kind in enumerate(
@@ -149,9 +155,12 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, pe
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(t.as_py() or b"", words).view(np.int64) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))],
-                                             names=["node", "found"])
+            sets = [shingles(t.as_py() or b"", words) for t in batch.column(1)]
+            # Where several texts have one id, only the one that the node stands for counts.
+            right = [(n, s.view(np.int64)) for n, s in zip(batch.column(0).to_pylist(), sets) if set_hash(s) == n]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([n for n, _ in right], pa.int64()), pa.array([s for _, s in right], pa.list_(pa.int64()))],
+                names=["node", "found"])
 
     wanted = written(near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
                      .join(nodes, "node").select("doc_id", "node"), "shingle-wanted")

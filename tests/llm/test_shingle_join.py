@@ -70,6 +70,14 @@ def test_odd_rows(spark):
     assert linked_groups(docs.limit(0)).count() == 0
 
 
+def test_two_texts_under_one_id(spark):
+    one, other = [[f"{c}{i}" for i in range(60)] for c in "ab"]
+    near = lambda words: " ".join([*words[:-1], "end"])
+    docs = spark.createDataFrame([(1, " ".join(one)), (1, " ".join(other)), (2, near(one)), (3, near(other))],
+                                 "doc_id long, text string")
+    assert groups(docs) == {1: (56, 1), 2: (56, 1), 3: (56, 1)}
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40) if i != 20] + [(3, 3), (5, 4)], "a long, b long")
     got = {r.node: r.component for r in components(links).collect()}
