@@ -95,6 +95,18 @@ def upsert_rows(store: DataFrame, fresh: DataFrame, keys=ru.REPORT_KEYS) -> Data
     return fresh.select(*ru.ROLLUP_COLUMNS).unionByName(old_only.select(*ru.ROLLUP_COLUMNS))
 
 
+def merge_into_store(fresh: DataFrame, root: str, partition_by: str = PARTITION_BY) -> None:
+    """Upsert rollup rows into the store at ``root``; only folders that get fresh rows are rewritten."""
+    spark = fresh.sparkSession
+    ensure_checkpoint_dir(spark)
+    fresh = fresh.checkpoint()
+    store, folder = read_rollup(spark, root), ["pday", partition_by]
+    touched = fresh.select(*[F.col(c).alias("_" + c) for c in folder]).distinct()
+    near = store.join(touched, [F.col(c).eqNullSafe(F.col("_" + c)) for c in folder], "left_semi")
+    # Cut the lineage to the store's files before rewriting them in place.
+    write_rollup(upsert_rows(near, fresh).checkpoint(), root, partition_by)
+
+
 # ---------------------------------------------------------------------------
 # Named queries over a folder of tables.
 
@@ -159,12 +171,8 @@ def replace_partition(spark: SparkSession, tables_dir: str, start: str = DEFAULT
 
 def upsert_rollup_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the rollup of all report days into the store by the nine keys."""
-    root, store = _seed_store(spark, tables_dir, "rollup_upsert")
-    ensure_checkpoint_dir(spark)
-    fresh = ru.daily_rollup_rows(tb.report_base(spark, tables_dir))
-    # Cut the lineage to the store's files before rewriting them in place.
-    merged = upsert_rows(store, fresh).checkpoint()
-    write_rollup(merged, root)
+    root, _ = _seed_store(spark, tables_dir, "rollup_upsert")
+    merge_into_store(ru.daily_rollup_rows(tb.report_base(spark, tables_dir)), root)
     return read_rollup(spark, root)
 
 

@@ -22,6 +22,9 @@ exhausted; from then on the result equals the batch enrichment.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +33,7 @@ from adtide.functions.fields import RECORD_SEP
 from adtide.functions.hours import hour_number, pday_of
 from adtide.operators.lookback import MAX_LAG, MIN_LAG, window_bids
 from adtide.operators.parse import video_bids, well_formed_events
-from adtide.sinks.files import by_folder
+from adtide.sinks.files import spread_by_folder
 from adtide.sources.logs import BID_FILES, EVENT_FILES, take_files
 from adtide.streaming.sources import run_available, stream_table
 
@@ -52,10 +55,18 @@ class EnrichState:
 
     # -- deltas ------------------------------------------------------------
     def _write(self, df: DataFrame, name: str, parts: tuple[str, ...]) -> None:
-        (by_folder(df, [F.col(c) for c in parts])
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        """Replace the folders of ``df``; every task writes the rows it holds."""
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(f"{self.root}/{name}"))
 
+    def _write_hours(self, df: DataFrame, name: str, parts: tuple[str, ...]) -> None:
+        """Replace hour folders of ``df``: one file for a small hour, several tasks for a large one."""
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._write(spread_by_folder(df, list(parts), few_folders=True), name, parts)
+        finally:
+            df.unpersist()
+
     def _read(self, name: str, schema: str) -> DataFrame:
         try:
             return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
@@ -84,21 +95,27 @@ class EnrichState:
         return None if row[0] is None else row[0] - self.lateness
 
     # -- one micro-batch -----------------------------------------------------
-    def process(self, event_lines: DataFrame, impression_lines: DataFrame, batch: int) -> None:
+    def store(self, event_lines: DataFrame, impression_lines: DataFrame, batch: int) -> tuple[tuple, tuple]:
+        """Write a batch's deltas and mark; returns the hour spans of its events and bids."""
         ev = (well_formed_events(take_files(event_lines, EVENT_FILES))
               .withColumn("_hour", hour_number("pday", "phour")).withColumn("batch", F.lit(batch)))
         vb = (video_bids(take_files(impression_lines, BID_FILES))
               .select("bid_uuid", "bid", hour_number("pday", "phour").alias("_bid_hour"),
                       F.col("pday").alias("bid_pday"), F.col("phour").alias("bid_phour"),
                       "pday", "phour").withColumn("batch", F.lit(batch)))
-        self._write(ev.select("bid_uuid", "value", "_hour", "pday", "phour", "batch"),
-                    "events", ("pday", "phour", "batch"))
-        self._write(vb, "bids", ("pday", "phour", "batch"))
+        self._write_hours(ev.select("bid_uuid", "value", "_hour", "pday", "phour", "batch"),
+                          "events", ("pday", "phour", "batch"))
+        self._write_hours(vb, "bids", ("pday", "phour", "batch"))
         # One pass over the cached micro-batch: the hour spans of its events
         # and bids (the latter also advances the watermark).
         ev_span, bid_span = _spans(ev, vb)
         self._write(self.spark.createDataFrame([(bid_span[1], batch)], MARK_SCHEMA),
                     "marks", ("batch",))
+        return ev_span, bid_span
+
+    def process(self, event_lines: DataFrame, impression_lines: DataFrame, batch: int) -> None:
+        """Store a batch and emit the pairs it completes and the hours it closes."""
+        ev_span, bid_span = self.store(event_lines, impression_lines, batch)
         new_ev = self.events().where(F.col("batch") == batch)
         new_b = self.bids().where(F.col("batch") == batch)
         old_ev = _near(self.events().where(F.col("batch") < batch), "_hour", bid_span,
@@ -178,7 +195,7 @@ class EnrichState:
             F.lit(HOUR_MARK).alias("outcome"), F.lit(None).cast("string").alias("value"),
             pday_of("_hour").alias("pday"),
             F.lpad(F.pmod(F.col("_hour"), F.lit(24)).cast("string"), 2, "0").alias("phour"))
-        self._write(unmatched.unionByName(marks), "unmatched", ("pday", "phour"))
+        self._write_hours(unmatched.unionByName(marks), "unmatched", ("pday", "phour"))
 
 
 def _spans(ev: DataFrame, vb: DataFrame) -> tuple[tuple, tuple]:
@@ -206,15 +223,13 @@ def _day_range(first: int, last: int):
     return (F.col("pday") >= pday_of(lo)) & (F.col("pday") <= pday_of(hi))
 
 
-def run_streaming_enrich(spark: SparkSession, events_stream: DataFrame,
-                         impressions_stream: DataFrame, state_root: str,
-                         lateness_hours: int = LATENESS_HOURS) -> EnrichState:
-    """Run both log streams to exhaustion through the enrichment state.
+def _run_batches(events_stream: DataFrame, impressions_stream: DataFrame, state_root: str,
+                 take: Callable[[DataFrame, DataFrame, int], object]) -> int:
+    """Give both logs' new lines to ``take`` batch by batch; returns the last batch id, or -1.
 
     The two streams are unioned (with a side marker) into one query so each
     micro-batch sees the new lines of both logs together.
     """
-    state = EnrichState(spark, state_root, lateness_hours)
     both = (events_stream.select(F.lit("e").alias("_log"), "value", "pday", "phour", "file_name")
             .unionByName(impressions_stream.select(F.lit("i").alias("_log"), "value", "pday",
                                                    "phour", "file_name")))
@@ -223,8 +238,7 @@ def run_streaming_enrich(spark: SparkSession, events_stream: DataFrame,
     def each(batch_df: DataFrame, batch_id: int) -> None:
         batch_df = batch_df.persist()
         try:
-            state.process(batch_df.where(F.col("_log") == "e"),
-                          batch_df.where(F.col("_log") == "i"), batch_id)
+            take(batch_df.where(F.col("_log") == "e"), batch_df.where(F.col("_log") == "i"), batch_id)
         finally:
             batch_df.unpersist()
         last["batch"] = max(last["batch"], batch_id)
@@ -232,8 +246,17 @@ def run_streaming_enrich(spark: SparkSession, events_stream: DataFrame,
     query = (both.writeStream.foreachBatch(each).trigger(availableNow=True)
              .option("checkpointLocation", f"{state_root}/_checkpoint").start())
     run_available(query)
+    return last["batch"]
+
+
+def run_streaming_enrich(spark: SparkSession, events_stream: DataFrame,
+                         impressions_stream: DataFrame, state_root: str,
+                         lateness_hours: int = LATENESS_HOURS) -> EnrichState:
+    """Run both log streams to exhaustion through the enrichment state."""
+    state = EnrichState(spark, state_root, lateness_hours)
+    last = _run_batches(events_stream, impressions_stream, state_root, state.process)
     final = state.events().agg(F.max("batch")).first()[0]
-    state.flush(max(last["batch"], final if final is not None else -1))
+    state.flush(max(last, final if final is not None else -1))
     return state
 
 
@@ -269,7 +292,10 @@ def streaming_hourly_match_rate(spark: SparkSession, tables_dir: str) -> DataFra
     root = new_run_dir(spark, "stream_match_rate")
     ev = stream_table(spark, tables_dir, "event_log", LOG_SCHEMA)
     im = stream_table(spark, tables_dir, "impression_log", LOG_SCHEMA)
-    return match_rates(run_streaming_enrich(spark, ev, im, root))
+    # Rates need the stored lines only, so no pairs are built.
+    state = EnrichState(spark, root)
+    _run_batches(ev, im, root, state.store)
+    return match_rates(state)
 
 
 # ---------------------------------------------------------------------------

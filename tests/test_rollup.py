@@ -100,6 +100,17 @@ def test_upsert_takes_all_values_from_new_rows(spark, report):
     assert merged.where(F.col("pytags") == "old").count() == 1   # only 20180301 stays
 
 
+def test_merge_leaves_folders_without_fresh_rows_alone(spark, report, tmp_root):
+    root = tmp_root + "/merged"
+    rp.write_rollup(rp.rollup_range_of(report, "20180228", "20180302").withColumn("pytags", F.lit("old")), root)
+    files = lambda: {f for f in rp.read_rollup(spark, root).inputFiles() if "pday=20180301" in f}
+    before, rows = files(), rp.read_rollup(spark, root).count()
+    rp.merge_into_store(rp.daily_rollup_of(report, "20180228"), root)
+    merged = rp.read_rollup(spark, root)
+    assert before and files() == before
+    assert merged.count() == rows and merged.where(F.col("pytags") == "old").count() == 1
+
+
 def test_hourly_fold_in_any_order_equals_rollup(spark, report, tmp_root):
     want = rp.rollup_range_of(report, "20180228", "20180302")
     for order, root in [(["2018022809", "2018022810", "2018030109"], "/a"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from adtide.plans import enrich as E
 from adtide.plans import tables as tb
 from adtide.sources.logs import LOG_SCHEMA
-from adtide.streaming.enrich import match_rates, run_streaming_enrich
+from adtide.streaming.enrich import EnrichState, match_rates, run_streaming_enrich
 from adtide.streaming.publish import run_streaming_publish
 from adtide.streaming.rollup import REPORT_SCHEMA, current_rollup, run_streaming_rollup
 from tests.conftest import data_dir
@@ -49,6 +49,30 @@ def test_streaming_enrich_over_batches_equals_batch(spark, tmp_root):
     assert rates.exceptAll(batch).count() == 0 and batch.exceptAll(rates).count() == 0
 
 
+def test_batch_stopped_between_state_and_output_is_repeated(spark, tmp_root):
+    d = data_dir("sf0.001")
+    halves = [[log.where(F.pmod(F.xxhash64("value"), F.lit(2)) == i) for log in
+               (tb.event_log(spark, d), tb.impression_log(spark, d))] for i in (0, 1)]
+    whole, stopped = EnrichState(spark, tmp_root + "/whole"), EnrichState(spark, tmp_root + "/stopped")
+    for batch, lines in enumerate(halves):
+        whole.process(*lines, batch)
+        stopped.store(*lines, batch)  # the run ends here and starts the batch again
+        stopped.process(*lines, batch)
+    whole.flush(1)
+    stopped.flush(1)
+    got, want = stopped.outputs(), whole.outputs()
+    assert want.count() > 0 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_several_tasks_write_one_batch_of_pairs(spark, tmp_root):
+    state = EnrichState(spark, tmp_root)
+    pairs = spark.range(1000).repartition(4).select(
+        F.lit("matched").alias("outcome"), F.col("id").cast("string").alias("value"), F.lit("20260301").alias("pday"),
+        F.lit("01").alias("phour"), F.lit(0).alias("batch"))
+    state._write(pairs, "out", ("batch",))
+    assert len(spark.read.parquet(tmp_root + "/out").inputFiles()) == 4 and state.outputs().count() == 1000
+
+
 def test_streaming_rollup_restart_does_not_double_count(spark, tmp_root):
     d = data_dir("sf0.001")
     report = tb.report_base(spark, d)
