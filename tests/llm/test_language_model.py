@@ -21,6 +21,10 @@ def network():
     return made
 
 
+def test_state_size():
+    assert network().weights["state"].shape == (24, 24)
+
+
 def test_gradients():
     made, rng = network(), np.random.default_rng(1)
     symbols, state = rng.integers(0, SYMBOLS, (6, 5)), rng.standard_normal((5, UNITS))
