@@ -1,15 +1,17 @@
 """Score documents by a recurrent language model trained on the same corpus.
 
-Every word of the training documents is counted.  The most frequent words are
+Every word of the training documents is counted.  The most frequent words, at
+least ``KNOWN_WORDS`` where there are so many and more in larger corpora, are
 symbols of their own for the network; all others are represented by their
-last letter.  The network predicts a word's class and, for frequent words,
+last letter.  The network predicts a word's class and, for known words,
 the word; within the class of a last letter a word's probability is its share
 of the counts, so rare and unknown words are scored too and the counts of the
 whole corpus take part.
 
 Training passes over all training documents once, in ``ROUNDS`` parts.  Each
 task trains a copy of the network on its own documents, and the copies'
-weights are averaged after every part.
+changes are averaged after every part.  A word's weights are averaged over the
+copies that met the word, by how often they did.
 
 Defined results: a null text is empty and holds the end token alone; repeated
 rows are scored alike; without training documents every word is unknown; an
@@ -20,6 +22,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from copy import deepcopy
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,14 +32,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtide.llm.common import documents, written
-from adtide.llm.recurrent import (CLASSES, FREQUENT, FREQUENT_CLASSES, MEMBERS, Network, Trainer, score)
+from adtide.llm.recurrent import MEMBERS, Network, Trainer, score
 
 END = b"\n"  # no word holds a line feed
 KNOWN_WORDS = 65_536
 ROUNDS = 3
 # Enough texts that a very long one does not leave most lanes empty.
 TEXTS_AT_ONCE = 4096
-ENDINGS = CLASSES - FREQUENT_CLASSES
+ENDINGS = 28
+SHARED = ("gates", "state", "classes")
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -78,15 +82,13 @@ class Vocabulary:
     distinct: int               # distinct tokens
 
     def __post_init__(self):
-        ends = np.array([w[-1] for w in self.index], dtype=np.int64)
-        self.known_symbols = np.r_[FREQUENT + self.endings[ends], 0]
-        self.known_symbols[:min(FREQUENT, len(ends))] = np.arange(min(FREQUENT, len(ends)))
+        self.first_ending = -(-len(self.index) // MEMBERS) * MEMBERS
 
     def symbols(self, found: np.ndarray, words: list[bytes]) -> np.ndarray:
         """Network symbols of words with their places in ``index`` (-1: absent)."""
-        symbols = self.known_symbols[found]
+        symbols = found.copy()
         absent = np.flatnonzero(found < 0)
-        symbols[absent] = FREQUENT + self.endings[[words[i][-1] for i in absent]]
+        symbols[absent] = self.first_ending + self.endings[[words[i][-1] for i in absent]]
         return symbols
 
     def places(self, words: list[bytes]) -> np.ndarray:
@@ -95,9 +97,9 @@ class Vocabulary:
 
     def network(self) -> Network:
         """A network that gives every word its overall frequency until it is trained."""
-        frequent = np.ones(FREQUENT)
-        frequent[:min(FREQUENT, len(self.counts))] += self.counts[:FREQUENT]
-        members = frequent.reshape(FREQUENT_CLASSES, MEMBERS)
+        known = np.full(self.first_ending, 1e-6)  # places that no word takes
+        known[:len(self.counts)] = self.counts + 1
+        members = known.reshape(-1, MEMBERS)
         classes = np.r_[members.sum(1), self.sizes]
         return Network(classes / classes.sum(), members / members.sum(1, keepdims=True))
 
@@ -120,14 +122,13 @@ def most_frequent(counts: DataFrame, most: int) -> list:
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
-    top = most_frequent(counts, KNOWN_WORDS)
-    frequent = top[:FREQUENT]
     rows = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect()
     mass, kinds = np.zeros(256), np.zeros(256)
     for r in rows:
         mass[r.ending], kinds[r.ending] = r.n, r.v
     total, distinct = int(mass.sum()), int(kinds.sum())
-    for r in frequent:
+    top = most_frequent(counts, max(KNOWN_WORDS, int(32 * distinct ** 0.5)))
+    for r in top:
         mass[r.ending] -= r.n
         kinds[r.ending] -= 1
     endings = np.full(256, ENDINGS - 1)
@@ -137,30 +138,63 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
                       endings, sizes, total, distinct)
 
 
+def _blocks(network: Network) -> list[tuple[np.ndarray, ...]]:
+    """The network's weights in parts that are averaged apart: views whose first axis is what a weight counts for."""
+    w, k = network.weights, network.word_classes
+    return [*np.split(w["inputs"][:network.known], k or 1), w["inputs"][network.known:],
+            *[m[None] for m in w["members"]], *[w[name][None] for name in SHARED]]
+
+
+def _met(network: Network, trainer: Trainer) -> list[np.ndarray]:
+    """For each row of each of the ``_blocks`` how many words moved it."""
+    known = trainer.counts[:network.known]
+    return [*np.split(known, network.word_classes or 1), trainer.counts[network.known:],
+            *known.reshape(-1, MEMBERS).sum(1)[:, None], *[np.array([trainer.seen])] * len(SHARED)]
+
+
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Mean change of every block over the tasks, weighted by the words that each row met."""
+    sums: dict[int, list[np.ndarray]] = {}
+    for batch in batches:
+        for block, met, change in zip(*[c.to_pylist() for c in batch.columns]):
+            met = np.frombuffer(met, np.float64)[:, None]
+            change = np.frombuffer(change, np.float16).reshape(len(met), -1) * met
+            if block in sums:
+                sums[block][0] += met
+                sums[block][1] += change
+            else:
+                sums[block] = [met.copy(), change]
+    for block, (met, change) in sums.items():
+        mean = (change / np.maximum(met, 1)).astype(np.float32)
+        yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([mean.tobytes()], pa.binary())],
+                                         names=["block", "change"])
+
+
 def train(docs: DataFrame, words: Vocabulary) -> Network:
     """Average of networks that each task trained on its share of ``docs``."""
     network = words.network()
     for part in range(ROUNDS):
-        start = network.flat()
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            copy = words.network()
-            copy.set_flat(start)
+        def run(batches: Iterator[pa.RecordBatch], start: Network = network) -> Iterator[pa.RecordBatch]:
+            copy = deepcopy(start)
             trainer = Trainer(copy)
             for rows in _rows(batches):
                 texts = [tokens(t.as_py()) for t in rows.column(0)]
                 trainer.learn([words.symbols(words.places(t), t) for t in texts])
-            if trainer.seen:
-                values = copy.flat().astype(float)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(len(values)), pa.int32()), pa.array(values * trainer.seen),
-                     pa.array(np.full(len(values), float(trainer.seen)))], names=["place", "value", "seen"])
+            for i, (new, old, met) in enumerate(zip(_blocks(copy), _blocks(start), _met(copy, trainer))):
+                if met.any():
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([i], pa.int32()), pa.array([met.astype(np.float64).tobytes()], pa.binary()),
+                         pa.array([(new - old).astype(np.float16).tobytes()], pa.binary())],
+                        names=["block", "met", "change"])
 
         mine = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == part)
-        averaged = (mine.select(F.col("text").cast("binary")).mapInArrow(run, "place int, value double, seen double")
-                    .groupBy("place").agg((F.sum("value") / F.sum("seen")).alias("value")).orderBy("place").collect())
-        if averaged:
-            network.set_flat(np.array([r.value for r in averaged]))
+        changes = (mine.select(F.col("text").cast("binary")).mapInArrow(run, "block int, met binary, change binary")
+                   .repartition("block").mapInArrow(_average, "block int, change binary").collect())
+        network = deepcopy(network)
+        blocks = _blocks(network)
+        for r in changes:
+            blocks[r.block] += np.frombuffer(r.change, np.float32).reshape(blocks[r.block].shape)
     return network
 
 
@@ -183,7 +217,8 @@ def scored(docs: DataFrame, counts: DataFrame, words: Vocabulary, network: Netwo
             symbol = words.symbols(place, flat)
             owner = np.repeat(np.arange(len(texts)), lengths)
             logs = np.where(place >= 0, log_counts[place] if len(log_counts) else 0.0, 0.0)
-            inside = np.where(symbol >= FREQUENT, logs - log_sizes[np.maximum(symbol - FREQUENT, 0)], 0.0)
+            ending = symbol - words.first_ending
+            inside = np.where(ending >= 0, logs - log_sizes[np.maximum(ending, 0)], 0.0)
             whole = score(network, np.split(symbol, np.cumsum(lengths)[:-1])) / np.log(10)
             rare = np.flatnonzero(place < 0)
             per_text = lambda values: np.bincount(owner, values, minlength=len(texts))

@@ -1,11 +1,12 @@
-"""A small gated recurrent network over word symbols, trained and run with numpy.
+"""A gated recurrent network over word symbols, trained and run with numpy.
 
 Texts run side by side in lanes; a lane holds several texts one after the
 other.  Windows of a few steps are computed at a time and the state is
 carried from each window to the next, so a text is scored as a whole however
 long it is.  Gradients stop at the window's start (truncated
 backpropagation).  The output is factored: a softmax over classes, then for
-the classes of frequent words a softmax over their members.
+the classes of known words a softmax over their members.  A window touches few
+of the known words, so their weights are updated only where it does.
 """
 
 from __future__ import annotations
@@ -15,14 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 
-CLASSES, FREQUENT_CLASSES, MEMBERS = 32, 4, 32
-FREQUENT = FREQUENT_CLASSES * MEMBERS
-SYMBOLS = FREQUENT + CLASSES - FREQUENT_CLASSES
+# Words in a class of known words.
+MEMBERS = 256
 UNITS, LANES, STEPS = 24, 128, 16
-
-
-def class_of(symbols: np.ndarray) -> np.ndarray:
-    return np.where(symbols < FREQUENT, symbols // MEMBERS, symbols - FREQUENT + FREQUENT_CLASSES)
+# Windows whose words are scored together.
+WINDOWS_AT_ONCE = 8
 
 
 class Lanes:
@@ -59,31 +57,33 @@ class Network:
     """Weights, the forward pass over a window, and its gradients."""
 
     def __init__(self, class_share: np.ndarray, member_share: np.ndarray, seed: int = 1):
-        """Start from the given shares: an untrained network gives each word its overall frequency."""
+        """Start from the given shares: an untrained network gives each word its overall frequency.
+
+        ``member_share`` has a row for each class of known words; the classes
+        after those are symbols by themselves.
+        """
         rng = np.random.default_rng(seed)
-        small = lambda *shape: (rng.standard_normal(shape) * 0.1).astype(np.float32)
+        small = lambda *shape: rng.standard_normal(shape, np.float32) * np.float32(0.1)
+        self.word_classes = len(member_share)
+        self.known = self.word_classes * MEMBERS
+        symbols = self.known + len(class_share) - self.word_classes
+        # The last row of the output weights is the bias.
         self.weights = {
-            "inputs": small(SYMBOLS, 3 * UNITS), "gates": small(UNITS, 2 * UNITS), "state": small(UNITS, UNITS),
-            "classes": np.zeros((UNITS, CLASSES), np.float32), "class_bias": np.log(class_share).astype(np.float32),
-            "members": np.zeros((FREQUENT_CLASSES, UNITS, MEMBERS), np.float32),
-            "member_bias": np.log(member_share).astype(np.float32)}
+            "inputs": small(symbols, 3 * UNITS), "gates": small(UNITS, 2 * UNITS), "state": small(UNITS, UNITS),
+            "classes": np.zeros((UNITS + 1, len(class_share)), np.float32),
+            "members": np.zeros((self.word_classes, UNITS + 1, MEMBERS), np.float32)}
+        self.weights["classes"][-1] = np.log(class_share)
+        self.weights["members"][:, -1] = np.log(member_share)
 
-    def flat(self) -> np.ndarray:
-        return np.concatenate([w.ravel() for w in self.weights.values()])
-
-    def set_flat(self, values: np.ndarray) -> None:
-        at = 0
-        for name, w in self.weights.items():
-            self.weights[name] = values[at:at + w.size].reshape(w.shape).astype(w.dtype)
-            at += w.size
+    def class_of(self, symbols: np.ndarray) -> np.ndarray:
+        return np.where(symbols < self.known, symbols // MEMBERS, symbols - self.known + self.word_classes)
 
     def run(self, state: np.ndarray, symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, tuple]:
         """State after a window, and what the other passes need. Each start of a text clears the state."""
         w, (steps, lanes) = self.weights, symbols.shape
         # The logistic function of x is (tanh(x / 2) + 1) / 2.
-        table, to_gates = w["inputs"].copy(), w["gates"] * 0.5
-        table[:, :2 * UNITS] *= 0.5
-        inputs = table[symbols]
+        inputs, to_gates = w["inputs"][symbols], w["gates"] * 0.5
+        inputs[:, :, :2 * UNITS] *= 0.5
         before = np.empty((steps, lanes, UNITS), w["state"].dtype)
         gates = np.empty((steps, lanes, 2 * UNITS), before.dtype)
         new = np.empty_like(before)
@@ -103,48 +103,58 @@ class Network:
             state = h + g[:, :UNITS] * (c - h)
         return state, (before, gates, new, keep)
 
-    def log_probabilities(self, before: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, list]:
+    def log_probabilities(self, before: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, tuple]:
         """Natural log of each symbol's probability given the state before it, and the softmax values."""
-        w, h, s = self.weights, before.reshape(-1, UNITS), symbols.ravel()
+        w, s = self.weights, symbols.ravel()
+        h = np.ones((len(s), UNITS + 1), before.dtype)
+        h[:, :-1] = before.reshape(-1, UNITS)
 
-        def softmax(rows, weights, bias, right):
-            x = rows @ weights + bias
+        def softmax(x, right):
             # States lie within -1 and 1, so one maximum for all rows keeps exp() in range.
-            x -= x.max()
+            x -= x.max(initial=-np.inf)
             picked = x[np.arange(len(x)), right]
             np.exp(x, out=x)
             total = x @ np.ones(x.shape[1], x.dtype)
             x /= total[:, None]
-            return picked - np.log(total), x
-
-        which = class_of(s)
-        result, shares = softmax(h, w["classes"], w["class_bias"], which)
-        members = []
-        for k in range(FREQUENT_CLASSES):
-            at = np.flatnonzero(which == k)
-            if len(at):
-                more, inside = softmax(h[at], w["members"][k], w["member_bias"][k], s[at] % MEMBERS)
-                result[at] += more
-                members.append((k, at, inside))
-        return result.reshape(symbols.shape), [which, shares, members]
-
-    def gradients(self, symbols: np.ndarray, real: np.ndarray, kept: tuple, softmaxes: list) -> dict:
-        """Gradients of the mean negative log probability over the ``real`` places of a window."""
+            return picked - np.log(total)
+
+        which = self.class_of(s)
+        shares = h @ w["classes"]
+        result = softmax(shares, which)
+        # Words of a class stand together, so each class is one product.
+        order = np.argsort(which, kind="stable")
+        order = order[:np.count_nonzero(which < self.word_classes)]
+        present, first = np.unique(which[order], return_index=True)
+        groups = list(zip(present.tolist(), first.tolist(), [*first[1:].tolist(), len(order)]))
+        inside, rows = np.empty((len(order), MEMBERS), h.dtype), h[order]
+        for k, a, b in groups:
+            np.matmul(rows[a:b], w["members"][k], out=inside[a:b])
+        result[order] += softmax(inside, s[order] % MEMBERS)
+        return result.reshape(symbols.shape), (h, which, shares, order, present, groups, rows, inside)
+
+    def gradients(self, symbols: np.ndarray, real: np.ndarray, kept: tuple, softmaxes: tuple) -> dict:
+        """Gradients of the mean negative log probability over the ``real`` places of a window.
+
+        Those of ``inputs`` and ``members`` are pairs: the rows or classes
+        that the window touches, and their gradients.
+        """
         w, (before, gates, new, keep) = self.weights, kept
         steps, lanes = symbols.shape
-        h, s, n = before.reshape(-1, UNITS), symbols.ravel(), max(int(real.sum()), 1)
+        s, n = symbols.ravel(), max(int(real.sum()), 1)
+        h, which, shares, order, present, groups, rows, inside = softmaxes
         weight = (real.ravel() / n).astype(h.dtype)[:, None]
-        which, shares, members = softmaxes
         shares[np.arange(len(s)), which] -= 1
         shares *= weight
-        g = {"classes": h.T @ shares, "class_bias": shares.sum(0), "members": np.zeros_like(w["members"]),
-             "member_bias": np.zeros_like(w["member_bias"])}
-        out = shares @ w["classes"].T
-        for k, at, inside in members:
-            inside[np.arange(len(at)), s[at] % MEMBERS] -= 1
-            inside *= weight[at]
-            g["members"][k], g["member_bias"][k] = h[at].T @ inside, inside.sum(0)
-            out[at] += inside @ w["members"][k].T
+        g = {"classes": h.T @ shares}
+        out = shares @ w["classes"][:-1].T
+        inside[np.arange(len(order)), s[order] % MEMBERS] -= 1
+        inside *= weight[order]
+        members, back = np.empty((len(groups), UNITS + 1, MEMBERS), h.dtype), np.empty_like(rows)
+        for i, (k, a, b) in enumerate(groups):
+            np.matmul(rows[a:b].T, inside[a:b], out=members[i])
+            np.matmul(inside[a:b], w["members"][k].T, out=back[a:b])
+        g["members"] = present, members
+        out[order] += back[:, :-1]
         out = out.reshape(before.shape)
         moved = np.empty((steps, lanes, 3 * UNITS), h.dtype)
         back = np.zeros((lanes, UNITS), h.dtype)
@@ -168,20 +178,27 @@ class Network:
         h = before.reshape(-1, UNITS)
         g["gates"] = h.T @ flat[:, :2 * UNITS]
         g["state"] = (r * before).reshape(-1, UNITS).T @ flat[:, 2 * UNITS:]
-        g["inputs"] = np.zeros_like(w["inputs"])
         order = np.argsort(s, kind="stable")
         first = np.flatnonzero(np.diff(s[order], prepend=-1))
-        g["inputs"][s[order[first]]] = np.add.reduceat(flat[order], first)
+        g["inputs"] = s[order[first]], np.add.reduceat(flat[order], first)
         return g
 
 
 class Trainer:
-    """Adam steps over the windows of successive texts."""
+    """Gradient steps over the windows of successive texts.
+
+    Weights that every window moves take Adam steps; those of single words
+    take steps that shrink with what the word has moved already.
+    """
 
-    def __init__(self, network: Network, rate: float = 0.01):
-        self.network, self.rate, self.steps, self.seen = network, rate, 0, 0
-        self.mean = {k: np.zeros_like(v) for k, v in network.weights.items()}
-        self.square = {k: np.zeros_like(v) for k, v in network.weights.items()}
+    def __init__(self, network: Network, rate: float = 0.01, word_rate: float = 0.05):
+        self.network, self.rate, self.word_rate, self.steps, self.seen = network, rate, word_rate, 0, 0
+        shared = {k: v for k, v in network.weights.items() if k not in ("inputs", "members")}
+        self.mean = {k: np.zeros_like(v) for k, v in shared.items()}
+        self.square = {k: np.zeros_like(v) for k, v in shared.items()}
+        self.moved = {"inputs": np.full_like(network.weights["inputs"], 0.01),
+                      "members": np.ones_like(network.weights["members"])}
+        self.counts = np.zeros(len(network.weights["inputs"]))
 
     def learn(self, texts: list[np.ndarray]) -> None:
         lanes = Lanes(texts)
@@ -190,26 +207,39 @@ class Trainer:
             symbols, real = lanes.symbols[rows, :live], lanes.text[rows, :live] >= 0
             state, kept = self.network.run(state[:live], symbols, lanes.starts[rows, :live])
             _, softmaxes = self.network.log_probabilities(kept[0], symbols)
-            # A window that few lanes reach has few words, so it moves the weights less.
-            self._step(self.network.gradients(symbols, real, kept, softmaxes), real.sum() / (STEPS * LANES))
-            self.seen += int(real.sum())
+            self._step(self.network.gradients(symbols, real, kept, softmaxes), int(real.sum()))
+        for text in texts:
+            np.add.at(self.counts, text, 1)
 
-    def _step(self, gradients: dict, share: float) -> None:
+    def _step(self, gradients: dict, words: int) -> None:
         self.steps += 1
-        fix = np.sqrt(1 - 0.999 ** self.steps) / (1 - 0.9 ** self.steps)
-        for k, g in gradients.items():
+        self.seen += words
+        # A window that few lanes reach has few words, so it moves the weights less.
+        rate = np.float32(self.rate * np.sqrt(1 - 0.999 ** self.steps) / (1 - 0.9 ** self.steps) * words / (STEPS * LANES))
+        for k in self.mean:
+            g = gradients[k]
             self.mean[k] += 0.1 * (g - self.mean[k])
             self.square[k] += 0.001 * (g * g - self.square[k])
-            self.network.weights[k] -= np.float32(self.rate * fix * share) * self.mean[k] / (np.sqrt(self.square[k]) + 1e-8)
+            self.network.weights[k] -= rate * self.mean[k] / (np.sqrt(self.square[k]) + 1e-8)
+        for k, moved in self.moved.items():
+            at, g = gradients[k]
+            g *= np.float32(words)
+            total = moved[at]
+            total += g * g
+            moved[at] = total
+            g *= np.float32(self.word_rate)
+            g /= np.sqrt(total, out=total)
+            self.network.weights[k][at] -= g
 
 
 def score(network: Network, texts: list[np.ndarray]) -> np.ndarray:
     """Natural log probability of the symbols of each whole text."""
     lanes, total = Lanes(texts), np.zeros(len(texts) + 1)
     state = np.zeros((lanes.symbols.shape[1], UNITS), np.float32)
-    for rows, live in lanes.windows():
+    for rows, live in lanes.windows(STEPS * WINDOWS_AT_ONCE):
         symbols, text = lanes.symbols[rows, :live], lanes.text[rows, :live]
         state, kept = network.run(state[:live], symbols, lanes.starts[rows, :live])
-        found, _ = network.log_probabilities(kept[0], symbols)
-        total += np.bincount(text.ravel() + 1, found.ravel(), minlength=len(texts) + 1)
+        real = text >= 0
+        found, _ = network.log_probabilities(kept[0][real], symbols[real])
+        total += np.bincount(text[real] + 1, found, minlength=len(texts) + 1)
     return total[1:]

@@ -10,13 +10,16 @@ import numpy as np
 
 from adtide.llm.common import documents
 from adtide.llm.language_model import document_scores, score_documents
-from adtide.llm.recurrent import (CLASSES, FREQUENT_CLASSES, MEMBERS, SYMBOLS, UNITS, Network, score)
+from adtide.llm.recurrent import MEMBERS, UNITS, Network, score
 from tests.conftest import data_dir
 
+CLASSES, WORD_CLASSES = 32, 4
+SYMBOLS = WORD_CLASSES * MEMBERS + CLASSES - WORD_CLASSES
+
 
 def network():
     rng = np.random.default_rng(0)
-    made = Network(np.full(CLASSES, 1 / CLASSES), np.full((FREQUENT_CLASSES, MEMBERS), 1 / MEMBERS))
+    made = Network(np.full(CLASSES, 1 / CLASSES), np.full((WORD_CLASSES, MEMBERS), 1 / MEMBERS))
     made.weights = {k: rng.standard_normal(v.shape) * 0.3 for k, v in made.weights.items()}
     return made
 
@@ -37,8 +40,13 @@ def test_gradients():
 
     _, kept, softmaxes = loss()
     gradients = made.gradients(symbols, real, kept, softmaxes)
+    for name in ("inputs", "members"):
+        at, values = gradients[name]
+        gradients[name] = np.zeros_like(made.weights[name])
+        gradients[name][at] = values
     for name, weights in made.weights.items():
-        for at in rng.choice(weights.size, 8, replace=False):
+        touched = np.flatnonzero(gradients[name])
+        for at in [*rng.choice(weights.size, 8, replace=False), *rng.choice(touched, 8, replace=False)]:
             place, was, values = np.unravel_index(at, weights.shape), weights.flat[at], []
             for step in (1e-5, -1e-5):
                 weights[place] = was + step
@@ -73,6 +81,16 @@ def test_counts_and_held_out_gain(spark):
     assert model > 0.97 * base
 
 
+def test_context_tells_words_with_the_same_ending_apart(spark):
+    # Made-up texts: each of 300 first words is always followed by the same second word; all end alike.
+    texts = [" ".join(f"a{(i * 7 + k) % 300}x b{(i * 7 + k) % 300}x" for k in range(0, 300, 11)) for i in range(3000)]
+    swapped = " ".join(f"a{k}x b{(k + 150) % 300}x" for k in range(0, 300, 11))
+    docs = [*enumerate(texts), (-1, " ".join(f"a{k}x b{k}x" for k in range(0, 300, 11))), (-2, swapped)]
+    rows = score_documents(spark.createDataFrame(docs, "doc_id long, text string")).where("doc_id < 0").collect()
+    right, wrong = (next(r.score for r in rows if r.doc_id == i) for i in (-1, -2))
+    assert right > wrong + 1
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 1), (1, None, 1), (2, "a A b", 2), (None, "é" * 50, 3), (3, "", 4)],
                                  "doc_id long, text string, score int")
