@@ -4,9 +4,18 @@ Texts are measured once.  For every language and source the distribution of
 each measure is kept in a quantile sketch; sketches merge, so they are built
 where the rows lie and only their few kilobytes travel.  A document fails
 when a measure lies far outside its own group: above the median plus
-``width`` times the distance from the median to the upper quartile, and above
-it by at least the measure's ``margin``.  A group without outliers therefore
-loses nothing, whatever its style.  Two fixed rules remain for texts that are
+``width`` times the distance from the lower quartile to the median, and above
+it by at least the measure's ``margin``.  Poor texts raise the upper half of a
+distribution first, so the lower half tells the usual spread.  A group without
+outliers therefore loses nothing, whatever its style.
+
+The sketches of a language's sources merge into one for the language, and
+those into one for all documents.  A group of fewer than ``MIN_GROUP``
+documents takes the limits of the next larger one.  So does, measure by
+measure, a group in which most documents lie beyond those limits but some do
+not: it is a mixture with poor texts, where a group with a style of its own
+would lie beyond them as a whole.
+Two fixed rules remain for texts that are
 bad in any company: under ten words, or a fifth of the words in repeated
 five-word windows.
 
@@ -31,6 +40,10 @@ WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 WIDTH = 6.0
+# Fewer documents do not tell what is usual for them.
+MIN_GROUP = 20
+# This share of documents within the larger group's limits makes a group a mixture.
+MIXED = 0.1
 # How far above its group's median a measure must lie at least to count as odd.
 MARGINS = {
     "symbols_per_word": 0.25,
@@ -120,16 +133,40 @@ def _measures() -> dict[str, F.Column]:
             "chars_per_word": F.col("word_chars") / words}
 
 
-def thresholds(counts: DataFrame, width: float = WIDTH) -> DataFrame:
-    """Upper limits ``max_<measure>`` for each ``lang, source`` from its quantile sketches."""
-    sketches = counts.groupBy("lang", "source").agg(
-        *[F.kll_sketch_agg_double(value.cast("double")).alias(name) for name, value in _measures().items()])
-    limits = []
+def _own_limits(sketches: DataFrame, keys: list[str], width: float) -> DataFrame:
+    """``keys, n`` and for each measure the group's ``own`` limit, its ``middle`` and its ``low`` end."""
+    found = []
     for name, margin in MARGINS.items():
-        middle = F.kll_sketch_get_quantile_double(name, F.lit(0.5))
-        upper = F.kll_sketch_get_quantile_double(name, F.lit(0.75))
-        limits.append((middle + F.greatest((upper - middle) * width, F.lit(margin))).alias(f"max_{name}"))
-    return sketches.select("lang", "source", *limits)
+        at = lambda share: F.kll_sketch_get_quantile_double(name, F.lit(share))
+        own = at(0.5) + F.greatest((at(0.5) - at(0.25)) * width, F.lit(margin))
+        found.append(F.struct(own.alias("own"), at(0.5).alias("middle"), at(MIXED).alias("low")).alias(name))
+    return sketches.select(*keys, "n", *found)
+
+
+def _with_larger(groups: DataFrame, larger: DataFrame, keys: list[str], on: F.Column | None) -> DataFrame:
+    """``keys`` and ``max_<measure>``: a group's own limits, or those of the larger group where its own say little."""
+    limits = []
+    for name in MARGINS:
+        of_larger = F.col(f"_{name}")
+        mixed = (F.col(f"{name}.middle") > of_larger) & (F.col(f"{name}.low") <= of_larger)
+        limits.append(F.when((F.col("n") < MIN_GROUP) | mixed, of_larger).otherwise(F.col(f"{name}.own")).alias(f"max_{name}"))
+    return groups.join(F.broadcast(larger), on).select(*keys, *limits)
+
+
+def thresholds(counts: DataFrame, width: float = WIDTH) -> DataFrame:
+    """Upper limits ``max_<measure>`` for each ``lang, source`` from quantile sketches."""
+    sketches = written(counts.groupBy("lang", "source").agg(
+        F.count("*").alias("n"),
+        *[F.kll_sketch_agg_double(value.cast("double")).alias(name) for name, value in _measures().items()]),
+        "quality-sketches")
+    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in MARGINS]]
+    everything = _own_limits(sketches.groupBy().agg(*merged), [], width).select(
+        *[F.col(f"{name}.own").alias(f"_{name}") for name in MARGINS])
+    languages = _with_larger(_own_limits(sketches.groupBy("lang").agg(*merged), ["lang"], width),
+                             everything, ["lang"], None)
+    languages = languages.select(F.col("lang").alias("_lang"), *[F.col(f"max_{name}").alias(f"_{name}") for name in MARGINS])
+    return _with_larger(_own_limits(sketches, ["lang", "source"], width), languages, ["lang", "source"],
+                        F.col("lang").eqNullSafe(F.col("_lang")))
 
 
 def judge(docs: DataFrame, width: float = WIDTH) -> DataFrame:

@@ -60,3 +60,14 @@ def test_thresholds_follow_the_group(spark):
     assert kept == {r[0] for r in rows} - {99, 200}
     assert keep_good(docs).columns == docs.columns and keep_good(docs).count() == 60
     assert judge(docs.limit(0)).count() == 0
+
+
+def test_poor_texts_fail_however_common(spark):
+    plain_text = " ".join(f"word{i}" for i in range(40))
+    marked = " ".join(f"|||w{i}" for i in range(40))
+    poor = {"few": 24, "more": 26, "most": 70}
+    rows = [(plain_text if i >= n else marked, "en", source) for source, n in poor.items() for i in range(100)]
+    rows += [(plain_text, "en", "clean")] * 100 + [(marked, "en", "single"), (marked, "en", "pair"), (plain_text, "en", "pair")]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id for r in judge(docs).where("kept").collect()}
+    assert kept == {i for i, r in enumerate(rows) if r[0] == plain_text}
