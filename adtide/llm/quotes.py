@@ -3,7 +3,7 @@
 Replies in mail and forum archives repeat what they answer in lines marked
 ``>``, once for each level.  A message is split into its own words and the
 passages it quotes.  Passages are normalised and hashed; the hash finds the
-message of the same archive that wrote the passage first.  A reply's parent
+message of the same archive that wrote the passage last before the reply.  A reply's parent
 is the latest earlier message that it quotes at the first level; where that
 level finds none, the next level is tried.  Following parents up to
 the first message gives the conversation, ordered by reply depth and time,
@@ -22,7 +22,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtide.llm.common import written
@@ -75,18 +75,33 @@ def _parsed(messages: DataFrame) -> DataFrame:
     return messages.select("message", "text").mapInArrow(run, PARSED)
 
 
-def parents(passages: DataFrame) -> DataFrame:
-    """``message, parent`` from rows of ``archive, message, sent, level, hash``.
+def _latest_writers(passages: DataFrame) -> DataFrame:
+    """Quotations with ``writer``: ``sent, message`` of the latest earlier message that wrote the passage.
 
-    Each passage belongs to its first writer, so the join adds one row for a
-    quotation however often its words recur.
+    Writers and quotations of a passage stand in one order of time, along which
+    the last writer is carried.  The order is cut into ranges of similar size,
+    so a passage that very many messages hold is shared among tasks, and no
+    pairs are built.
     """
-    wrote = (passages.where("level = 0").groupBy("archive", "hash")
-             .agg(F.min(F.struct("sent", "message")).alias("first")))
-    quoted = passages.where("level > 0").join(wrote, ["archive", "hash"])
-    earlier = quoted.where("first.sent < sent")
-    nearest = F.max(F.struct((-F.col("level")).alias("near"), "first.sent", "first.message"))
-    return earlier.groupBy("message").agg(nearest["message"].alias("parent"))
+    order = ["sent", "writes", "message"]  # a quotation stands before the writers of its own time
+    rows = (passages.where("sent is not null").withColumn("writes", F.col("level") == 0)
+            .repartitionByRange("archive", "hash", *order).withColumn("range", F.spark_partition_id()))
+    rows = written(rows, "quote-ranges")
+    wrote = F.when(F.col("writes"), F.struct("sent", "message"))
+    ranges = rows.groupBy("archive", "hash", "range").agg(F.max(wrote).alias("last"))
+    earlier = Window.partitionBy("archive", "hash").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranges.withColumn("before", F.max("last").over(earlier)).where("before is not null").drop("last")
+    inside = (Window.partitionBy("archive", "hash", "range").orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (rows.withColumn("inside", F.last(wrote, ignorenulls=True).over(inside)).where(~F.col("writes"))
+            .join(before, ["archive", "hash", "range"], "left")
+            .withColumn("writer", F.coalesce("inside", "before")).where("writer is not null"))
+
+
+def parents(passages: DataFrame) -> DataFrame:
+    """``message, parent`` from rows of ``archive, message, sent, level, hash``."""
+    nearest = F.max(F.struct((-F.col("level")).alias("near"), "writer.sent", "writer.message"))
+    return _latest_writers(passages).groupBy("message").agg(nearest["message"].alias("parent"))
 
 
 def _depths(links: DataFrame) -> DataFrame:

@@ -33,6 +33,21 @@ def test_replies_in_order(spark):
         "5": ("5", 0, None, "Gone?"), "6": ("6", 0, None, "Elsewhere")}
 
 
+def test_repeated_words_belong_to_their_latest_writer(spark):
+    rows = []
+    for i in range(0, 400, 4):
+        rows += [("a", f"{i}", i, "user", f"Question {i}"), ("a", f"{i + 1}", i + 1, "helper", f"Yes, done.\n> Question {i}"),
+                 ("a", f"{i + 2}", i + 2, "user", f"Thanks for {i}\n> Yes, done.")]
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # the common passage then lies in several ranges
+    try:
+        got = found(spark, rows)
+    finally:
+        spark.conf.set(setting, before)
+    assert all(got[f"{i + 2}"][:3] == (f"{i}", 2, f"{i + 1}") for i in range(0, 400, 4))
+
+
 def test_long_chain(spark):
     rows = [("a", f"{i:03}", i, "user", f"text {i}\n> text {i - 1}") for i in range(37)]
     got = found(spark, rows)
