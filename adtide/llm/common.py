@@ -27,6 +27,12 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_key(docs: DataFrame) -> F.Column:
+    """Hash of a whole row, by which verdicts on rows are applied: ids may be null or repeated."""
+    # Hashes pass over nulls, so these are marked.
+    return F.xxhash64(*[c for name in docs.columns for c in (F.col(name).isNull(), F.col(name))])
+
+
 def word_count(text) -> F.Column:
     """Number of words of a text column; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtide.llm.common import documents
+from adtide.llm.common import documents, row_key
 
 ERROR_RATE = 0.05
 ITEM_CHARS_PER_BLOCK = 4_000_000
@@ -130,8 +130,9 @@ def find_items(docs: DataFrame, items: DataFrame, error_rate: float = ERROR_RATE
 
 def without_items(docs: DataFrame, items: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
     """Rows of ``docs`` that contain no item; columns unchanged."""
-    found = find_items(docs, items, error_rate).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    keyed = docs.select(row_key(docs).alias("doc_id"), "text")
+    found = find_items(keyed, items, error_rate).select(F.col("doc_id").alias("_key")).distinct()
+    return docs.join(found, row_key(docs) == F.col("_key"), "left_anti")
 
 
 def benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,9 +10,9 @@ source totals alone (:func:`source_targets`), so only documents inside the
 budget are sorted.
 
 Defined results: a null text has size 0; null is a source of its own and
-comes last; repeated rows queue one after the other, and in the mixed table
-rows with equal ids are taken alike; an empty table gives an empty mix.  The
-same input always gives the same mix.
+comes last; repeated rows queue one after the other, each taken as often as its
+own place in the queue says; an empty table gives an empty mix.  The same input
+always gives the same mix.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adtide.llm.common import documents, word_count, written
+from adtide.llm.common import documents, row_key, word_count, written
 
 # Documents of one source whose running total is computed together.
 DOCS_PER_BUCKET = 1_000
@@ -74,7 +74,7 @@ def queue(docs: DataFrame, seed: int) -> DataFrame:
             .withColumn("_bucket", F.floor(F.col("_key") / F.lit(2.0 ** 63) * buckets))
             .withColumn("_source", F.struct(F.col("source").isNull().alias("none"),
                                             F.coalesce("source", F.lit("")).alias("name"))))
-    inside = (Window.partitionBy("_source", "_bucket").orderBy("_key", "doc_id", "size")
+    inside = (Window.partitionBy("_source", "_bucket").orderBy("_key", *docs.columns)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     earlier = (Window.partitionBy("_source").orderBy("_bucket")
                .rowsBetween(Window.unboundedPreceding, -1))
@@ -105,11 +105,12 @@ def mix(docs: DataFrame, weights: Sequence[float] = CYCLE, share: float = 1.5, m
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """Rows of ``docs`` in mixing order, a row for each time the mix takes it."""
-    sized = written(docs.select("doc_id", "source", word_count("text").alias("size")), "mix-sizes")
-    taken = (mix(sized, **options).groupBy("doc_id").agg(F.min("finish_times").alias("_finish"))
-             .withColumnRenamed("doc_id", "_id"))
-    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_at", F.explode("_finish")).orderBy("_at", "doc_id").select(*docs.columns))
+    keyed = docs.withColumn("_row", row_key(docs))
+    sized = written(keyed.select("doc_id", "source", word_count("text").alias("size"), "_row"), "mix-sizes")
+    # Rows with one key are the same in every column, so one of them stands for all places they take.
+    taken = mix(sized, **options).groupBy("_row").agg(F.flatten(F.collect_list("finish_times")).alias("_finish"))
+    return (keyed.dropDuplicates(["_row"]).join(taken, "_row")
+            .withColumn("_at", F.explode("_finish")).orderBy("_at", "doc_id", "_row").select(*docs.columns))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

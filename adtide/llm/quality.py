@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtide.llm.common import documents, written
+from adtide.llm.common import documents, row_key, written
 
 TEXTS_AT_ONCE = 256
 WINDOW = 5
@@ -109,19 +109,19 @@ def measure(texts: list[bytes]) -> dict[str, np.ndarray]:
 
 
 def measured(docs: DataFrame) -> DataFrame:
-    """``doc_id, lang, source`` and the counts of every document."""
+    """``doc_id, lang, source``, the row's ``key`` and the counts of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 rows = batch.slice(start, TEXTS_AT_ONCE)
-                counts = measure([t or b"" for t in rows.column(3).to_pylist()])
+                counts = measure([t or b"" for t in rows.column(4).to_pylist()])
                 yield pa.RecordBatch.from_arrays(
-                    [*rows.columns[:3], *[pa.array(counts[c], pa.int64()) for c in COUNTS]],
-                    names=["doc_id", "lang", "source", *COUNTS])
+                    [*rows.columns[:4], *[pa.array(counts[c], pa.int64()) for c in COUNTS]],
+                    names=["doc_id", "lang", "source", "key", *COUNTS])
 
-    return (docs.select(F.col("doc_id").cast("long"), "lang", "source", F.col("text").cast("binary"))
-            .mapInArrow(run, "doc_id long, lang string, source string, " + ", ".join(f"{c} long" for c in COUNTS)))
+    return (docs.select(F.col("doc_id").cast("long"), "lang", "source", row_key(docs).alias("key"), F.col("text").cast("binary"))
+            .mapInArrow(run, "doc_id long, lang string, source string, key long, " + ", ".join(f"{c} long" for c in COUNTS)))
 
 
 def _measures() -> dict[str, F.Column]:
@@ -185,9 +185,9 @@ def judge(docs: DataFrame, width: float = WIDTH) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose document passes; columns unchanged."""
-    bad = judge(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    """Rows of ``docs`` that pass; columns unchanged."""
+    bad = judge(docs).where(~F.col("kept")).select(F.col("key").alias("_key")).distinct()
+    return docs.join(bad, row_key(docs) == F.col("_key"), "left_anti")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

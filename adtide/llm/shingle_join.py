@@ -25,8 +25,8 @@ all documents.  It decides the order only: any order gives the same links.
 Defined results: a text with fewer words than a shingle is one shingle; a
 text without words, or null, is linked with nothing; repeated rows are linked
 with each other; different texts under one id are compared each on its own;
-an empty table gives an empty result.  Rows of one id are one document, so
-``keep_one_of_each`` keeps or drops them together.
+an empty table gives an empty result.  ``keep_one_of_each`` decides on each row
+by itself, whatever other rows have its id.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtide.llm.common import documents, written
+from adtide.llm.common import documents, row_key, written
 from adtide.llm.components import components
 
 COUNT_BITS = 18
@@ -108,26 +108,27 @@ def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def prefixes(docs: DataFrame, words: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """Per document: set size ``n``, ``node`` (hash of the set), ``prefix`` and numbers in ``parts``."""
-    schema = "doc_id long, n long, node long, prefix array<long>, parts array<int>"
+    """Per document: its ``key``, set size ``n``, ``node`` (hash of the set), ``prefix`` and numbers in ``parts``."""
+    schema = "doc_id long, key long, n long, node long, prefix array<long>, parts array<int>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc_id, text, key in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 found = shingles(text.as_py() or b"", words)
                 n = len(found)
                 order = np.lexsort((found, counts[(found >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]))
                 least = -(-n * percent // 100)  # what a similar set must share with this one
                 kept = found[order[:n - least + 1]]
-                rows.append((doc_id, n, set_hash(found), kept.view(np.int64),
+                rows.append((doc_id, key, n, set_hash(found), kept.view(np.int64),
                              np.bincount((found >> np.uint64(60)).astype(np.int64), minlength=PARTS).astype(np.int32)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[k] for r in rows], kind) for k, kind in enumerate(
-                    [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32())])],
-                names=["doc_id", "n", "node", "prefix", "parts"])
+                    [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32())])],
+                names=["doc_id", "key", "n", "node", "prefix", "parts"])
 
-    return _texts(docs).mapInArrow(run, schema)
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), row_key(docs).alias("key"))
+    return texts.mapInArrow(run, schema)
 
 
 def _least_overlap(percent: int) -> F.Column:
@@ -173,7 +174,7 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, pe
 
 
 def linked_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` of every row of ``docs``.
+    """``doc_id, n_shingles, component_id`` and ``key`` (hash of the row) of every row of ``docs``.
 
     Documents link when their sets share ``percent`` of the shingles in
     either; ``component_id`` is the smallest id that links reach.
@@ -202,18 +203,18 @@ def linked_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     named = nodes.select("node", "doc_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     names = written(named.join(lowest, "component").select("node", "component_id"), "shingle-names")
-    return (rows.select("doc_id", "n", "node").join(names, "node", "left")
+    return (rows.select("doc_id", "key", "n", "node").join(names, "node", "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
-                    F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+                    F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"), "key"))
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Rows of ``docs`` without those whose group holds a smaller id; columns unchanged."""
     others = (linked_groups(docs, words, percent).where("component_id < doc_id")
-              .select(F.col("doc_id").alias("_id")).distinct())
-    return docs.join(others, F.col("doc_id") == F.col("_id"), "left_anti")
+              .select(F.col("key").alias("_key")).distinct())
+    return docs.join(others, row_key(docs) == F.col("_key"), "left_anti")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles overlap by nine tenths."""
-    return linked_groups(documents(spark, tables_dir), words=3, percent=90)
+    return linked_groups(documents(spark, tables_dir), words=3, percent=90).drop("key")

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from corpus_pipeline import STAGES
 from adtide.llm.common import documents, written
-from adtide.llm.decontaminate import benchmark, normalized
+from adtide.llm.decontaminate import benchmark, normalized, without_items
+from adtide.llm.mixing import mixed_documents
+from adtide.llm.quality import keep_good
+from adtide.llm.shingle_join import keep_one_of_each
 from tests.conftest import data_dir
 
 
@@ -31,3 +34,21 @@ def test_odd_and_empty_documents(spark):
         for _, stage in STAGES:
             frame = written(stage(spark, frame, data_dir("sf0.001")), "pipeline-test")
             frame.count()
+
+
+def test_rows_are_judged_by_themselves(spark):
+    # Made-up texts; a bad and a clean row share a null id, and others a repeated id.
+    text = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    schema = "doc_id long, text string, lang string, source string"
+    texts = lambda df: sorted((r.doc_id or 0, r.text) for r in df.collect())
+    frame = lambda *rows: spark.createDataFrame([(*r, "en", "a") for r in rows], schema)
+
+    clean = [(None, text("a")), (7, text("b"))]
+    assert texts(keep_good(frame(*clean, (None, "short"), (7, "short")))) == texts(frame(*clean))
+    items = spark.createDataFrame([(1, text("item"))], "item_id long, text string")
+    assert texts(without_items(frame(*clean, (None, text("item")), (7, text("item"))), items)) == texts(frame(*clean))
+    copied = frame(*clean, (3, text("c")), (7, text("c")))
+    assert texts(keep_one_of_each(copied)) == texts(frame(*clean, (3, text("c"))))
+    for doc_id in (None, 7):
+        rows = [(doc_id, text(f"m{i}x")) for i in range(10)] + [(doc_id, text("same"))] * 10
+        assert mixed_documents(frame(*rows), share=0.5, max_repeats=1).count() == 10
