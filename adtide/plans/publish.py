@@ -41,8 +41,8 @@ def publish_lines(lines: DataFrame, topic: str = TOPIC, brokers: str | None = No
     return messages
 
 
-def read_outbox(spark: SparkSession, outbox: str) -> DataFrame:
-    return spark.read.schema("topic string, value string").parquet(outbox)
+def read_outbox(spark: SparkSession, outbox: str | list[str]) -> DataFrame:
+    return spark.read.schema("topic string, value string").parquet(*([outbox] if isinstance(outbox, str) else outbox))
 
 
 def publish_hour(spark: SparkSession, tables_dir: str, hour: str = DEFAULT_HOUR,

@@ -17,8 +17,9 @@ from adtide.functions.hours import day_range, parse_pday
 from adtide.functions.tags import register_tag_functions
 from adtide.operators import rollup as ru
 from adtide.plans import tables as tb
-from adtide.session import ensure_checkpoint_dir, new_run_dir
+from adtide.session import new_run_dir
 from adtide.sinks.files import read_orc_days, replacing, write_orc_days
+from adtide.sinks.versions import add_version, read_all_runs, read_version, version_table
 from adtide.sources.report import scan_report_day, scan_report_days
 
 DEFAULT_DAY = "20260228"
@@ -95,16 +96,40 @@ def upsert_rows(store: DataFrame, fresh: DataFrame, keys=ru.REPORT_KEYS) -> Data
     return fresh.select(*ru.ROLLUP_COLUMNS).unionByName(old_only.select(*ru.ROLLUP_COLUMNS))
 
 
-def merge_into_store(fresh: DataFrame, root: str, partition_by: str = PARTITION_BY) -> None:
-    """Upsert rollup rows into the store at ``root``; only folders that get fresh rows are rewritten."""
-    spark = fresh.sparkSession
-    ensure_checkpoint_dir(spark)
-    fresh = fresh.checkpoint()
-    store, folder = read_rollup(spark, root), ["pday", partition_by]
-    touched = fresh.select(*[F.col(c).alias("_" + c) for c in folder]).distinct()
-    near = store.join(touched, [F.col(c).eqNullSafe(F.col("_" + c)) for c in folder], "left_semi")
-    # Cut the lineage to the store's files before rewriting them in place.
-    write_rollup(upsert_rows(near, fresh).checkpoint(), root, partition_by)
+def store_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
+    """Rows of a versioned rollup store, by default of its current version."""
+    return read_version(spark, root, ROLLUP_SCHEMA, version).select(*ru.ROLLUP_COLUMNS)
+
+
+def rerun_into_store(report: DataFrame, start: str, end: str, root: str, partition_by: str = PARTITION_BY) -> int:
+    """Roll up days ``start <= D < end`` as the next version of the store, replacing these days entirely."""
+    check_partition_column(partition_by)
+    return add_version(rollup_range_of(report, start, end), root, day_range(start, end), partition_by)
+
+
+def merge_into_store(fresh: DataFrame, root: str, partition_by: str = PARTITION_BY) -> int:
+    """Upsert rollup rows by the nine keys as the next version of the store.
+
+    Only days with fresh rows are written anew.  Readers see all of the
+    merge or nothing of it.
+    """
+    check_partition_column(partition_by)
+    store = store_version(fresh.sparkSession, root)
+    days = fresh.select(F.col("pday").alias("_pday")).distinct()
+    near = store.join(days, F.col("pday").eqNullSafe(F.col("_pday")), "left_semi")
+    return add_version(upsert_rows(near, fresh), root, partition_by=partition_by)
+
+
+def version_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per version and day of a rollup store: its rows and their cost, impressions and clicks.
+
+    Days that versions share are read and summed once.
+    """
+    versions = version_table(spark, root).select("version", "run", F.substring_index("day", "=", -1).alias("pday"))
+    sums = (read_all_runs(spark, root, ROLLUP_SCHEMA).groupBy("run", "pday")
+            .agg(F.count(F.lit(1)).alias("groups"), F.sum("total_cost").cast("decimal(38,2)").alias("total_cost"),
+                 F.sum("imp").alias("imp"), F.sum("click").alias("click")))
+    return versions.join(sums, ["run", "pday"]).select("version", "pday", "groups", "total_cost", "imp", "click")
 
 
 # ---------------------------------------------------------------------------
@@ -171,9 +196,19 @@ def replace_partition(spark: SparkSession, tables_dir: str, start: str = DEFAULT
 
 def upsert_rollup_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the rollup of all report days into the store by the nine keys."""
-    root, _ = _seed_store(spark, tables_dir, "rollup_upsert")
+    root = new_run_dir(spark, "rollup_upsert")
+    add_version(tb.rollup_prev(spark, tables_dir).select(*ru.ROLLUP_COLUMNS), root)
     merge_into_store(ru.daily_rollup_rows(tb.report_base(spark, tables_dir)), root)
-    return read_rollup(spark, root)
+    return store_version(spark, root)
+
+
+def rollup_store_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rerun every report day into a versioned store, one version a day; totals of all versions."""
+    root, report = new_run_dir(spark, "rollup_versions"), tb.report_base(spark, tables_dir)
+    add_version(tb.rollup_prev(spark, tables_dir).select(*ru.ROLLUP_COLUMNS), root)
+    for day in sorted(r.pday for r in report.select("pday").distinct().collect()):
+        rerun_into_store(report, day, next_day(day), root)
+    return version_totals(spark, root)
 
 
 def store_diff(store: DataFrame, fresh: DataFrame, keys=ru.REPORT_KEYS) -> DataFrame:
@@ -290,6 +325,17 @@ SELECT {_COLS16} FROM rollup_prev p WHERE NOT EXISTS (
   SELECT 1 FROM fresh f WHERE """ + " AND ".join(
     f"f.{k} IS NOT DISTINCT FROM p.{k}" for k in ru.REPORT_KEYS) + ")"
 
+ROLLUP_STORE_VERSIONS_SQL = f"""WITH d AS (SELECT pday, row_number() OVER (ORDER BY pday) AS version
+  FROM (SELECT DISTINCT pday FROM report_base)),
+rows AS (SELECT pday, 0 AS since, total_cost, imp, click FROM rollup_prev
+  UNION ALL SELECT f.pday, d.version, f.total_cost, f.imp, f.click FROM ({_rollup_sql('TRUE')}) f JOIN d USING (pday)),
+v AS (SELECT 0 AS version UNION ALL SELECT version FROM d)
+SELECT v.version::INTEGER AS version, r.pday, count(*) AS groups, sum(r.total_cost) AS total_cost,
+       sum(r.imp)::BIGINT AS imp, sum(r.click)::BIGINT AS click
+FROM v JOIN rows r ON r.since <= v.version LEFT JOIN d ON d.pday = r.pday
+WHERE r.since > 0 OR d.version IS NULL OR d.version > v.version
+GROUP BY v.version, r.pday"""
+
 ROLLUP_STORE_DIFF_SQL = f"""WITH fresh AS ({_rollup_sql('TRUE')}),
 o AS (SELECT *, CASE WHEN pytags = '' THEN '' ELSE
         array_to_string(list_sort(string_split(pytags, ',')), ',') END AS tags FROM rollup_prev),

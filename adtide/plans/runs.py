@@ -128,22 +128,33 @@ def copy_history(spark: SparkSession, runs: DataFrame, root: str) -> None:
     runs.select(*columns).write.mode("overwrite").parquet(root)
 
 
+def _stretches(days: list[str], whole: list[str]) -> list[list[str]]:
+    """``days`` in stretches that follow each other in ``whole``."""
+    out: list[list[str]] = []
+    for k, day in enumerate(whole):
+        if day in days:
+            if not k or whole[k - 1] not in days:
+                out.append([])
+            out[-1].append(day)
+    return out
+
+
 def resume_rollup(spark: SparkSession, report: DataFrame, history_root: str, start: str,
                   last: str, store_root: str) -> list[str]:
-    """Roll up days ``start..last`` that have no successful run; record the attempt."""
-    from adtide.plans.rollup import next_day, rollup_range_of, write_rollup
+    """Roll up days ``start..last`` that have no successful run; record the attempts.
+
+    Each stretch of pending days is one run, which replaces its days entirely.
+    """
+    from adtide.plans.rollup import next_day, run_rollup
     days = day_range(start, next_day(last))
     pending = pending_periods(spark.read.parquet(history_root), "rollup", days)
-    if not pending:
-        return []
-    t0 = _now()
-    rows = rollup_range_of(report.where(F.col("pday").isin(pending)), start, next_day(last))
-    status = FAILED
-    try:
-        write_rollup(rows, store_root)
-        status = SUCCEEDED
-    finally:
-        record_runs(spark, history_root, "rollup", [(d, status, t0, _now()) for d in pending])
+    for stretch in _stretches(pending, days):
+        t0, status = _now(), FAILED
+        try:
+            run_rollup(report, stretch[0], next_day(stretch[-1]), store_root)
+            status = SUCCEEDED
+        finally:
+            record_runs(spark, history_root, "rollup", [(d, status, t0, _now()) for d in stretch])
     return pending
 
 

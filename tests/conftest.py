@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from adtide.session import RECOMMENDED_CONF
 
-TABLES = ["event_log", "impression_log", "report_base", "rollup_prev", "job_runs"]
+TABLES = ["event_log", "impression_log", "report_base", "rollup_prev", "job_runs", "enriched_prev"]
 
 
 def data_dir(sf: str) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from adtide.plans import enrich, incremental, publish, rollup, runs, scans
+from adtide.plans import enrich, incremental, publish, republish, rollup, runs, scans
 from adtide.reports import logs, matching, report
 from adtide.streaming import enrich as stream_enrich
 from adtide.streaming import publish as stream_publish
@@ -37,6 +37,7 @@ CASES = [
     (rollup.sql_merge_tags, rollup.SQL_MERGE_TAGS_SQL),
     (rollup.replace_partition, rollup.REPLACE_PARTITION_SQL),
     (rollup.upsert_rollup_store, rollup.UPSERT_ROLLUP_STORE_SQL),
+    (rollup.rollup_store_versions, rollup.ROLLUP_STORE_VERSIONS_SQL),
     (scans.delimited_field, scans.DELIMITED_FIELD_SQL),
     (scans.hour_buckets, scans.HOUR_BUCKETS_SQL),
     (scans.scan_hour_log, scans.SCAN_HOUR_LOG_SQL),
@@ -47,6 +48,7 @@ CASES = [
     (publish.publish_hour, publish.PUBLISH_HOUR_SQL),
     (publish.sink_kafka, publish.SINK_KAFKA_SQL),
     (publish.enrich_and_publish_hour, publish.ENRICH_AND_PUBLISH_HOUR_SQL),
+    (republish.republish_after_rerun, republish.REPUBLISH_AFTER_RERUN_SQL),
     (runs.job_run_status, runs.JOB_RUN_STATUS_SQL),
     (runs.publish_backlog, runs.PUBLISH_BACKLOG_SQL),
     (runs.run_coverage_gaps, runs.RUN_COVERAGE_GAPS_SQL),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from adtide.operators import rollup as ru
 from adtide.plans import rollup as rp
+from adtide.sinks.versions import add_version
 from adtide.plans.incremental import fold_hour, read_state, state_rollup
 
 REPORT = ("partner_id bigint, total_cost decimal(18,2), unbid bigint, bid bigint, imp bigint, "
@@ -102,11 +103,11 @@ def test_upsert_takes_all_values_from_new_rows(spark, report):
 
 def test_merge_leaves_folders_without_fresh_rows_alone(spark, report, tmp_root):
     root = tmp_root + "/merged"
-    rp.write_rollup(rp.rollup_range_of(report, "20180228", "20180302").withColumn("pytags", F.lit("old")), root)
-    files = lambda: {f for f in rp.read_rollup(spark, root).inputFiles() if "pday=20180301" in f}
-    before, rows = files(), rp.read_rollup(spark, root).count()
+    add_version(rp.rollup_range_of(report, "20180228", "20180302").withColumn("pytags", F.lit("old")), root)
+    files = lambda: {f for f in rp.store_version(spark, root).inputFiles() if "pday=20180301" in f}
+    before, rows = files(), rp.store_version(spark, root).count()
     rp.merge_into_store(rp.daily_rollup_of(report, "20180228"), root)
-    merged = rp.read_rollup(spark, root)
+    merged = rp.store_version(spark, root)
     assert before and files() == before
     assert merged.count() == rows and merged.where(F.col("pytags") == "old").count() == 1
 

@@ -51,6 +51,19 @@ def test_resume_rollup_runs_only_pending_days_then_nothing(spark, tmp_root):
     assert [r.status for r in recorded] == ["succeeded"]
 
 
+def test_resumed_days_keep_no_row_of_a_vanished_client(spark, tmp_root):
+    from adtide.plans.rollup import read_rollup, rollup_range_of, write_rollup
+    from tests.test_rollup import REPORT, report_row
+    days = ["20180227", "20180228", "20180301"]
+    report = spark.createDataFrame([report_row(d, "09", "web", "1.00", 1, 1, "a") for d in days], REPORT)
+    store, hist = tmp_root + "/store", tmp_root + "/runs"
+    write_rollup(rollup_range_of(report.withColumn("client_id", F.lit(9)), days[0], "20180302"), store)
+    history(spark, [(1, "rollup", days[1], "succeeded", T(2018, 3, 1), T(2018, 3, 1), 0)]).write.parquet(hist)
+    assert runs.resume_rollup(spark, report, hist, days[0], days[2], store) == [days[0], days[2]]
+    assert {(r.pday, r.client_id) for r in read_rollup(spark, store).collect()} == {
+        (days[0], 1), (days[1], 9), (days[2], 1)}
+
+
 def test_hour_grid_is_zone_free(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
