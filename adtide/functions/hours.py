@@ -14,8 +14,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PTIME = re.compile(r"^\d{10}$")
-_PDAY = re.compile(r"^\d{8}$")
+_PTIME = re.compile(r"[0-9]{10}\Z")
+_PDAY = re.compile(r"[0-9]{8}\Z")
 
 
 def hour_number(pday: Column | str, phour: Column | str) -> Column:

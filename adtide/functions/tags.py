@@ -78,25 +78,27 @@ def merge_tag_names_agg(pytags: Column | str) -> Column:
     return join_names(F.flatten(F.collect_set(F.array_sort(row_tag_names(pytags)))))
 
 
-# SQL form of the merge, registered as a session function.  Spark SQL
-# functions cannot aggregate in their body, so the aggregate step is the
-# caller's ``collect_list`` and ``toextract`` merges the collected lists:
-#   SELECT ..., toextract(collect_list(pytags)) AS pytags ... GROUP BY ...
-TOEXTRACT_SQL = r"""
-CREATE OR REPLACE TEMPORARY FUNCTION toextract(tag_lists ARRAY<STRING>)
+# SQL form of the merge, registered as session functions.  Spark SQL functions
+# cannot aggregate in their body, so the caller collects the names of the rows:
+#   SELECT ..., toextract(collect_set(tagnames(pytags))) AS pytags ... GROUP BY ...
+# The group's buffer then holds names only, without their values.
+TAGNAMES_SQL = r"""
+CREATE OR REPLACE TEMPORARY FUNCTION tagnames(pytags STRING)
+RETURNS ARRAY<STRING>
+RETURN array_sort(array_distinct(filter(
+    transform(coalesce(split(pytags, ',', -1), array()), t -> substring_index(t, '=', 1)),
+    n -> n rlike '[^\\x00-\\x20]' AND NOT n rlike '[.$#|:]|\'\'')))
+"""
+TOEXTRACT_SQL = """
+CREATE OR REPLACE TEMPORARY FUNCTION toextract(names ARRAY<ARRAY<STRING>>)
 RETURNS STRING
-RETURN array_join(
-  array_sort(array_distinct(filter(
-    transform(
-      flatten(transform(tag_lists, s -> coalesce(split(s, ',', -1), array()))),
-      t -> substring_index(t, '=', 1)),
-    n -> n rlike '[^\\x00-\\x20]' AND NOT n rlike '[.$#|:]|\'\''))),
-  ',')
+RETURN array_join(array_sort(array_distinct(flatten(names))), ',')
 """
 
 
 def register_tag_functions(spark: SparkSession) -> None:
-    """Register ``toextract`` so SQL can merge tag names beside sums."""
+    """Register ``tagnames`` and ``toextract``, so SQL can merge tag names beside sums."""
+    spark.sql(TAGNAMES_SQL)
     spark.sql(TOEXTRACT_SQL)
 
 

@@ -258,7 +258,7 @@ def sql_merge_tags(spark: SparkSession, tables_dir: str, pday: str = DEFAULT_DAY
 ROLLUP_STATEMENT = """
 SELECT partner_id, sum(total_cost) AS total_cost, sum(unbid) AS unbid, sum(bid) AS bid,
        sum(imp) AS imp, sum(click) AS click, sum(reach) AS reach, pday, phour, pyid,
-       toextract(collect_set(pytags)) AS pytags, client_id, campaign_division_id,
+       toextract(collect_set(tagnames(pytags))) AS pytags, client_id, campaign_division_id,
        sub_campaign_division_id, exe_campaign_division_id, sub_platform
 FROM {view}
 GROUP BY partner_id, pday, phour, pyid, client_id, campaign_division_id,

@@ -69,7 +69,7 @@ def late_event_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per partition hour: lines, lines landing after their event's hour, max delay."""
     lines = take_files(tb.event_log(spark, tables_dir), EVENT_FILES)
     ms = fl.field_at("value", *fl.EVENT_TIME_MS)
-    event_hour = F.when(ms.rlike("^[0-9]+$"), hour_of_epoch_ms(ms.try_cast("long")))
+    event_hour = F.when(ms.rlike(r"\A[0-9]+\z"), hour_of_epoch_ms(ms.try_cast("long")))
     delay = hour_number("pday", "phour") - event_hour
     late = delay >= 1
     return lines.groupBy("pday", "phour").agg(

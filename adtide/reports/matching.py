@@ -16,6 +16,7 @@ from adtide.functions import fields as fl
 from adtide.functions.hours import hour_number
 from adtide.operators import lookback as lb
 from adtide.operators.parse import video_bids, well_formed_events
+from adtide.operators.sample import sampled_matches
 from adtide.plans import tables as tb
 from adtide.plans.enrich import LOGS_SQL
 from adtide.sources.logs import BID_FILES, EVENT_FILES, take_files
@@ -240,27 +241,13 @@ def rematch_unmatched_events(spark: SparkSession, tables_dir: str,
 
 
 def sampled_matched_audit(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
-                          seed: int = 17, chunk: int = 10_000) -> DataFrame:
-    """A reproducible Bernoulli sample of the enriched lines.
-
-    Each matched row is kept when a hash of (seed, row, copy number) falls
-    under ``fraction``, so identical rows are drawn independently and the
-    same seed always gives the same sample, whatever the partitioning or
-    retries.  Identical rows are first counted (combined map-side); copy
-    numbers are re-created in chunks of ``chunk`` so no row's copies are
-    ever built as one large array.
+                          seed: int = 17) -> DataFrame:
+    """A reproducible sample of the enriched lines, each kept with probability ``fraction``.
+
+    Only the sampled lines are ever built.
     """
-    matched = lb.append_bid(lb.matched_events(
-        _events(spark, tables_dir).drop("_hour"), _bids(spark, tables_dir).drop("_bid_hour")))
-    counted = matched.groupBy("value", "pday", "phour").agg(F.count(F.lit(1)).alias("c"))
-    chunks = counted.select("value", "pday", "phour", "c", F.explode(
-        F.sequence(F.lit(0), F.floor((F.col("c") - 1) / chunk).cast("long"))).alias("_chunk"))
-    copies = chunks.select("value", "pday", "phour", F.explode(F.sequence(
-        F.col("_chunk") * chunk + 1, F.least(F.col("c"), (F.col("_chunk") + 1) * chunk)))
-        .alias("_copy"))
-    scale = 1 << 30
-    u = F.pmod(F.xxhash64(F.lit(seed), "value", "pday", "phour", "_copy"), F.lit(scale))
-    return copies.where(u < F.lit(int(fraction * scale))).select("value", "pday", "phour")
+    return lb.append_bid(sampled_matches(_events(spark, tables_dir).drop("_hour"),
+                                         _bids(spark, tables_dir).drop("_bid_hour"), fraction, seed))
 
 
 # ---------------------------------------------------------------------------

@@ -1,16 +1,21 @@
-"""Models over the report and the logs: anomalies, click rates, volumes."""
+"""Models over the report and the logs: anomalies, click rates, completed views, volumes."""
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import HashingTF, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher, HashingTF, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtide.functions import fields as fl
 from adtide.functions.hours import hour_number, pday_of, phour_of
 from adtide.operators import rollup as ru
+from adtide.operators.parse import video_bids
 from adtide.plans import tables as tb
+from adtide.reports.views import completion_by_bid_hour
 from adtide.session import new_run_dir
 from adtide.sources.logs import BID_FILES, EVENT_FILES, take_files
 
@@ -18,6 +23,10 @@ Z_THRESHOLD = 3.0
 HOLDOUT_PERCENT = 20
 # Every tag name is hashed to one of these features.
 TAG_FEATURES = 1024
+# What is known of a bid is hashed to these features.
+COMPLETION_FEATURES = 1 << 14
+# A value that fewer bids carry than this says little yet.
+COMPLETION_SMOOTHING = 20.0
 # Weight of a day in the volume forecast against the day after it.
 DAILY_FADING = 0.8
 # An hour with fewer lines than this share of its log's median holds stragglers only.
@@ -103,6 +112,54 @@ def click_rate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
                          pred.alias("predicted_ctr"), "split")
 
 
+# -- completed views --------------------------------------------------------------
+
+def viewed_bids(event_lines: DataFrame, impression_lines: DataFrame) -> DataFrame:
+    """Every video bid that led to a view, whether it was watched to the end, and what the model may know.
+
+    That is the bid record and its hour, nothing that happens later.
+    """
+    rows = video_bids(impression_lines).withColumn("_bid_hour", hour_number("pday", "phour"))
+    part = lambda group, field: fl.field_at("bid", (fl.GROUP_SEP, group), (fl.FIELD_SEP, field))
+    known = {"exchange": part(0, 1), "partner": part(2, 0), "client": part(2, 1), "region": part(5, 1),
+             "system": part(6, 0), "slot_size": part(7, 2), "hour": F.col("phour")}
+    price = F.coalesce(fl.whole_number(fl.field_at("bid", *fl.PRICE_IN_BID)), F.lit(0))
+    return rows.join(completion_by_bid_hour(event_lines), ["bid_uuid", "_bid_hour"]).select(
+        "bid_uuid", "pday", "phour", F.col("complete").alias("completed"), (F.log1p(price) / 10).alias("price"),
+        *[F.coalesce(c, F.lit("(none)")).alias(name) for name, c in known.items()])
+
+
+def completion_scores(bids: DataFrame, smoothing: float = COMPLETION_SMOOTHING) -> DataFrame:
+    """``bids`` with ``score``, the probability that the view is completed.
+
+    A logistic regression on all rows, in which each value weighs as much as
+    the number of its bids allows (``smoothing``).  The constant term is free
+    of that, so the scores add up to the number of completed views, and the
+    model cannot do worse than giving every row the same score.
+    """
+    total, done = bids.agg(F.count(F.lit(1)), F.count_if("completed")).first()
+    if done in (0, total):  # nothing to learn, the empty table included
+        return bids.withColumn("score", F.col("completed").cast("double"))
+    names = ["exchange", "partner", "client", "region", "system", "slot_size", "hour", "price"]
+    model = Pipeline(stages=[
+        FeatureHasher(inputCols=names, outputCol="_features", numFeatures=COMPLETION_FEATURES),
+        LogisticRegression(featuresCol="_features", labelCol="_label", probabilityCol="_probability", predictionCol="_class",
+                           rawPredictionCol="_raw", regParam=smoothing / total, standardization=False, maxIter=100, tol=1e-8),
+    ]).fit(bids.withColumn("_label", F.col("completed").cast("double")))
+    scored = model.transform(bids).withColumn("score", F.get(vector_to_array("_probability"), F.lit(1)))
+    return scored.select(*bids.columns, "score")
+
+
+def view_completion_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each viewed video bid was to be watched to the end."""
+    found = viewed_bids(take_files(tb.event_log(spark, tables_dir), EVENT_FILES),
+                        take_files(tb.impression_log(spark, tables_dir), BID_FILES))
+    root = new_run_dir(spark, "completion")  # every fitting step reads the rows: write them once
+    found.write.parquet(root)
+    return completion_scores(spark.read.schema(found.schema).parquet(root)).select(
+        "bid_uuid", "pday", "phour", "completed", "score")
+
+
 # -- event volume forecast ------------------------------------------------------
 
 def hourly_line_counts(event_lines: DataFrame, impression_lines: DataFrame) -> DataFrame:

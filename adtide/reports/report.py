@@ -18,8 +18,8 @@ QUANTILE_ACCURACY = 10_000
 
 def validation_reasons() -> F.Column:
     """Sorted codes of everything wrong with a report row (empty if valid)."""
-    day_ok = F.col("pday").rlike("^[0-9]{8}$") & F.try_to_date("pday", "yyyyMMdd").isNotNull()
-    hour_ok = F.col("phour").rlike("^([01][0-9]|2[0-3])$")
+    day_ok = F.col("pday").rlike(r"\A[0-9]{8}\z") & F.try_to_date("pday", "yyyyMMdd").isNotNull()
+    hour_ok = F.col("phour").rlike(r"\A([01][0-9]|2[0-3])\z")
     negative = F.lit(False)
     for m in ru.MEASURES:
         negative = negative | F.coalesce(F.col(m) < 0, F.lit(False))

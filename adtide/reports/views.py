@@ -53,6 +53,19 @@ def enriched_line_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(f"{root}/lines").select(*rows.columns)
 
 
+def completion_by_bid_hour(event_lines: DataFrame) -> DataFrame:
+    """For each bid id and bid hour that some event looks back to, whether such an event is a completed view.
+
+    One row per id and hour (``bid_uuid, _bid_hour, complete``), however many events there are.
+    """
+    complete = F.coalesce(fl.field_at("value", *fl.EVENT_TYPE) == STAGES[-1], F.lit(False))
+    return (well_formed_events(event_lines).groupBy("bid_uuid", hour_number("pday", "phour").alias("_hour"))
+            .agg(F.max(complete).alias("complete"))
+            .select("bid_uuid", "complete", "_hour", F.explode(F.sequence(F.lit(MIN_LAG), F.lit(MAX_LAG))).alias("_lag"))
+            .groupBy("bid_uuid", (F.col("_hour") - F.col("_lag")).alias("_bid_hour"))
+            .agg(F.max("complete").alias("complete")))
+
+
 def view_costs(event_lines: DataFrame, impression_lines: DataFrame) -> DataFrame:
     """Per bid day and exchange: bids, wins, spend, and bids that were viewed and completed.
 
@@ -66,12 +79,7 @@ def view_costs(event_lines: DataFrame, impression_lines: DataFrame) -> DataFrame
         fl.field_at(bid, *fl.EXCHANGE_IN_BID).alias("exchange"),
         F.coalesce(fl.field_at("value", *fl.WIN_FLAG) == "1", F.lit(False)).alias("won"),
         fl.whole_number(fl.field_at("value", *fl.SETTLE_PRICE)).alias("price"))
-    complete = F.coalesce(fl.field_at("value", *fl.EVENT_TYPE) == STAGES[-1], F.lit(False))
-    seen = (well_formed_events(event_lines).groupBy("bid_uuid", hour_number("pday", "phour").alias("_hour"))
-            .agg(F.max(complete).alias("complete"))
-            .select("bid_uuid", "complete", "_hour", F.explode(F.sequence(F.lit(MIN_LAG), F.lit(MAX_LAG))).alias("_lag"))
-            .groupBy("bid_uuid", (F.col("_hour") - F.col("_lag")).alias("_bid_hour"))
-            .agg(F.max("complete").alias("complete")))
+    seen = completion_by_bid_hour(event_lines)
     rows = bids.join(seen, ["bid_uuid", "_bid_hour"], "left").groupBy("pday", "exchange").agg(
         F.count(F.lit(1)).alias("bids"), F.count_if("won").alias("won"), F.sum(F.when(F.col("won"), F.col("price"))).alias("spend"),
         F.count("complete").alias("viewed"), F.count_if(F.coalesce("complete", F.lit(False))).alias("completed"))

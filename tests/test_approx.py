@@ -82,3 +82,18 @@ def test_frequent_tags_are_above_the_lower_bound(spark):
     rows = report.approx_top_tag_names(spark, d).collect()
     assert rows and all(r.est_rows >= 0.005 * n for r in rows)
     assert report.approx_top_tag_names(spark, d).where(F.col("tag_name") == "").count() == 0
+
+
+def test_sampled_pairs_are_independent_of_copies_and_buckets(spark):
+    from adtide.operators.sample import sampled_matches
+    # Made-up lines: 60 events and 50 bids share one id, and ten pairs have ids of their own.
+    place = ["'20260301' AS pday", "'00' AS phour"]
+    key = lambda n: f"CASE WHEN id < {n} THEN 'hot' ELSE concat('b', id - {n}) END AS bid_uuid"
+    events = spark.range(70).selectExpr(key(60), "concat('e', id div 2) AS value", *place)
+    bids = spark.range(60).selectExpr(key(50), "concat('c', id) AS bid", *place)
+    for fraction in (0.02, 0.5, 0.97):
+        drawn = sampled_matches(events, bids, fraction, seed=3, bucket=20)
+        n, k = 60 * 50 + 10, drawn.count()
+        assert abs(k - fraction * n) <= 4 * math.sqrt(fraction * (1 - fraction) * n) + 1
+        most = drawn.where("bid < 'c50' AND value < 'e30'").groupBy("value", "bid").count().agg({"count": "max"}).first()[0]
+        assert most <= 2  # every line was made twice

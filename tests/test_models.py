@@ -76,3 +76,40 @@ def test_reconciliation_finds_a_doubled_sum(spark):
     assert {r.balanced for r in reconcile(rows, rolled).collect()} == {True}
     doubled = rolled.withColumn("imp", F.col("imp") * 2)
     assert False in {r.balanced for r in reconcile(rows, doubled).collect()}
+
+
+def _views(spark, n, rate):
+    """``n`` made-up viewed bids; ``rate(exchange, number)`` says whether a view was completed."""
+    rows = [(f"b{i}", "20260301", "00", bool(rate(i % 4, i)), 1.0, f"x{i % 4}", *[f"{c}{i * 7919 % 97}" for c in "pcr"],
+             "os", "s", "00") for i in range(n)]
+    return spark.createDataFrame(rows, "bid_uuid string, pday string, phour string, completed boolean, price double, "
+                                 "exchange string, partner string, client string, region string, system string, "
+                                 "slot_size string, hour string")
+
+
+def _loss(rows, score):
+    return -sum(math.log(score(r) if r.completed else 1 - score(r)) for r in rows) / len(rows)
+
+
+def test_completion_scores_follow_what_matters(spark):
+    # Views of exchange x0 are completed in 3 of 5 cases, others in 1 of 10.
+    scored = models.completion_scores(_views(spark, 4000, lambda x, i: i // 4 % 10 < (6 if x == 0 else 1))).collect()
+    mean = lambda rows: sum(r.score for r in rows) / len(rows)
+    share = sum(r.completed for r in scored) / len(scored)
+    assert abs(mean(scored) - share) < 0.001
+    assert abs(mean([r for r in scored if r.exchange == "x0"]) - 0.6) < 0.05
+    assert abs(mean([r for r in scored if r.exchange != "x0"]) - 0.1) < 0.03
+    assert _loss(scored, lambda r: r.score) < _loss(scored, lambda r: share) * 0.9
+
+
+def test_completion_scores_without_anything_to_learn(spark):
+    assert {r.score for r in models.completion_scores(_views(spark, 9, lambda x, i: True)).collect()} == {1.0}
+    assert {r.score for r in models.completion_scores(_views(spark, 9, lambda x, i: False)).collect()} == {0.0}
+    assert models.completion_scores(_views(spark, 9, lambda x, i: True).limit(0)).count() == 0
+
+
+def test_completion_scores_of_the_logs_keep_the_share(spark):
+    rows = models.view_completion_model(spark, data_dir("sf0.01")).collect()
+    share = sum(r.completed for r in rows) / len(rows)
+    assert abs(sum(r.score for r in rows) / len(rows) - share) <= 0.05 * share
+    assert _loss(rows, lambda r: r.score) <= 1.01 * _loss(rows, lambda r: share)

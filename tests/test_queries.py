@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from adtide.plans import enrich, incremental, publish, republish, rollup, runs, scans
-from adtide.reports import logs, matching, report
+from adtide.plans import bid_store, enrich, incremental, publish, republish, rollup, runs, scans
+from adtide.reports import logs, matching, report, viewers
 from adtide.streaming import enrich as stream_enrich
 from adtide.streaming import publish as stream_publish
 from adtide.streaming import rollup as stream_rollup
@@ -82,6 +82,8 @@ CASES = [
     (matching.hot_bid_ids, matching.HOT_BID_IDS_SQL),
     (matching.enrich_hour_report, matching.ENRICH_HOUR_REPORT_SQL),
     (rollup.rollup_store_diff, rollup.ROLLUP_STORE_DIFF_SQL),
+    (bid_store.hourly_bid_store, bid_store.HOURLY_BID_STORE_SQL),
+    (viewers.viewing_sessions, viewers.VIEWING_SESSIONS_SQL),
     (stream_enrich.streaming_enrich_events, stream_enrich.STREAMING_ENRICH_EVENTS_SQL),
     (stream_enrich.streaming_hourly_match_rate, stream_enrich.STREAMING_HOURLY_MATCH_RATE_SQL),
     (stream_rollup.streaming_daily_rollup, stream_rollup.STREAMING_DAILY_ROLLUP_SQL),

@@ -47,7 +47,7 @@ def test_merge_cases_sql_function(spark):
     register_tag_functions(spark)
     _groups(spark).createOrReplaceTempView("tag_cases")
     got = {r.g: r.m for r in spark.sql(
-        "SELECT g, toextract(collect_list(pytags)) AS m FROM tag_cases GROUP BY g").collect()}
+        "SELECT g, toextract(collect_list(tagnames(pytags))) AS m FROM tag_cases GROUP BY g").collect()}
     assert got == {i: out for i, (_, out) in enumerate(MERGE_CASES)}
 
 
