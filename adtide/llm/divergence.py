@@ -218,7 +218,7 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top: int = TOP_
     spelled = counts.where("term IS NOT NULL")
     digests = written(spelled.groupBy("digest").agg(F.min("term").alias("low"), F.max("term").alias("high")), "term-digests")
     # Tasks have summed up their own counts, so rows go straight to where all of a term meets.
-    rows = _told_apart(counts, digests).select("lang", "source", "digest", "part", "n", "docs").repartition("lang", "digest", "part")
+    rows = _told_apart(counts, digests).select("lang", "source", "digest", "part", "n", "docs").repartition("lang", "digest")
     terms = written(
         rows.groupBy("lang", "digest", "part", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
         .groupBy("lang", "digest", "part").agg(F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("held"))
