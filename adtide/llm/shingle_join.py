@@ -20,13 +20,20 @@ are then still in different groups are compared with each other.  No link
 between groups is lost, and no group is spelled out in pairs.
 
 How rare a shingle is comes from a table of counts of fixed size, filled from
-all documents.  It decides the order only: any order gives the same links.
+all documents, in which many shingles share a place.  The most frequent ones
+are therefore counted by name, in a sketch that holds every shingle with more
+than one in ``FREQUENT`` of all occurrences.  Both decide the order only: any
+order gives the same links.
+
+Texts are never shuffled to be compared.  A bit array of fixed size tells the
+tasks which documents stand in some pair, and they send the sets of those.
 
 Defined results: a text with fewer words than a shingle is one shingle; a
 text without words, or null, is linked with nothing; repeated rows are linked
 with each other; different texts under one id are compared each on its own;
 an empty table gives an empty result.  ``keep_one_of_each`` decides on each row
-by itself, whatever other rows have its id.
+by itself, whatever other rows have its id, and keeps one row of each group:
+that with the smallest id, where rows without id come last.
 """
 
 from __future__ import annotations
@@ -45,8 +52,12 @@ from adtide.llm.common import documents, row_key, written
 from adtide.llm.components import components
 
 COUNT_BITS = 18
+FREQUENT = 1 << 15
+WANTED_BITS = 24
 PARTS = 16
+SETS_AT_ONCE = 500
 MAX_KNOWN_WORDS = 500_000
+SHINGLES_AT_ONCE = 500_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -71,7 +82,7 @@ def shingles(text: bytes, words: int) -> np.ndarray:
     if not found:
         return np.empty(0, dtype=np.uint64)
     known = _word_hashes()
-    hashes = np.fromiter((known[w] for w in found), dtype=np.uint64, count=len(found))
+    hashes = np.fromiter(map(known.__getitem__, found), dtype=np.uint64, count=len(found))
     size = min(words, len(found))
     mixed = np.full(len(found) - size + 1, size, dtype=np.uint64)
     for k in range(size):
@@ -89,25 +100,72 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
 
 
-def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
-    """How many documents hold a shingle of each of ``2 ** COUNT_BITS`` hash ranges."""
+def _frequent(names: np.ndarray, counts: np.ndarray, most: int = FREQUENT) -> tuple[np.ndarray, np.ndarray]:
+    """Sum up counts by name and reduce them to the ``most`` greatest (Misra and Gries)."""
+    order = np.argsort(names)
+    names, counts = names[order], counts[order]
+    first = np.flatnonzero(np.r_[True, names[1:] != names[:-1]]) if len(names) else np.zeros(0, np.int64)
+    names, counts = names[first], np.add.reduceat(counts, first) if len(first) else counts
+    if len(names) > most:
+        counts = counts - np.partition(counts, -most - 1)[-most - 1]
+        names, counts = names[counts > 0], counts[counts > 0]
+    return names, counts
+
+
+class Rarity:
+    """How many documents hold a shingle, exactly enough to put shingles in order."""
+
+    def __init__(self, table: np.ndarray, names: np.ndarray, counts: np.ndarray):
+        self.names = names
+        # What is counted by name does not make its neighbours in the table look frequent.
+        self.table = table.copy()
+        np.subtract.at(self.table, (names >> np.uint64(64 - COUNT_BITS)).astype(np.int64), counts)
+        self.counts = counts + max(0, int(self.table.max(initial=0)))
+
+    def order(self, found: np.ndarray) -> np.ndarray:
+        """Places of sorted shingles from the rarest to the most frequent."""
+        weight = self.table[(found >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
+        if len(self.names):
+            place = np.minimum(np.searchsorted(self.names, found), len(self.names) - 1)
+            weight = np.where(self.names[place] == found, self.counts[place], weight)
+        return np.argsort(weight, kind="stable")
+
+
+def shingle_rarity(docs: DataFrame, words: int) -> Rarity:
+    """Count the shingles of all documents: by hash range, and the most frequent by name."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNT_BITS, dtype=np.int64)
+        names, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
-            for text in batch.column(1):
-                found = shingles(text.as_py() or b"", words) >> np.uint64(64 - COUNT_BITS)
-                np.add.at(total, found.astype(np.int64), 1)
+            texts, begin = batch.column(1), 0
+            while begin < len(texts):
+                found, size = [], 0
+                while begin < len(texts) and size < SHINGLES_AT_ONCE:
+                    found.append(shingles(texts[begin].as_py() or b"", words))
+                    size, begin = size + len(found[-1]), begin + 1
+                every = np.concatenate(found)
+                total += np.bincount((every >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(total))
+                once = np.sort(every)
+                first = np.flatnonzero(np.r_[True, once[1:] != once[:-1]]) if len(once) else np.zeros(0, np.int64)
+                times = np.diff(np.r_[first, len(once)])
+                some = times > 1  # a single occurrence here adds nothing that lasts
+                names, counts = _frequent(np.concatenate([names, once[first][some]]), np.concatenate([counts, times[some]]))
         used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], names=["slot", "n"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.r_[np.zeros(len(used), bool), np.ones(len(names), bool)]),
+             pa.array(np.r_[used, names.view(np.int64)]), pa.array(np.r_[total[used], counts])], names=["named", "place", "n"])
 
-    rows = _texts(docs).mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    rows = written(_texts(docs).mapInArrow(count, "named boolean, place long, n long"), "shingle-counts")
+    summed = rows.groupBy("named", "place").agg(F.sum("n").alias("n"))
+    slots = summed.where("NOT named").toArrow()
     table = np.zeros(1 << COUNT_BITS, dtype=np.int64)
-    table[rows["slot"]] = rows["n"]
-    return table
+    table[slots["place"].to_numpy()] = slots["n"].to_numpy()
+    named = summed.where("named").orderBy(F.desc("n"), "place").limit(FREQUENT).toArrow()
+    return Rarity(table, *_frequent(named["place"].to_numpy().view(np.uint64), named["n"].to_numpy()))
 
 
-def prefixes(docs: DataFrame, words: int, percent: int, counts: np.ndarray) -> DataFrame:
+def prefixes(docs: DataFrame, words: int, percent: int, rarity: Rarity) -> DataFrame:
     """Per document: its ``key``, set size ``n``, ``node`` (hash of the set), ``prefix`` and numbers in ``parts``."""
     schema = "doc_id long, key long, n long, node long, prefix array<long>, parts array<int>"
 
@@ -117,7 +175,7 @@ def prefixes(docs: DataFrame, words: int, percent: int, counts: np.ndarray) -> D
             for doc_id, text, key in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 found = shingles(text.as_py() or b"", words)
                 n = len(found)
-                order = np.lexsort((found, counts[(found >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]))
+                order = rarity.order(found)
                 least = -(-n * percent // 100)  # what a similar set must share with this one
                 kept = found[order[:n - least + 1]]
                 rows.append((doc_id, key, n, set_hash(found), kept.view(np.int64),
@@ -145,6 +203,20 @@ def _meeting(left: DataFrame, right: DataFrame, percent: int, condition: F.Colum
             .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct())
 
 
+def _bit_place(key: str) -> F.Column:
+    return F.pmod(F.col(key), F.lit(1 << WANTED_BITS))
+
+
+def _wanted_bits(rows: DataFrame) -> np.ndarray:
+    """A bit array of fixed size in which the place of each ``key`` is set."""
+    places = rows.select(_bit_place("key").alias("place"))
+    found = places.groupBy(F.floor(F.col("place") / 8).alias("k")).agg(
+        F.bit_or(F.expr("shiftleft(1, cast(place % 8 AS int))")).alias("bits")).toArrow()
+    out = np.zeros(1 << (WANTED_BITS - 3), dtype=np.uint8)
+    out[found["k"].to_numpy()] = found["bits"].to_numpy()
+    return out
+
+
 def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the pairs whose sets are similar enough, by suffix filter and full comparison."""
     parts = nodes.select("node", "n", "parts")
@@ -154,19 +226,24 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, pe
         .join(parts.withColumnRenamed("node", "b").alias("b"), "b")
         .where(apart <= F.col("a.n") + F.col("b.n") - 2 * _least_overlap(percent)).select("a", "b"), "shingle-pairs")
 
+    named = written(near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+                    .join(nodes.select("node", "key"), "node"), "shingle-wanted")
+    wanted = _wanted_bits(named)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(t.as_py() or b"", words) for t in batch.column(1)]
-            # Where several texts have one id, only the one that the node stands for counts.
-            right = [(n, s.view(np.int64)) for n, s in zip(batch.column(0).to_pylist(), sets) if set_hash(s) == n]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([n for n, _ in right], pa.int64()), pa.array([s for _, s in right], pa.list_(pa.int64()))],
-                names=["node", "found"])
-
-    wanted = written(near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-                     .join(nodes, "node").select("doc_id", "node"), "shingle-wanted")
-    texts = _texts(docs).join(wanted, "doc_id").select("node", "text")
-    sets = written(texts.mapInArrow(run, "node long, found array<long>").dropDuplicates(["node"]), "shingle-sets")
+            place = batch.column(0).to_numpy(zero_copy_only=False)
+            likely = np.flatnonzero(wanted[place >> 3] >> (place & 7).astype(np.uint8) & 1)
+            for start in range(0, len(likely), SETS_AT_ONCE):
+                sets = [shingles(batch.column(1)[k].as_py() or b"", words) for k in likely[start:start + SETS_AT_ONCE].tolist()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([set_hash(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                    names=["node", "found"])
+
+    texts = docs.select(row_key(docs).alias("key"), F.col("text").cast("binary").alias("text")).select(
+        _bit_place("key").alias("place"), "text")
+    sets = written(texts.mapInArrow(run, "node long, found array<long>").join(named.select("node"), "node", "left_semi")
+                   .dropDuplicates(["node"]), "shingle-sets")
     shared = F.size(F.array_intersect("x", "y"))
     return (near.join(sets.select(F.col("node").alias("a"), F.col("found").alias("x")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("found").alias("y")), "b")
@@ -174,14 +251,17 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, pe
 
 
 def linked_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` and ``key`` (hash of the row) of every row of ``docs``.
+    """``doc_id, n_shingles, component_id``, ``key`` (hash of the row) and ``is_first`` of every row of ``docs``.
 
     Documents link when their sets share ``percent`` of the shingles in
-    either; ``component_id`` is the smallest id that links reach.
+    either; ``component_id`` is the smallest id that links reach, and
+    ``is_first`` marks the row of a group that stands for it.
     """
-    rows = written(prefixes(docs, words, percent, shingle_counts(docs, words)), "shingle-prefixes")
-    first = rows.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    nodes = written(rows.join(first, ["node", "doc_id"]).dropDuplicates(["node"]), "shingle-nodes")
+    rows = written(prefixes(docs, words, percent, shingle_rarity(docs, words)), "shingle-prefixes")
+    # Of the rows of a set, the one with the smallest id stands for it; rows without id come last.
+    rank = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "key")
+    first = rows.where("n > 0").groupBy("node").agg(F.min(rank).alias("rank")).select("node", "rank", F.col("rank.key").alias("key"))
+    nodes = written(rows.join(first, ["node", "key"]).dropDuplicates(["node"]), "shingle-nodes")
     places = nodes.select("node", "n", F.posexplode("prefix").alias("place", "shingle"))
     common = places.groupBy("shingle").agg(F.count("*").alias("_times")).where("_times > 1").select("shingle")
     places = written(places.join(common, "shingle"), "shingle-places")
@@ -200,21 +280,26 @@ def linked_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     more = _similar(pairs, nodes, docs, words, percent)
     groups = components(links.unionAll(more))
 
-    named = nodes.select("node", "doc_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    lowest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    names = written(named.join(lowest, "component").select("node", "component_id"), "shingle-names")
+    named = nodes.select("node", "rank").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    lowest = named.groupBy("component").agg(F.min("rank").alias("first"))
+    names = written(named.join(lowest, "component").select("node", "first"), "shingle-names")
+    linked = F.col("n") > 0
     return (rows.select("doc_id", "key", "n", "node").join(names, "node", "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
-                    F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"), "key"))
+                    F.when(linked, F.col("first.doc_id")).otherwise(F.col("doc_id")).alias("component_id"), "key",
+                    (~linked | (F.col("key") == F.col("first.key"))).alias("is_first")))
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Rows of ``docs`` without those whose group holds a smaller id; columns unchanged."""
-    others = (linked_groups(docs, words, percent).where("component_id < doc_id")
-              .select(F.col("key").alias("_key")).distinct())
-    return docs.join(others, row_key(docs) == F.col("_key"), "left_anti")
+    """One row of each group of ``docs``; of rows that are equal in every column one stays.  Columns unchanged."""
+    key = "_key"
+    while key in docs.columns:
+        key += "_"
+    kept = linked_groups(docs, words, percent).where("is_first").select(F.col("key").alias(key)).distinct()
+    # Rows meet by their hash once, both to be chosen and to lose their repeats.
+    return docs.withColumn(key, row_key(docs)).join(kept, key, "left_semi").dropDuplicates([key]).select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles overlap by nine tenths."""
-    return linked_groups(documents(spark, tables_dir), words=3, percent=90).drop("key")
+    return linked_groups(documents(spark, tables_dir), words=3, percent=90).drop("key", "is_first")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from adtide.llm.common import documents
 from adtide.llm.components import components
-from adtide.llm.shingle_join import keep_one_of_each, linked_groups
+from adtide.llm.shingle_join import keep_one_of_each, linked_groups, prefixes, shingle_rarity, shingles
 from tests.conftest import data_dir
 
 
@@ -66,7 +67,7 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, node int")
     assert groups(docs) == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (0, 4), 5: (0, 5), 6: (1, 6), 7: (1, 7)}
     kept = keep_one_of_each(docs)
-    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 5, 6, 7, 7]
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 5, 6, 7]
     assert linked_groups(docs.limit(0)).count() == 0
 
 
@@ -78,6 +79,28 @@ def test_two_texts_under_one_id(spark):
     assert groups(docs) == {1: (56, 1), 2: (56, 1), 3: (56, 1)}
 
 
+def test_copies_without_id_and_repeated_rows_leave_one(spark):
+    text, other = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    rows = [(None, text, "x"), (4, text, "y"), (4, text, "y"), (2, text + " end", "z"), (None, other, "x"), (None, other, "x"),
+            (None, other + " end", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _key string").repartition(3)
+    kept = keep_one_of_each(docs).collect()
+    assert sorted((r.doc_id or 0, r.text[0]) for r in kept) == [(0, "b"), (2, "a")]
+
+
+def test_a_common_passage_comes_last_in_order(spark):
+    # 400 made-up documents of 30 words of their own and a notice of 15 words that all share.
+    rng = random.Random(8)
+    notice = " ".join(f"n{i}" for i in range(15))
+    docs = spark.createDataFrame([(i, " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(30)) + " " + notice) for i in range(400)],
+                                 "doc_id long, text string")
+    rarity = shingle_rarity(docs, 5)
+    common = shingles(notice.encode(), 5)
+    assert set(common) <= set(rarity.names)
+    rows = prefixes(docs, 5, 80, rarity).collect()
+    assert not any(set(np.array(r.prefix).view(np.uint64)) & set(common) for r in rows)
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40) if i != 20] + [(3, 3), (5, 4)], "a long, b long")
     got = {r.node: r.component for r in components(links).collect()}
