@@ -1,6 +1,6 @@
 """Store token ids as Arrow files of equal-length sequences.
 
-Documents are encoded in ascending id order, ended by an end id and laid end
+Documents are encoded in ascending id order or one given, ended by an end id and laid end
 to end.  The stream is cut into sequences of ``length`` ids and written in
 the Arrow file format: each record batch holds a fixed-size-list column of
 ids and one of masks (true: a token, false: padding of a file's last
@@ -16,7 +16,7 @@ that ``pyarrow.fs`` opens by URI.
 
 Defined results: a null text counts as empty and gives the end id alone; an
 empty table gives an empty manifest; rows with equal ids stay next to each
-other, ordered by text; other columns are ignored.
+other, ordered by a hash of the text; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -130,9 +130,12 @@ class SequenceFile:
         return {"file": self.name, "n_docs": len(self.sizes), "n_tokens": self.n_tokens}
 
 
-def write_sequences(docs: DataFrame, vocabulary: str, folder: str, length: int = 2048,
-                    end_id: int = 0, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Encode ``docs`` into sequence files below ``folder``; returns the manifest."""
+def write_sequences(docs: DataFrame, vocabulary: str, folder: str, length: int = 2048, end_id: int = 0,
+                    id_column: str = "doc_id", text_column: str = "text", order: F.Column | None = None) -> DataFrame:
+    """Encode ``docs`` into sequence files below ``folder``; returns the manifest.
+
+    Documents are laid out by ``order``, by default their id.
+    """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
@@ -158,8 +161,11 @@ def write_sequences(docs: DataFrame, vocabulary: str, folder: str, length: int =
                                   ("n_docs", pa.int64()), ("n_tokens", pa.int64())]))
 
     spark = docs.sparkSession
-    rows = (docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-            .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
+    place = F.col(id_column) if order is None else order
+    # The hash spreads rows of one place over tasks and still orders them.
+    rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"), place.alias("place"),
+                       F.xxhash64(text_column).alias("tie"))
+    rows = rows.repartitionByRange("place", "tie").sortWithinPartitions("place", "tie").select("doc_id", "text")
     rows.mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest")
     return spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
 
@@ -203,8 +209,8 @@ def encoded_documents(spark: SparkSession, tables_dir: str, vocabulary: str | No
     return store_and_read(documents(spark, tables_dir), vocabulary)
 
 
-def store_and_read(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+def store_and_read(docs: DataFrame, vocabulary: str | None = None, order: F.Column | None = None) -> DataFrame:
     """Write ``docs`` below the shared folder and read every document back."""
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     folder = new_run_dir(docs.sparkSession, "sequences")
-    return read_documents(write_sequences(docs, vocabulary, folder), folder)
+    return read_documents(write_sequences(docs, vocabulary, folder, order=order), folder)
