@@ -16,7 +16,7 @@ def test_stages(spark):
     docs = documents(spark, d)
     columns, kept = docs.columns, [docs.count()]
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, d), "pipeline-test")
+        last, docs = docs, written(stage(spark, docs, d), "pipeline-test")
         kept.append(docs.count())
         if name == "benchmark decontamination":
             items = [normalized(r.text) for r in benchmark(spark, d).collect()]
@@ -24,6 +24,8 @@ def test_stages(spark):
             assert docs.select("doc_id").distinct().count() == kept[-1]
         if name != "token sequences":
             assert docs.columns == columns
+    mixed = last.select("doc_id", "_metadata.file_name", "_metadata.row_index").orderBy("file_name", "row_index").collect()
+    assert [r.doc_id for r in docs.orderBy("start").collect()] == [r.doc_id for r in mixed]
     assert kept[0] > kept[1] > kept[2] > kept[3] > 0.7 * kept[0] and kept[5] == kept[4]
 
 
