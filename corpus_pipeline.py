@@ -8,6 +8,7 @@ earlier stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adtide.llm import decontaminate, mixing, quality, sequences, shingle_join
 from adtide.llm.common import documents, written
@@ -34,8 +35,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token sequences on disk, and where each document lies in them."""
-    return sequences.store_and_read(docs)
+    """Token sequences on disk, and where each document lies in them.
+
+    Documents stay in the order of the mix, which is that of the files and rows they are read from.
+    """
+    file = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).try_cast("long")
+    return sequences.store_and_read(docs, order=F.struct(file.alias("file"), F.col("_metadata.row_index").alias("row")))
 
 
 STAGES = [
