@@ -15,7 +15,8 @@ and the rest are compared in full, once per pair.
 
 Equal sets are one node from the start.  Large groups of near copies would
 still give pairs without end, so each prefix shingle first links its holders
-to one of them, the one with the fewest rare shingles.  Only holders that
+to one of them, the one with the fewest rare shingles, and of these links a
+set first tries a single one.  Only holders that
 are then still in different groups are compared with each other.  No link
 between groups is lost, and no group is spelled out in pairs.
 
@@ -250,6 +251,14 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, pe
             .where(shared * 100 >= (F.size("x") + F.size("y") - shared) * percent).select("a", "b"))
 
 
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` of nodes that are in different groups."""
+    for side in ("a", "b"):
+        named = groups.select(F.col("node").alias(side), F.col("component").alias("_" + side))
+        pairs = pairs.join(named, side, "left").withColumn("_" + side, F.coalesce("_" + side, side))
+    return pairs.where("_a != _b").select("a", "b")
+
+
 def linked_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id``, ``key`` (hash of the row) and ``is_first`` of every row of ``docs``.
 
@@ -268,8 +277,10 @@ def linked_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
 
     # Of a shingle's holders, the one that has it earliest has the fewest rarer ones.
     centre = places.groupBy("shingle").agg(F.min(F.struct("place", "n", "node")).alias("c")).select("shingle", "c.*")
-    pairs = _meeting(places, centre, percent, F.col("a.node") != F.col("b.node"))
-    links = written(_similar(pairs, nodes, docs, words, percent), "shingle-links")
+    pairs = written(_meeting(places, centre, percent, F.col("a.node") != F.col("b.node")), "shingle-meetings")
+    # One comparison for each set joins most groups; only pairs still apart need another.
+    links = written(_similar(pairs.groupBy("b").agg(F.min("a").alias("a")), nodes, docs, words, percent), "shingle-links")
+    links = written(links.unionAll(_similar(_apart(pairs, components(links)), nodes, docs, words, percent)), "shingle-links")
     groups = components(links)
 
     named = places.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
