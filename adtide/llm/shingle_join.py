@@ -54,7 +54,7 @@ from adtide.llm.components import components
 COUNT_BITS = 18
 FREQUENT = 1 << 15
 WANTED_BITS = 24
-PARTS = 16
+PART_BITS = 8  # finer parts tell long texts apart that share no more than a passage
 SETS_AT_ONCE = 500
 MAX_KNOWN_WORDS = 500_000
 SHINGLES_AT_ONCE = 500_000
@@ -179,7 +179,7 @@ def prefixes(docs: DataFrame, words: int, percent: int, rarity: Rarity) -> DataF
                 least = -(-n * percent // 100)  # what a similar set must share with this one
                 kept = found[order[:n - least + 1]]
                 rows.append((doc_id, key, n, set_hash(found), kept.view(np.int64),
-                             np.bincount((found >> np.uint64(60)).astype(np.int64), minlength=PARTS).astype(np.int32)))
+                             np.bincount((found >> np.uint64(64 - PART_BITS)).astype(np.int64), minlength=1 << PART_BITS).astype(np.int32)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[k] for r in rows], kind) for k, kind in enumerate(
                     [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32())])],
