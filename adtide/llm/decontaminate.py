@@ -101,7 +101,8 @@ class Matcher:
                 edits = 0 if item in window else distance(item, window, most)
                 if edits <= most and edits < best.get(which, most + 1):
                     best[which] = edits
-        return {self.items[w][0]: d for w, d in best.items()}
+        # Several texts may share an id: the nearest comes last and stays.
+        return {self.items[w][0]: d for w, d in sorted(best.items(), key=lambda found: -found[1])}
 
 
 def find_items(docs: DataFrame, items: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:

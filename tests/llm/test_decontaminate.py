@@ -36,6 +36,12 @@ def test_distance_and_matches_against_full_table():
         assert Matcher([(1, item)], 0.1).match(text) == ({1: edits} if edits <= most else {})
 
 
+def test_nearest_of_two_texts_under_one_id():
+    near, far = "the quick brown fox", "the quick brown fix"
+    for items in ([(1, near), (1, far)], [(1, far), (1, near)]):
+        assert Matcher(items, 0.1).match(f"see {near} run") == {1: 0}
+
+
 def test_documents_hold_exact_items(spark):
     d = data_dir("sf0.01")
     items = [(r.item_id, normalized(r.text)) for r in benchmark(spark, d).collect()]
