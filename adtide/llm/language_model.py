@@ -24,9 +24,11 @@ from collections import Counter
 from collections.abc import Iterator
 from copy import deepcopy
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +39,8 @@ from adtide.llm.recurrent import MEMBERS, Network, Trainer, score
 END = b"\n"  # no word holds a line feed
 KNOWN_WORDS = 65_536
 ROUNDS = 3
-# Enough texts that a very long one does not leave most lanes empty.
-TEXTS_AT_ONCE = 4096
+# Enough text that a long document does not leave most lanes empty.
+BYTES_AT_ONCE = 16 << 20
 ENDINGS = 28
 SHARED = ("gates", "state", "classes")
 
@@ -49,18 +51,21 @@ def tokens(text: bytes | None) -> list[bytes]:
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parts of batches: each holds one text (the last column) and at most ``BYTES_AT_ONCE`` of others."""
     for batch in batches:
-        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            yield batch.slice(start, TEXTS_AT_ONCE)
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(batch.num_columns - 1)), 0).to_numpy(), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(ends // BYTES_AT_ONCE, prepend=0))
+        for start, end in pairwise(np.unique([0, *cuts, batch.num_rows]).tolist()):
+            yield batch.slice(start, end - start)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word, ending, n`` for every distinct token; ``ending`` is the last byte."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for rows in _rows(batches):
             found: Counter = Counter()
-            for text in batch.column(0):
+            for text in rows.column(0):
                 found.update(tokens(text.as_py()))
             yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())],
                                              names=["word", "n"])
@@ -105,19 +110,20 @@ class Vocabulary:
 
 
 def most_frequent(counts: DataFrame, most: int) -> list:
-    """The most frequent words, at most ``most``, by falling count.
+    """The most frequent words, about ``most``, by falling count.
 
-    Counts are put on a logarithmic scale of a few hundred levels and whole
-    levels are taken from the top, so no task sends words that are not kept.
+    Counts are put on a logarithmic scale of a few hundred levels, which are
+    taken from the top, so no task sends words that are not kept.  Of the
+    level that fits only in part, the hash of a word decides.
     """
     level = F.floor(F.log2("n") * 16)
-    lowest, taken = None, 0
+    wanted, left = F.lit(False), most
     for r in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
-        taken += r["count"]
-        if taken > most:
+        if r["count"] > left:
+            wanted |= (level == r.level) & (F.pmod(F.xxhash64("word"), F.lit(1 << 30)) < int(left / r["count"] * (1 << 30)))
             break
-        lowest = r.level
-    rows = counts.where(level >= lowest).collect() if lowest is not None else []
+        wanted, left = level >= r.level, left - r["count"]
+    rows = counts.where(wanted).collect()
     return sorted(rows, key=lambda r: (-r.n, r.word))
 
 
@@ -179,7 +185,7 @@ def train(docs: DataFrame, words: Vocabulary) -> Network:
             copy = deepcopy(start)
             trainer = Trainer(copy)
             for rows in _rows(batches):
-                texts = [tokens(t.as_py()) for t in rows.column(0)]
+                texts = (tokens(t.as_py()) for t in rows.column(0))
                 trainer.learn([words.symbols(words.places(t), t) for t in texts])
             for i, (new, old, met) in enumerate(zip(_blocks(copy), _blocks(start), _met(copy, trainer))):
                 if met.any():
@@ -210,26 +216,27 @@ def scored(docs: DataFrame, counts: DataFrame, words: Vocabulary, network: Netwo
         row = TaskContext.get().partitionId() << 40
         log_counts, log_sizes = np.log10(words.counts + 1), np.log10(words.sizes)
         for rows in _rows(batches):
-            texts = [tokens(t.as_py()) for t in rows.column(1)]
-            lengths = np.array([len(t) for t in texts])
-            flat = [w for t in texts for w in t]
-            place = words.places(flat)
-            symbol = words.symbols(place, flat)
-            owner = np.repeat(np.arange(len(texts)), lengths)
+            places, symbols, rare = [], [], []
+            for text in rows.column(1):
+                # Of the words themselves only the rare ones are kept.
+                text = tokens(text.as_py())
+                places.append(words.places(text))
+                symbols.append(words.symbols(places[-1], text))
+                rare.append([text[i] for i in np.flatnonzero(places[-1] < 0)])
+            lengths = np.array([len(p) for p in places])
+            place, symbol = np.concatenate(places), np.concatenate(symbols)
+            owner = np.repeat(np.arange(len(places)), lengths)
             logs = np.where(place >= 0, log_counts[place] if len(log_counts) else 0.0, 0.0)
             ending = symbol - words.first_ending
             inside = np.where(ending >= 0, logs - log_sizes[np.maximum(ending, 0)], 0.0)
-            whole = score(network, np.split(symbol, np.cumsum(lengths)[:-1])) / np.log(10)
-            rare = np.flatnonzero(place < 0)
-            per_text = lambda values: np.bincount(owner, values, minlength=len(texts))
-            ends = np.r_[0, np.cumsum(np.bincount(owner[rare], minlength=len(texts)))]
+            whole = score(network, symbols) / np.log(10)
+            per_text = lambda values: np.bincount(owner, values, minlength=len(places))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(row + np.arange(len(texts))), rows.column(0), pa.array(lengths, pa.int64()),
+                [pa.array(row + np.arange(len(places))), rows.column(0), pa.array(lengths, pa.int64()),
                  pa.array(per_text(place >= 0).astype(np.int64)), pa.array(per_text(logs)),
-                 pa.array(whole + per_text(inside)),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array([flat[i] for i in rare], pa.binary()))],
+                 pa.array(whole + per_text(inside)), pa.array(rare, pa.list_(pa.binary()))],
                 names=["row", "doc_id", "n_tokens", "known", "logs", "score", "rare"])
-            row += len(texts)
+            row += len(places)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     rows = written(texts.mapInArrow(run, schema), "model-scores")

@@ -24,7 +24,11 @@ WINDOWS_AT_ONCE = 8
 
 
 class Lanes:
-    """Texts (arrays of symbols) dealt to lanes of similar length, longest lane first."""
+    """Texts (arrays of symbols) dealt to lanes of similar length, longest lane first.
+
+    Lanes lie one after the other and are set side by side a window at a time,
+    so memory follows the words held, not the longest lane.
+    """
 
     def __init__(self, texts: list[np.ndarray], lanes: int = LANES):
         free = [(0, k) for k in range(min(lanes, max(len(texts), 1)))]
@@ -33,24 +37,24 @@ class Lanes:
             length, k = heapq.heappop(free)
             held[k].append(i)
             heapq.heappush(free, (length + len(texts[i]), k))
-        held = [held[k] for _, k in sorted(free, reverse=True)]
-        self.lengths = np.array([sum(len(texts[i]) for i in lane) for lane in held])
-        shape = (int(self.lengths.max(initial=0)), len(held))
-        self.symbols = np.zeros(shape, dtype=np.int64)
-        self.text = np.full(shape, -1, dtype=np.int64)
-        self.starts = np.zeros(shape, dtype=bool)
-        for k, lane in enumerate(held):
-            at = 0
-            for i in lane:
-                end = at + len(texts[i])
-                self.symbols[at:end, k], self.text[at:end, k] = texts[i], i
-                self.starts[at:at + 1, k] = True
-                at = end
-
-    def windows(self, steps: int = STEPS) -> Iterator[tuple[slice, int]]:
-        """Rows of each window and the number of lanes that reach it."""
-        for at in range(0, len(self.symbols), steps):
-            yield slice(at, at + steps), int((self.lengths > at).sum())
+        free.sort(reverse=True)
+        self.lengths = np.array([length for length, _ in free])
+        self.first = np.cumsum(self.lengths) - self.lengths
+        order = [i for _, k in free for i in held[k]]
+        sizes = np.array([len(texts[i]) for i in order], dtype=np.int64)
+        # One more place stands for those after the end of a lane.
+        self.symbols = np.concatenate([*[texts[i] for i in order], [0]]).astype(np.int32)
+        self.text = np.r_[np.repeat(order, sizes), -1].astype(np.int32)
+        self.starts = np.zeros(len(self.text), dtype=bool)
+        self.starts[(np.cumsum(sizes) - sizes)[sizes > 0]] = True
+
+    def windows(self, steps: int = STEPS) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Symbols, text numbers (-1: none) and starts of texts, for the lanes that reach each window."""
+        for at in range(0, int(self.lengths.max()), steps):
+            live = int((self.lengths > at).sum())
+            step = np.arange(at, min(at + steps, self.lengths[0]))[:, None]
+            place = np.where(step < self.lengths[:live], self.first[:live] + step, -1)
+            yield self.symbols[place], self.text[place], self.starts[place]
 
 
 class Network:
@@ -202,10 +206,10 @@ class Trainer:
 
     def learn(self, texts: list[np.ndarray]) -> None:
         lanes = Lanes(texts)
-        state = np.zeros((lanes.symbols.shape[1], UNITS), np.float32)
-        for rows, live in lanes.windows():
-            symbols, real = lanes.symbols[rows, :live], lanes.text[rows, :live] >= 0
-            state, kept = self.network.run(state[:live], symbols, lanes.starts[rows, :live])
+        state = np.zeros((len(lanes.lengths), UNITS), np.float32)
+        for symbols, text, starts in lanes.windows():
+            real = text >= 0
+            state, kept = self.network.run(state[:symbols.shape[1]], symbols, starts)
             _, softmaxes = self.network.log_probabilities(kept[0], symbols)
             self._step(self.network.gradients(symbols, real, kept, softmaxes), int(real.sum()))
         for text in texts:
@@ -235,10 +239,9 @@ class Trainer:
 def score(network: Network, texts: list[np.ndarray]) -> np.ndarray:
     """Natural log probability of the symbols of each whole text."""
     lanes, total = Lanes(texts), np.zeros(len(texts) + 1)
-    state = np.zeros((lanes.symbols.shape[1], UNITS), np.float32)
-    for rows, live in lanes.windows(STEPS * WINDOWS_AT_ONCE):
-        symbols, text = lanes.symbols[rows, :live], lanes.text[rows, :live]
-        state, kept = network.run(state[:live], symbols, lanes.starts[rows, :live])
+    state = np.zeros((len(lanes.lengths), UNITS), np.float32)
+    for symbols, text, starts in lanes.windows(STEPS * WINDOWS_AT_ONCE):
+        state, kept = network.run(state[:symbols.shape[1]], symbols, starts)
         real = text >= 0
         found, _ = network.log_probabilities(kept[0][real], symbols[real])
         total += np.bincount(text[real] + 1, found, minlength=len(texts) + 1)

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
+from adtide.llm import language_model
 from adtide.llm.common import documents
 from adtide.llm.language_model import document_scores, score_documents
-from adtide.llm.recurrent import MEMBERS, UNITS, Network, score
+from adtide.llm.recurrent import MEMBERS, UNITS, Lanes, Network, score
 from tests.conftest import data_dir
 
 CLASSES, WORD_CLASSES = 32, 4
@@ -63,6 +67,35 @@ def test_score_does_not_depend_on_neighbours():
     assert np.allclose(together[:10], alone, rtol=1e-4)
 
 
+def test_long_text_among_short_ones():
+    made, rng = network(), np.random.default_rng(3)
+    texts = [rng.integers(0, SYMBOLS, n) for n in (1_000_000, *[20] * 500)]
+    tracemalloc.start()
+    lanes = Lanes(texts)
+    assert sum(int((text >= 0).sum()) for _, text, _ in lanes.windows(4096)) == sum(map(len, texts))
+    assert tracemalloc.get_traced_memory()[1] < 100e6
+    tracemalloc.stop()
+    whole = score(made, texts)
+    assert np.isclose(whole[1], score(made, texts[1:2])[0], rtol=1e-4) and whole[0] < 1000 * whole[1]
+
+
+def test_batches_are_cut_by_size(monkeypatch):
+    monkeypatch.setattr(language_model, "BYTES_AT_ONCE", 10)
+    for texts in ([b"x" * n for n in (3, 4, 50, 1, 0, 9, 9)], [None, b""], [b"y" * 99], []):
+        batch = pa.record_batch([pa.array(range(len(texts)), pa.int64()), pa.array(texts, pa.binary())], names=["id", "text"])
+        parts = [p.column(1).to_pylist() for p in language_model._rows([batch])]
+        assert [t for p in parts for t in p] == texts
+        assert all(sum(len(t or b"") for t in p[1:]) < 10 for p in parts)
+
+
+def test_frequent_words_when_counts_tie(spark):
+    counts = spark.range(5000).select(F.col("id").cast("string").cast("binary").alias("word"),
+                                      F.when(F.col("id") < 10, 9).otherwise(2).alias("n"))
+    found = language_model.most_frequent(counts, 1000)
+    assert 800 < len(found) < 1200 and {r.n for r in found[:10]} == {9} and {r.n for r in found[10:]} == {2}
+    assert len(language_model.most_frequent(counts, 5000)) == 5000
+
+
 def test_counts_and_held_out_gain(spark):
     texts = {r.doc_id: r.text or "" for r in documents(spark, data_dir("sf0.1")).select("doc_id", "text").collect()}
     split = {i: [*t.encode().lower().split(), None] for i, t in texts.items()}
