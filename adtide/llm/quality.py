@@ -10,11 +10,11 @@ distribution first, so the lower half tells the usual spread.  A group without
 outliers therefore loses nothing, whatever its style.
 
 The sketches of a language's sources merge into one for the language, and
-those into one for all documents.  A group of fewer than ``MIN_GROUP``
-documents takes the limits of the next larger one.  So does, measure by
-measure, a group in which most documents lie beyond those limits but some do
-not: it is a mixture with poor texts, where a group with a style of its own
-would lie beyond them as a whole.
+those into one for all documents.  The fewer documents a group has, the more
+its limits lean to those of the next larger one.  Measure by measure, a group
+in which most documents lie beyond the larger one's limits but some do not
+takes those limits: it is a mixture with poor texts, where a group with a
+style of its own would lie beyond them as a whole.
 Two fixed rules remain for texts that are
 bad in any company: under ten words, or a fifth of the words in repeated
 five-word windows.
@@ -40,8 +40,8 @@ WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 WIDTH = 6.0
-# Fewer documents do not tell what is usual for them.
-MIN_GROUP = 20
+# With this many documents a group's own limits weigh as much as the larger group's.
+EVEN_GROUP = 10
 # This share of documents within the larger group's limits makes a group a mixture.
 MIXED = 0.1
 # How far above its group's median a measure must lie at least to count as odd.
@@ -144,12 +144,15 @@ def _own_limits(sketches: DataFrame, keys: list[str], width: float) -> DataFrame
 
 
 def _with_larger(groups: DataFrame, larger: DataFrame, keys: list[str], on: F.Column | None) -> DataFrame:
-    """``keys`` and ``max_<measure>``: a group's own limits, or those of the larger group where its own say little."""
+    """``keys`` and ``max_<measure>``: a group's own limits, drawn to those of the larger group where its own say little."""
+    n = F.col("n").cast("double")
+    weight = n * n / (n * n + EVEN_GROUP ** 2)
     limits = []
     for name in MARGINS:
         of_larger = F.col(f"_{name}")
         mixed = (F.col(f"{name}.middle") > of_larger) & (F.col(f"{name}.low") <= of_larger)
-        limits.append(F.when((F.col("n") < MIN_GROUP) | mixed, of_larger).otherwise(F.col(f"{name}.own")).alias(f"max_{name}"))
+        own = of_larger + weight * (F.col(f"{name}.own") - of_larger)
+        limits.append(F.when(mixed, of_larger).otherwise(own).alias(f"max_{name}"))
     return groups.join(F.broadcast(larger), on).select(*keys, *limits)
 
 

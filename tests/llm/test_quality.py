@@ -62,6 +62,17 @@ def test_thresholds_follow_the_group(spark):
     assert judge(docs.limit(0)).count() == 0
 
 
+def test_small_groups_with_a_style_of_their_own(spark):
+    plain_text = " ".join(f"word{i}" for i in range(40))
+    marked = " ".join(f"|w{i}" for i in range(40))
+    sizes = {f"tables{n}": n for n in (1, 18, 19, 20, 21)}
+    rows = [(plain_text, "en", "prose")] * 300 + [(marked, "en", source) for source, n in sizes.items() for _ in range(n)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    kept = {r.source: r["count"] for r in judge(docs).where("kept").join(docs.select("doc_id", "source"), "doc_id")
+            .groupBy(docs.source).count().collect()}
+    assert kept == {"prose": 300, "tables18": 18, "tables19": 19, "tables20": 20, "tables21": 21}
+
+
 def test_poor_texts_fail_however_common(spark):
     plain_text = " ".join(f"word{i}" for i in range(40))
     marked = " ".join(f"|||w{i}" for i in range(40))
