@@ -33,8 +33,11 @@ PARSED = "message string, own string, passages array<struct<level:int,hash:strin
 
 
 def passage_hash(text: str) -> str:
-    """Hash of a passage's words: case, spacing and punctuation do not matter."""
-    return hashlib.sha256(" ".join(re.findall(r"\w+", text.lower())).encode()).hexdigest()[:32]
+    """Hash of a passage's words: case, spacing and punctuation do not matter.
+
+    A passage without words is told by its signs.
+    """
+    return hashlib.sha256(" ".join(re.findall(r"\w+", text.lower()) or text.split()).encode()).hexdigest()[:32]
 
 
 def parse(text: str | None) -> tuple[str, list[dict]]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from adtide.llm.quotes import conversations, parse, passage_hash
 
 SCHEMA = "archive string, message string, sent long, role string, text string, depth string"
@@ -48,6 +50,31 @@ def test_repeated_words_belong_to_their_latest_writer(spark):
     assert all(got[f"{i + 2}"][:3] == (f"{i}", 2, f"{i + 1}") for i in range(0, 400, 4))
 
 
+def test_signs_alone_are_told_apart(spark):
+    rows = [("a", "1", 1, "user", "!!!"), ("a", "2", 2, "user", "???"), ("a", "3", 3, "user", "> !!!\nWhat?")]
+    assert found(spark, rows)["3"][:3] == ("1", 1, "1")
+
+
+def test_replies_equal_a_plain_loop(spark):
+    """Random archives: every parent is found by looking through all earlier messages."""
+    rng = random.Random(5)
+    words = ["yes", "no", "!!!", "???", "maybe so", "Yes."]
+    rows = []
+    for i in range(300):
+        text = "\n\n".join("> " * rng.choice([0, 0, 1, 2]) + rng.choice(words) for _ in range(rng.randint(1, 4)))
+        rows.append((rng.choice("ab"), f"{i:03}", i // 2, "user", text))
+    passages = {r[1]: [(p["level"], p["hash"]) for p in parse(r[4])[1]] for r in rows}
+    expected = {}
+    for archive, message, sent, _, _ in rows:
+        best = None
+        for level, quoted in passages[message]:
+            writers = [(r[2], r[1]) for r in rows if r[0] == archive and r[2] < sent and (0, quoted) in passages[r[1]]]
+            if level and writers:
+                best = max(best or (-99,), (-level, *max(writers)))
+        expected[message] = best and best[2]
+    assert {m: parent for m, (_, _, parent, _) in found(spark, rows).items()} == expected
+
+
 def test_long_chain(spark):
     rows = [("a", f"{i:03}", i, "user", f"text {i}\n> text {i - 1}") for i in range(37)]
     got = found(spark, rows)
