@@ -83,9 +83,11 @@ class UrlModel:
         """Add ``model_verdict`` to rows with ``url, host, path``."""
         if self.trees is None:
             return urls.withColumn("model_verdict", F.lit("block" if self.only_label else "allow"))
-        scored = self.trees.transform(with_features(urls, self.suffixes))
+        # The caller's columns travel in one of their own, so their names cannot clash with those of features.
+        rows = urls.select("url", "host", "path", F.struct("*").alias("row"))
+        scored = self.trees.transform(with_features(rows, self.suffixes))
         verdict = F.when(F.col("prediction") == 1, "block").otherwise("allow")
-        return scored.select(*urls.columns, verdict.alias("model_verdict"))
+        return scored.select("row.*", verdict.alias("model_verdict"))
 
 
 def train(labelled: DataFrame, most: int = LABELLED_URLS) -> UrlModel:

@@ -51,6 +51,14 @@ def test_model_on_hosts_it_has_not_seen(spark):
     assert any(r.label for r in judged) and sum(right) > 0.95 * len(right)
 
 
+def test_clashing_column_names(spark):
+    rows = spark.createDataFrame([(f"x://{h}.b/c{i}", int(h == "q-q")) for h in ("a", "q-q") for i in range(20)], "url string, label int")
+    urls = rows.select("url", *[F.lit(7).alias(c) for c in ("depth", "features", "suffix", "row", "prediction", "label")])
+    judged = train(rows).judge(with_parts(urls))
+    assert judged.columns == [*urls.columns, "host", "path", "model_verdict"]
+    assert all(r.depth == r.features == r.row == 7 and (r.model_verdict == "block") == ("q-q" in r.url) for r in judged.collect())
+
+
 def test_odd_labels(spark):
     rows = spark.createDataFrame([("x://a.b/c", 1), (None, 0), ("x://a.b/c", 1)], "url string, label int")
     urls = with_parts(spark.createDataFrame([(None,), ("x://q.r",)], "url string"))
