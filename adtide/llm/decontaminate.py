@@ -24,8 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtide.llm.common import documents, row_key
+from adtide.llm.common import documents, row_key, written
 
+# Up to this many keys of rows to drop (about 60 MB in memory) are sent to every executor; more are joined by a shuffle.
+KEYS_TO_SEND = 1_000_000
 ERROR_RATE = 0.05
 ITEM_CHARS_PER_BLOCK = 4_000_000
 
@@ -132,7 +134,9 @@ def find_items(docs: DataFrame, items: DataFrame, error_rate: float = ERROR_RATE
 def without_items(docs: DataFrame, items: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
     """Rows of ``docs`` that contain no item; columns unchanged."""
     keyed = docs.select(row_key(docs).alias("doc_id"), "text")
-    found = find_items(keyed, items, error_rate).select(F.col("doc_id").alias("_key")).distinct()
+    found = written(find_items(keyed, items, error_rate).select(F.col("doc_id").alias("_key")).distinct(), "item-holders")
+    if found.count() <= KEYS_TO_SEND:
+        found = F.broadcast(found)  # the texts then stay where they are
     return docs.join(found, row_key(docs) == F.col("_key"), "left_anti")
 
 
