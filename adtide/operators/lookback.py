@@ -130,3 +130,18 @@ class Enriched:
         u = self.unmatched.select(F.lit("unmatched").alias("outcome"), "value", "pday", "phour")
         r = self.rejected.select("outcome", "value", "pday", "phour")
         return m.unionByName(u).unionByName(r)
+
+
+def latest_bid(events: DataFrame, bids: DataFrame, min_lag: int = MIN_LAG, max_lag: int = MAX_LAG) -> DataFrame:
+    """Each distinct event line once, with the latest bid of its window (``value, pday, phour, bid``).
+
+    Equal lines are one event of the earliest hour they landed in.  Among bids
+    of one hour the greatest record counts; ``bid`` is null without a match.
+    Bids are reduced to one per id and hour before events meet them, so ids
+    that many lines share build no pairs.
+    """
+    first = F.min(F.struct("pday", "phour")).alias("first")
+    lines = events.groupBy("bid_uuid", "value").agg(first).select("bid_uuid", "value", "first.pday", "first.phour")
+    latest = (bids_by_event_hour(bids, events, min_lag, max_lag).groupBy("bid_uuid", "_hour")
+              .agg(F.max(F.struct("bid_pday", "bid_phour", "bid"))["bid"].alias("bid")))
+    return _with_hour(lines).join(latest, ["bid_uuid", "_hour"], "left").select("value", "pday", "phour", "bid")

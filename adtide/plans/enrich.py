@@ -295,6 +295,11 @@ def sink_unmatched_text(spark: SparkSession, tables_dir: str,
     return read_written_lines(spark, u).where(ptime_of("pday", "phour") == hour)
 
 
+def single_bid_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For billing: every distinct event of all hours once, with its latest video bid."""
+    return lb.latest_bid(_all_events(spark, tables_dir), _all_video_bids(spark, tables_dir))
+
+
 def rejected_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every malformed line of both logs with its reason; written apart too."""
     from adtide.operators.parse import rejected_log_lines as _rejected
@@ -409,6 +414,14 @@ FROM j WHERE bid IS NOT NULL AND pday = '20260301' AND phour = '01'"""
 SINK_UNMATCHED_TEXT_SQL = LOGS_SQL + """SELECT value, pday, phour
 FROM j WHERE bid IS NULL AND pday = '20260301' AND phour = '01'"""
 
+SINGLE_BID_ENRICHMENT_SQL = LOGS_SQL + """SELECT value, pday, phour, bid FROM (
+  SELECT e.value, e.pday, e.phour, vb.bid,
+    row_number() OVER (PARTITION BY e.value ORDER BY vb.bid_hr DESC NULLS LAST, vb.bid DESC) AS place
+  FROM (SELECT bid_uuid, value, min(pday || phour)[1:8] AS pday, min(pday || phour)[9:10] AS phour
+        FROM ev WHERE bid_uuid IS NOT NULL GROUP BY bid_uuid, value) e
+  LEFT JOIN vb ON e.bid_uuid = vb.bid_uuid AND vb.bid_hr BETWEEN {h} - 3 AND {h})
+WHERE place = 1""".replace("{h}", _hour_sql("e.pday", "e.phour"))
+
 REJECTED_LOG_LINES_SQL = LOGS_SQL + """SELECT 'event' AS log, 'no_bid_id' AS reason, value, pday, phour, file_name
 FROM ev WHERE bid_uuid IS NULL
 UNION ALL

@@ -247,3 +247,18 @@ def test_lzo_text_round_trip(spark, tmp_root):
     got = read_text_log(spark, tmp_root + "/lzo", "2026030101", pattern="part*.lzo",
                         codecs=LZO_CODECS)
     assert sorted((r.value, r.pday, r.phour) for r in got.collect()) == sorted(rows)
+
+
+def test_latest_bid_counts_once(spark):
+    # Made-up events and bids.
+    events = spark.createDataFrame(
+        [("a", "e1", "20260301", "00"), ("a", "e1", "20260228", "23"), ("a", "e1", "20260228", "23"),
+         ("a", "e2", "20260301", "03"), ("", "e3", "20260301", "01"), ("b", "e4", "20260301", "01")],
+        "bid_uuid string, value string, pday string, phour string")
+    bids = spark.createDataFrame(
+        [("a", "z", "20260228", "20"), ("a", "m", "20260228", "23"), ("a", "n", "20260228", "23"), ("a", "y", "20260301", "00"),
+         ("", "x", "20260301", "01"), ("", "x", "20260301", "01"), ("b", "late", "20260301", "02"), ("b", "old", "20260228", "21")],
+        "bid_uuid string, bid string, pday string, phour string")
+    got = sorted(tuple(r) for r in lb.latest_bid(events, bids).collect())
+    assert got == [("e1", "20260228", "23", "n"), ("e2", "20260301", "03", "y"), ("e3", "20260301", "01", "x"),
+                   ("e4", "20260301", "01", None)]

@@ -27,6 +27,7 @@ CASES = [
     (enrich.sink_matched_text, enrich.SINK_MATCHED_TEXT_SQL),
     (enrich.sink_unmatched_text, enrich.SINK_UNMATCHED_TEXT_SQL),
     (enrich.rejected_log_lines, enrich.REJECTED_LOG_LINES_SQL),
+    (enrich.single_bid_enrichment, enrich.SINGLE_BID_ENRICHMENT_SQL),
     (rollup.sum_measures, rollup.SUM_MEASURES_SQL),
     (rollup.merge_tag_names, rollup.MERGE_TAG_NAMES_SQL),
     (rollup.day_level_rollup, rollup.DAY_LEVEL_ROLLUP_SQL),
