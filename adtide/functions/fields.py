@@ -28,11 +28,15 @@ BID_ID_IN_BID = ((GROUP_SEP, 1), (FIELD_SEP, 0))
 EXCHANGE_IN_BID = ((GROUP_SEP, 0), (FIELD_SEP, 1))
 PRICE_IN_BID = ((GROUP_SEP, 1), (FIELD_SEP, 1))
 SLOT_SIZE_IN_BID = ((GROUP_SEP, 7), (FIELD_SEP, 2))
+USER_IN_BID = ((GROUP_SEP, 8), (FIELD_SEP, 0))
 WIN_FLAG = ((RECORD_SEP, 2), (GROUP_SEP, 0), (FIELD_SEP, 0))
 SETTLE_PRICE = ((RECORD_SEP, 2), (GROUP_SEP, 0), (FIELD_SEP, 1))
 SLOT_GROUP_IN_BID = ((GROUP_SEP, 7),)
 SLOT_TYPE_IN_SLOT = ((FIELD_SEP, 1),)
 
+# Bid ids that say nothing about who was shown the ad: many viewers share them.
+SHARED_BID_IDS = ("", "00000000-0000-0000-0000-000000000000")
+
 
 def split_keep(col: Column | str, sep: str) -> Column:
     """Split on a literal separator, keeping trailing empty pieces."""

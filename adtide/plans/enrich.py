@@ -206,20 +206,30 @@ def enrich_events_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_enriched(spark, m, u, r)
 
 
-def rerun_enriched_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rerun_into_store(spark: SparkSession, tables_dir: str) -> tuple[str, str, list[str]]:
     """Rerun all event hours into a store that holds an earlier run's lines.
 
-    Returns the whole store afterwards: the rerun hours hold the new lines
-    alone, all other hours what they held before.
+    Returns the roots of its matched and unmatched lines and the rerun hours.
     """
     stored = tb.table(spark, tables_dir, "enriched_prev")
     m, u, _ = _run_roots(spark, "rerun")
     for outcome, root in (("matched", m), ("unmatched", u)):
         write_hour_lines(stored.where(F.col("outcome") == outcome), root)
+    return m, u, enrich_all_hours(spark, tables_dir, m, u)
+
+
+def enrich_all_hours(spark: SparkSession, tables_dir: str, matched_root: str, unmatched_root: str) -> list[str]:
+    """Enrich every event hour present into the given roots; returns these hours."""
     event_lines, impression_lines = _logs(spark, tables_dir)
     hours = event_hours(take_files(event_lines, EVENT_FILES))
     if hours:
-        run_enrich(event_lines, impression_lines, hours[0], hours[-1], m, u)
+        run_enrich(event_lines, impression_lines, hours[0], hours[-1], matched_root, unmatched_root)
+    return hours
+
+
+def rerun_enriched_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole store after a rerun: new lines alone in rerun hours, earlier ones in all others."""
+    m, u, _ = rerun_into_store(spark, tables_dir)
     return read_enriched(spark, m, u)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from adtide.plans import bid_store, enrich, incremental, publish, republish, rollup, runs, scans
-from adtide.reports import logs, matching, report, viewers
+from adtide.reports import identities, logs, matching, outputs, report, viewers, win_rates
 from adtide.streaming import enrich as stream_enrich
 from adtide.streaming import publish as stream_publish
 from adtide.streaming import rollup as stream_rollup
@@ -62,6 +62,9 @@ CASES = [
     (matching.orphan_video_bids, matching.ORPHAN_VIDEO_BIDS_SQL),
     (matching.unmatched_reasons, matching.UNMATCHED_REASONS_SQL),
     (matching.rematch_unmatched_events, matching.REMATCH_UNMATCHED_EVENTS_SQL),
+    (outputs.enrich_stale_hour_outputs, outputs.STALE_HOUR_OUTPUTS_SQL),
+    (identities.linked_viewer_ids, identities.LINKED_VIEWER_IDS_SQL),
+    (win_rates.win_rate_curve, win_rates.WIN_RATE_CURVE_SQL),
     (logs.slot_type_mix, logs.SLOT_TYPE_MIX_SQL),
     (logs.hour_completeness, logs.HOUR_COMPLETENESS_SQL),
     (logs.log_file_inventory, logs.LOG_FILE_INVENTORY_SQL),
