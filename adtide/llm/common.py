@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtide.session import new_run_dir
-
 # A word is a run of characters other than space, tab, line feed, vertical
 # tab, form feed and carriage return: what bytes.split() yields.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -16,17 +14,6 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
 
 
-def written(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` below the shared folder and read it back.
-
-    The copy survives lost executors and cuts the lineage, so later stages
-    never repeat the work behind ``df``.
-    """
-    path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def row_key(docs: DataFrame) -> F.Column:
     """Hash of a whole row, by which verdicts on rows are applied: ids may be null or repeated."""
     # Hashes pass over nulls, so these are marked.

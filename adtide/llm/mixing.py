@@ -22,7 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adtide.llm.common import documents, row_key, word_count, written
+from adtide.llm.common import documents, row_key, word_count
+from adtide.session import written
 
 # Documents of one source whose running total is computed together.
 DOCS_PER_BUCKET = 1_000

@@ -29,8 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adtide.llm.common import written
-from adtide.session import new_run_dir
+from adtide.session import new_run_dir, written
 
 SCALE = 64
 PIVOTS = 12

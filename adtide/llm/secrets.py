@@ -19,8 +19,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adtide.llm.common import documents, written
-from adtide.session import new_run_dir
+from adtide.llm.common import documents
+from adtide.session import new_run_dir, written
 
 
 @dataclass(frozen=True)
