@@ -109,17 +109,24 @@ def parents(passages: DataFrame) -> DataFrame:
 
 
 def _depths(links: DataFrame) -> DataFrame:
-    """``message, root, depth`` by doubling the distance each message looks up at every step."""
+    """``message, root, depth`` by doubling the distance each message looks up at every step.
+
+    A message that has reached its root stays as a place where others look,
+    but looks no further, so later steps join those of long conversations only.
+    """
     rows = written(links.select("message", F.coalesce("parent", "message").alias("root"),
                                 F.col("parent").isNotNull().cast("int").alias("depth")), "quote-links")
-    while True:
-        above = rows.where("depth > 0").select(F.col("message").alias("root"), F.col("root").alias("_root"),
-                                               F.col("depth").alias("_depth"))
-        if not rows.join(above, "root", "left_semi").take(1):
-            return rows
-        rows = written(rows.join(above, "root", "left").select(
+    found, climbing = rows.where("depth = 0"), rows.where("depth > 0")
+    while climbing.take(1):
+        above = found.unionAll(climbing).where("depth > 0").select(
+            F.col("message").alias("root"), F.col("root").alias("_root"), F.col("depth").alias("_depth"))
+        step = written(climbing.join(above, "root", "left").select(
             "message", F.coalesce("_root", "root").alias("root"),
-            (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth")), "quote-links")
+            (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"), F.col("_root").isNotNull().alias("moved")),
+            "quote-links")
+        found = found.unionAll(step.where("NOT moved").drop("moved"))
+        climbing = step.where("moved").drop("moved")
+    return found
 
 
 def conversations(messages: DataFrame) -> DataFrame:
