@@ -123,6 +123,22 @@ def write_orc_days(rows: DataFrame, root: str, partition_by: str = "client_id",
         rows.unpersist()
 
 
+def write_sorted_days(rows: DataFrame, root: str, sort_by: str) -> None:
+    """Write rows as ORC under ``<root>/pday=``, those of near ``sort_by`` values side by side.
+
+    The number of files follows the amount of data, not the number of values,
+    and readers of one value skip the others by the files' statistics.  The
+    hash lets a frequent value take several files and tasks.
+    """
+    # Ranges are found in a pass of its own: keep the rows rather than compute them twice.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (rows.repartitionByRange("pday", sort_by, F.xxhash64(*rows.columns)).sortWithinPartitions("pday", sort_by)
+             .write.partitionBy("pday").orc(root))
+    finally:
+        rows.unpersist()
+
+
 def read_orc_days(spark: SparkSession, root: str, schema: T.StructType,
                   columns: tuple[str, ...]) -> DataFrame:
     """Read a day-partitioned ORC store back with the given column types.

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adtide.sinks.files import write_orc_days
+from adtide.sinks.files import write_sorted_days
 
 VERSION_SCHEMA = "day string, run string"
 
@@ -75,12 +75,12 @@ def add_version(rows: DataFrame, root: str, days: list[str] | None = None, parti
     """Store ``rows`` as the new content of their days; all other days stay.  Returns the new version.
 
     ``days`` also lists days that were computed but may have no rows: these
-    are empty in the new version.
+    are empty in the new version.  Within a day, rows with near values of ``partition_by`` share files.
     """
     spark = rows.sparkSession
     version, kept = version_days(spark, root)
     run = uuid.uuid4().hex
-    write_orc_days(rows, f"{root}/data/run={run}", partition_by)
+    write_sorted_days(rows, f"{root}/data/run={run}", partition_by)
     folders = _path(spark, f"{root}/data/run={run}/pday=*")
     found = folders.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folders) or []
     for day in days or []:

@@ -72,3 +72,12 @@ def test_of_two_runs_at_once_the_second_fails(spark, store, monkeypatch):
         rp.rerun_into_store(report, "20180301", "20180302", root)
     monkeypatch.undo()
     assert tags(rp.store_version(spark, root)) == NEW
+
+
+def test_files_of_a_version_do_not_follow_the_number_of_clients(spark, tmp_root):
+    rows = [report_row("20180228", "09", "web", "1.00", 1, 1, "a", client=c) for c in [None, *range(200)]]
+    fresh = rp.daily_rollup_of(spark.createDataFrame(rows, REPORT), "20180228")
+    versions.add_version(fresh, tmp_root)
+    stored = rp.store_version(spark, tmp_root)
+    assert len(stored.inputFiles()) <= 4
+    assert sorted(stored.collect(), key=str) == sorted(fresh.collect(), key=str)
