@@ -81,3 +81,12 @@ def test_files_of_a_version_do_not_follow_the_number_of_clients(spark, tmp_root)
     stored = rp.store_version(spark, tmp_root)
     assert len(stored.inputFiles()) <= 4
     assert sorted(stored.collect(), key=str) == sorted(fresh.collect(), key=str)
+
+
+def test_files_of_a_merge_do_not_follow_the_number_of_clients(spark, store):
+    _, root = store
+    rows = [report_row("20180228", "10", "web", "1.00", 1, 1, "a", client=c) for c in range(200)]
+    rp.merge_into_store(rp.daily_rollup_of(spark.createDataFrame(rows, REPORT), "20180228"), root)
+    merged = rp.store_version(spark, root)
+    assert len(merged.inputFiles()) <= 8
+    assert tags(merged) == sorted([*OLD, *[("20180228", c, "a") for c in range(200)]])
