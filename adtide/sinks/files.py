@@ -40,6 +40,29 @@ def _files(spark: SparkSession, patterns: list[str]) -> set[str]:
     return {f for f in found if not f.rsplit("/", 1)[1].startswith(("_", "."))}
 
 
+def _clear(spark: SparkSession, files: set[str], kind: str, schema: str | T.StructType) -> None:
+    """Overwrite files with an empty table.
+
+    Spark writes the empty table to the first folder; the files of the others
+    get copies of it, which takes no Spark job.
+    """
+    fs, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    folders: dict[str, list[str]] = {}
+    for file in sorted(files):
+        folders.setdefault(file.rsplit("/", 1)[0], []).append(file)
+    ending = lambda file: file.rsplit(".", 1)[-1]  # compressed text is told by it
+    empty: dict[str, str] = {}
+    for folder, held in folders.items():
+        if not {ending(f) for f in held} <= empty.keys():
+            spark.createDataFrame([], schema).write.mode("overwrite").format(kind).save(folder)
+            empty |= {ending(f): f for f in _files(spark, [f"{folder}/*"])}
+            continue
+        for file in held:
+            source, target = fs.Path(empty[ending(file)]), fs.Path(file)
+            system = target.getFileSystem(conf)
+            fs.FileUtil.copy(system, source, system, target, False, True, conf)
+
+
 @contextmanager
 def replacing(spark: SparkSession, folders: list[str], kind: str, schema: str | T.StructType) -> Iterator[None]:
     """Let the writes inside replace all output below ``folders`` (glob patterns).
@@ -51,8 +74,8 @@ def replacing(spark: SparkSession, folders: list[str], kind: str, schema: str |
     patterns = [f"{f}/*" for f in folders]
     before = _files(spark, patterns)
     yield
-    for folder in sorted({f.rsplit("/", 1)[0] for f in before & _files(spark, patterns)} if before else ()):
-        spark.createDataFrame([], schema).write.mode("overwrite").format(kind).save(folder)
+    if before:
+        _clear(spark, before & _files(spark, patterns), kind, schema)
 
 
 ROWS_PER_FILE = 2_000_000

@@ -6,7 +6,7 @@ import glob
 
 from pyspark.sql import functions as F
 
-from adtide.sinks.files import write_hour_lines, write_orc_days
+from adtide.sinks.files import replacing, write_hour_lines, write_orc_days
 from adtide.sinks.messages import build_messages
 
 
@@ -53,3 +53,21 @@ def test_kafka_send_needs_the_kafka_package(spark):
         assert "kafka" in str(exc).lower()
     except Exception as exc:   # a broker error means the package is present
         pytest.skip(f"kafka package present: {type(exc).__name__}")
+
+
+def test_stale_folders_are_cleared_without_a_job_each(spark, tmp_root):
+    def store(first, last):
+        write_orc_days(spark.range(first, last).select(F.lit("20260301").alias("pday"), F.col("id").alias("client_id"),
+                                                       F.col("id").alias("imp")), tmp_root)
+
+    def jobs(first, last, group):
+        store(0, 60)
+        spark.sparkContext.setJobGroup(group, group)
+        with replacing(spark, [tmp_root + "/pday=20260301/*"], "orc", "imp bigint"):
+            store(first, last)
+        spark.sparkContext.setJobGroup("", "")
+        back = spark.read.schema("imp bigint, pday string, client_id bigint").orc(tmp_root)
+        assert sorted(r.client_id for r in back.collect()) == [*range(first, last)]
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(20, 60, "many-stale") <= jobs(0, 60, "none-stale") + 3
