@@ -1,7 +1,7 @@
 """Store token ids as Arrow files of equal-length sequences.
 
-Documents are encoded in ascending id order or one given, ended by an end id and laid end
-to end.  The stream is cut into sequences of ``length`` ids and written in
+Documents are encoded in ascending id order, one given or the one they are
+stored in, ended by an end id and laid end to end.  The stream is cut into sequences of ``length`` ids and written in
 the Arrow file format: each record batch holds a fixed-size-list column of
 ids and one of masks (true: a token, false: padding of a file's last
 sequence).  Both are flat buffers, so a trainer that maps a file into memory
@@ -42,7 +42,7 @@ from adtide.session import new_run_dir
 SEQUENCES_PER_BATCH = 64
 TOKENS_PER_FILE = 8_000_000
 TEXTS_AT_ONCE = 256
-MANIFEST = "file string, part int, number int, n_docs long, n_tokens long"
+MANIFEST = "file string, part long, number long, n_docs long, n_tokens long"
 
 
 class Encoder:
@@ -131,41 +131,52 @@ class SequenceFile:
 
 
 def write_sequences(docs: DataFrame, vocabulary: str, folder: str, length: int = 2048, end_id: int = 0,
-                    id_column: str = "doc_id", text_column: str = "text", order: F.Column | None = None) -> DataFrame:
+                    id_column: str = "doc_id", text_column: str = "text", order: F.Column | None = None,
+                    stored: tuple[F.Column, F.Column] | None = None) -> DataFrame:
     """Encode ``docs`` into sequence files below ``folder``; returns the manifest.
 
-    Documents are laid out by ``order``, by default their id.
+    Documents are laid out by ``order``, by default their id.  Those that
+    already lie in the right order are encoded where they lie, without a
+    shuffle of their texts: ``stored`` gives the number of a document's file
+    and its row there.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        tokens, out, done = encoder(vocabulary), None, []
+        tokens, out, done, count, follows = encoder(vocabulary), None, [], 0, None
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 rows = batch.slice(start, TEXTS_AT_ONCE)
                 texts = [t or "" for t in rows.column(1).to_pylist()]
-                for doc_id, ids in zip(rows.column(0).to_pylist(), tokens.encode(texts, end_id)):
+                places = (zip(rows.column(2).to_pylist(), rows.column(3).to_pylist()) if rows.num_columns > 2
+                          else ((part, count + i) for i in range(rows.num_rows)))
+                count += rows.num_rows
+                for doc_id, ids, place in zip(rows.column(0).to_pylist(), tokens.encode(texts, end_id), places):
+                    # A task may read parts of several files, in any order.
+                    if out is not None and (place != follows or out.n_tokens >= TOKENS_PER_FILE):
+                        done.append(first | out.close())
+                        out = None
                     if out is None:
                         name = f"part-{part:05d}-{len(done):04d}.arrow"
-                        out = SequenceFile(folder, name, length, tokens.type)
+                        out, first = SequenceFile(folder, name, length, tokens.type), dict(zip(("part", "number"), place))
                     out.add(doc_id, ids)
-                    if out.n_tokens >= TOKENS_PER_FILE:
-                        done.append(out.close())
-                        out = None
+                    follows = place[0], place[1] + 1
         if out is not None:
-            done.append(out.close())
+            done.append(first | out.close())
         if done:
             yield pa.RecordBatch.from_pylist(
-                [d | {"part": part, "number": i} for i, d in enumerate(done)],
-                schema=pa.schema([("file", pa.string()), ("part", pa.int32()), ("number", pa.int32()),
-                                  ("n_docs", pa.int64()), ("n_tokens", pa.int64())]))
+                done, schema=pa.schema([("file", pa.string()), ("part", pa.int64()), ("number", pa.int64()),
+                                        ("n_docs", pa.int64()), ("n_tokens", pa.int64())]))
 
     spark = docs.sparkSession
-    place = F.col(id_column) if order is None else order
-    # The hash spreads rows of one place over tasks and still orders them.
-    rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"), place.alias("place"),
-                       F.xxhash64(text_column).alias("tie"))
-    rows = rows.repartitionByRange("place", "tie").sortWithinPartitions("place", "tie").select("doc_id", "text")
+    columns = [F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")]
+    if stored:
+        rows = docs.select(*columns, *[c.cast("long").alias(name) for c, name in zip(stored, ("part", "number"))])
+    else:
+        place = F.col(id_column) if order is None else order
+        # The hash spreads rows of one place over tasks and still orders them.
+        rows = docs.select(*columns, place.alias("place"), F.xxhash64(text_column).alias("tie"))
+        rows = rows.repartitionByRange("place", "tie").sortWithinPartitions("place", "tie").select("doc_id", "text")
     rows.mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest")
     return spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
 
@@ -183,7 +194,7 @@ def open_sequences(folder: str, file: str) -> tuple[pa.ipc.RecordBatchFileReader
 def read_documents(manifest: DataFrame, folder: str) -> DataFrame:
     """Every stored document: ``doc_id, start`` (ids before it), ``n_tokens, ids_crc32``."""
     files = manifest.withColumn("before", F.coalesce(
-        F.sum("n_tokens").over(Window.orderBy("part", "number").rowsBetween(
+        F.sum("n_tokens").over(Window.orderBy("part", "number", "file").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,8 +220,8 @@ def encoded_documents(spark: SparkSession, tables_dir: str, vocabulary: str | No
     return store_and_read(documents(spark, tables_dir), vocabulary)
 
 
-def store_and_read(docs: DataFrame, vocabulary: str | None = None, order: F.Column | None = None) -> DataFrame:
-    """Write ``docs`` below the shared folder and read every document back."""
+def store_and_read(docs: DataFrame, vocabulary: str | None = None, **layout) -> DataFrame:
+    """Write ``docs`` below the shared folder, in id order or another ``layout``, and read every document back."""
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     folder = new_run_dir(docs.sparkSession, "sequences")
-    return read_documents(write_sequences(docs, vocabulary, folder, order=order), folder)
+    return read_documents(write_sequences(docs, vocabulary, folder, **layout), folder)

@@ -38,10 +38,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token sequences on disk, and where each document lies in them.
 
-    Documents stay in the order of the mix, which is that of the files and rows they are read from.
+    Documents stay in the order of the mix, which is that of the files and rows they are read from, so
+    their texts are not shuffled again.
     """
     file = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).try_cast("long")
-    return sequences.store_and_read(docs, order=F.struct(file.alias("file"), F.col("_metadata.row_index").alias("row")))
+    return sequences.store_and_read(docs, stored=(file, F.col("_metadata.row_index")))
 
 
 STAGES = [

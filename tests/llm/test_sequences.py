@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from adtide.llm.common import documents
@@ -41,6 +42,25 @@ def test_given_order(spark):
     assert [-r.doc_id % 5 for r in got] == sorted(-i % 5 for i in range(20))
 
 
+def test_stored_order_needs_no_shuffle_of_texts(spark, tmp_root):
+    # Few bytes a task, so files are read in parts and one task reads parts of several files.
+    made = spark.range(0, 3000, 1, 3).select(F.pmod(F.col("id") * 7, F.lit(3000)).alias("doc_id"),
+                                             F.concat_ws(" ", F.lit("w"), F.col("id") % 90).alias("text"))
+    made.write.option("parquet.block.size", 4096).parquet(tmp_root + "/docs")
+    docs = spark.read.parquet(tmp_root + "/docs")
+    place = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1), F.col("_metadata.row_index")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "6000")
+    try:
+        files = write_sequences(docs, PATH, tmp_root + "/out", stored=place)
+        got = read_documents(files, tmp_root + "/out").orderBy("start").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [r.doc_id for r in got] == [i * 7 % 3000 for i in range(3000)]
+    # Each file of sequences follows the file and row that its first document lies in.
+    assert {(f.part, f.number) for f in files.collect()} >= {(0, 0), (1, 0), (2, 0)}
+
+
 def test_round_trip_of_documents(spark):
     rows = sorted((r.doc_id, r.text or "") for r in documents(spark, data_dir("sf0.001"))
                   .select("doc_id", "text").collect())
