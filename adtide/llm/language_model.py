@@ -40,10 +40,10 @@ from adtide.session import written
 END = b"\n"  # no word holds a line feed
 KNOWN_WORDS = 65_536
 ROUNDS = 3
-# Enough text that a long document does not leave most lanes empty.
-BYTES_AT_ONCE = 16 << 20
+# Enough text to fill the lanes; a task holds several numbers for each of its words.
+BYTES_AT_ONCE = 4 << 20
 ENDINGS = 28
-SHARED = ("gates", "state", "classes")
+SHARED = ("gates", "state", "groups")
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -147,16 +147,21 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
 
 def _blocks(network: Network) -> list[tuple[np.ndarray, ...]]:
     """The network's weights in parts that are averaged apart: views whose first axis is what a weight counts for."""
-    w, k = network.weights, network.word_classes
-    return [*np.split(w["inputs"][:network.known], k or 1), w["inputs"][network.known:],
-            *[m[None] for m in w["members"]], *[w[name][None] for name in SHARED]]
+    w, known = network.weights, network.known
+    return [*_by_group(w["inputs"][:known], MEMBERS ** 2), w["inputs"][known:], *_by_group(w["members"], MEMBERS),
+            w["classes"], *[w[name][None] for name in SHARED]]
+
+
+def _by_group(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    return np.split(rows, range(size, len(rows), size))
 
 
 def _met(network: Network, trainer: Trainer) -> list[np.ndarray]:
     """For each row of each of the ``_blocks`` how many words moved it."""
     known = trainer.counts[:network.known]
-    return [*np.split(known, network.word_classes or 1), trainer.counts[network.known:],
-            *known.reshape(-1, MEMBERS).sum(1)[:, None], *[np.array([trainer.seen])] * len(SHARED)]
+    groups = _by_group(known, MEMBERS ** 2)
+    return [*groups, trainer.counts[network.known:], *_by_group(known.reshape(-1, MEMBERS).sum(1), MEMBERS),
+            np.array([g.sum() for g in groups[:network.groups]]), *[np.array([trainer.seen])] * len(SHARED)]
 
 
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

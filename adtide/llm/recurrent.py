@@ -4,9 +4,11 @@ Texts run side by side in lanes; a lane holds several texts one after the
 other.  Windows of a few steps are computed at a time and the state is
 carried from each window to the next, so a text is scored as a whole however
 long it is.  Gradients stop at the window's start (truncated
-backpropagation).  The output is factored: a softmax over classes, then for
-the classes of known words a softmax over their members.  A window touches few
-of the known words, so their weights are updated only where it does.
+backpropagation).  The output is factored: known words form classes and these
+form groups, and a softmax over groups is followed by one over the group's
+classes and one over the class's words.  A word so takes a few dozen values a
+level, not one for each class.  A window touches few of the known words, so
+their weights are updated only where it does.
 """
 
 from __future__ import annotations
@@ -16,8 +18,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
-# Words in a class of known words.
-MEMBERS = 256
+# Words in a class of known words, and classes in a group.
+MEMBERS = 32
 UNITS, LANES, STEPS = 24, 128, 16
 # Windows whose words are scored together.
 WINDOWS_AT_ONCE = 8
@@ -70,17 +72,24 @@ class Network:
         small = lambda *shape: rng.standard_normal(shape, np.float32) * np.float32(0.1)
         self.word_classes = len(member_share)
         self.known = self.word_classes * MEMBERS
+        self.groups = -(-self.word_classes // MEMBERS)
         symbols = self.known + len(class_share) - self.word_classes
+        inside = np.full(self.groups * MEMBERS, 1e-12)  # places that no class takes
+        inside[:self.word_classes] = class_share[:self.word_classes]
+        inside = inside.reshape(-1, MEMBERS)
+        group_share = np.r_[inside.sum(1), class_share[self.word_classes:]]
         # The last row of the output weights is the bias.
         self.weights = {
             "inputs": small(symbols, 3 * UNITS), "gates": small(UNITS, 2 * UNITS), "state": small(UNITS, UNITS),
-            "classes": np.zeros((UNITS + 1, len(class_share)), np.float32),
+            "groups": np.zeros((UNITS + 1, len(group_share)), np.float32),
+            "classes": np.zeros((self.groups, UNITS + 1, MEMBERS), np.float32),
             "members": np.zeros((self.word_classes, UNITS + 1, MEMBERS), np.float32)}
-        self.weights["classes"][-1] = np.log(class_share)
+        self.weights["groups"][-1] = np.log(group_share)
+        self.weights["classes"][:, -1] = np.log(inside / inside.sum(1, keepdims=True))
         self.weights["members"][:, -1] = np.log(member_share)
 
-    def class_of(self, symbols: np.ndarray) -> np.ndarray:
-        return np.where(symbols < self.known, symbols // MEMBERS, symbols - self.known + self.word_classes)
+    def group_of(self, symbols: np.ndarray) -> np.ndarray:
+        return np.where(symbols < self.known, symbols // MEMBERS ** 2, symbols - self.known + self.groups)
 
     def run(self, state: np.ndarray, symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, tuple]:
         """State after a window, and what the other passes need. Each start of a text clears the state."""
@@ -119,22 +128,23 @@ class Network:
             picked = x[np.arange(len(x)), right]
             np.exp(x, out=x)
             total = x @ np.ones(x.shape[1], x.dtype)
-            x /= total[:, None]
-            return picked - np.log(total)
-
-        which = self.class_of(s)
-        shares = h @ w["classes"]
-        result = softmax(shares, which)
-        # Words of a class stand together, so each class is one product.
-        order = np.argsort(which, kind="stable")
-        order = order[:np.count_nonzero(which < self.word_classes)]
-        present, first = np.unique(which[order], return_index=True)
-        groups = list(zip(present.tolist(), first.tolist(), [*first[1:].tolist(), len(order)]))
-        inside, rows = np.empty((len(order), MEMBERS), h.dtype), h[order]
-        for k, a, b in groups:
-            np.matmul(rows[a:b], w["members"][k], out=inside[a:b])
-        result[order] += softmax(inside, s[order] % MEMBERS)
-        return result.reshape(symbols.shape), (h, which, shares, order, present, groups, rows, inside)
+            return picked - np.log(total), (x, total, right)
+
+        result, top = softmax(h @ w["groups"], self.group_of(s))
+        # Words of a class and classes of a group stand together, so each is one product.
+        order = np.argsort(s, kind="stable")
+        known = order[:np.count_nonzero(s < self.known)]
+        rows, levels = h[known], []
+        for name, branch in (("classes", s[known] // MEMBERS), ("members", s[known])):
+            present, first = np.unique(branch // MEMBERS, return_index=True)
+            parts = list(zip(present.tolist(), first.tolist(), [*first[1:].tolist(), len(known)]))
+            inside = np.empty((len(known), MEMBERS), h.dtype)
+            for k, a, b in parts:
+                np.matmul(rows[a:b], w[name][k], out=inside[a:b])
+            found, inside = softmax(inside, branch % MEMBERS)
+            result[known] += found
+            levels.append((name, present, parts, inside))
+        return result.reshape(symbols.shape), (h, top, order, known, rows, levels)
 
     def gradients(self, symbols: np.ndarray, real: np.ndarray, kept: tuple, softmaxes: tuple) -> dict:
         """Gradients of the mean negative log probability over the ``real`` places of a window.
@@ -145,20 +155,28 @@ class Network:
         w, (before, gates, new, keep) = self.weights, kept
         steps, lanes = symbols.shape
         s, n = symbols.ravel(), max(int(real.sum()), 1)
-        h, which, shares, order, present, groups, rows, inside = softmaxes
-        weight = (real.ravel() / n).astype(h.dtype)[:, None]
-        shares[np.arange(len(s)), which] -= 1
-        shares *= weight
-        g = {"classes": h.T @ shares}
-        out = shares @ w["classes"][:-1].T
-        inside[np.arange(len(order)), s[order] % MEMBERS] -= 1
-        inside *= weight[order]
-        members, back = np.empty((len(groups), UNITS + 1, MEMBERS), h.dtype), np.empty_like(rows)
-        for i, (k, a, b) in enumerate(groups):
-            np.matmul(rows[a:b].T, inside[a:b], out=members[i])
-            np.matmul(inside[a:b], w["members"][k].T, out=back[a:b])
-        g["members"] = present, members
-        out[order] += back[:, :-1]
+        h, top, order, known, rows, levels = softmaxes
+        weight = (real.ravel() / n).astype(h.dtype)
+
+        def errors(values, total, right, weight):
+            values *= (weight / total)[:, None]
+            values[np.arange(len(values)), right] -= weight
+            return values
+
+        shares = errors(*top, weight)
+        g = {"groups": h.T @ shares}
+        out = shares @ w["groups"][:-1].T
+        for name, present, parts, inside in levels:
+            inside = errors(*inside, weight[known])
+            found, back = np.empty((len(parts), UNITS + 1, MEMBERS), h.dtype), np.empty_like(rows)
+            for i, (k, a, b) in enumerate(parts):
+                np.matmul(rows[a:b].T, inside[a:b], out=found[i])
+                np.matmul(inside[a:b], w[name][k].T, out=back[a:b])
+            out[known] += back[:, :-1]
+            g[name] = present, found
+        present, found = g["classes"]
+        g["classes"] = np.zeros_like(w["classes"])
+        g["classes"][present] = found
         out = out.reshape(before.shape)
         moved = np.empty((steps, lanes, 3 * UNITS), h.dtype)
         back = np.zeros((lanes, UNITS), h.dtype)
@@ -182,7 +200,6 @@ class Network:
         h = before.reshape(-1, UNITS)
         g["gates"] = h.T @ flat[:, :2 * UNITS]
         g["state"] = (r * before).reshape(-1, UNITS).T @ flat[:, 2 * UNITS:]
-        order = np.argsort(s, kind="stable")
         first = np.flatnonzero(np.diff(s[order], prepend=-1))
         g["inputs"] = s[order[first]], np.add.reduceat(flat[order], first)
         return g
