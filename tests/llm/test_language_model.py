@@ -59,6 +59,17 @@ def test_gradients():
             assert abs((values[0] - values[1]) / 2e-5 - gradients[name][place]) < 1e-6, name
 
 
+def test_few_values_a_word_and_probabilities_add_up():
+    classes, endings = 65_536 // MEMBERS, 28
+    made = Network(np.full(classes + endings, 1 / (classes + endings)), np.full((classes, MEMBERS), 1 / MEMBERS))
+    rng = np.random.default_rng(4)
+    made.weights = {k: v + rng.standard_normal(v.shape) * 0.3 for k, v in made.weights.items()}
+    assert made.weights["groups"].shape[1] + 2 * MEMBERS < 200
+    every = np.arange(made.known + endings)[None]
+    found, _ = made.log_probabilities(np.tile(rng.uniform(-1, 1, UNITS), (1, every.size, 1)), every)
+    assert np.isclose(np.exp(found).sum(), 1)
+
+
 def test_score_does_not_depend_on_neighbours():
     made, rng = network(), np.random.default_rng(2)
     texts = [rng.integers(0, SYMBOLS, n) for n in (1, 70, 3, 200, 17) * 40]
