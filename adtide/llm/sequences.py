@@ -22,6 +22,7 @@ other, ordered by a hash of the text; other columns are ignored.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from array import array
@@ -35,7 +36,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adtide.llm.chunks import ChunkCache
+from adtide.llm.chunks import MAX_CACHED_CHARS, MAX_ENTRIES, ChunkCache
 from adtide.llm.common import documents
 from adtide.session import new_run_dir
 
@@ -45,18 +46,68 @@ TEXTS_AT_ONCE = 256
 MANIFEST = "file string, part long, number long, n_docs long, n_tokens long"
 
 
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+# How the byte-level split pattern cuts Latin letters, digits and ASCII signs.  Other characters match nothing here,
+# nor does "<", which begins special tokens.
+PIECES = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{LETTERS}]+| ?[0-9]+| ?[!-/:;=-@\[-`{{-~]+|\n(?=\S)")
+
+
+class PieceIds(dict):
+    """Ids of single pieces, merged by the library's model when first asked for."""
+
+    def __init__(self, library, kind: np.dtype):
+        super().__init__()
+        self.merge, self.kind = library.model.tokenize, kind.char
+        # The model knows bytes by printable signs.
+        self.signs = {ord(c): "".join(s for s, _ in library.pre_tokenizer.pre_tokenize_str(c))
+                      for c in [" ", "\n", *re.findall(f"[{LETTERS}]", "".join(map(chr, range(128, 0x250))))]}
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = array(self.kind, [t.id for t in self.merge(piece.translate(self.signs))]).tobytes()
+        if len(piece) <= MAX_CACHED_CHARS:
+            self[piece] = ids
+        return ids
+
+
 class Encoder:
-    """Token ids of texts from the tokenizers library, each distinct word encoded once."""
+    """Token ids of texts from the tokenizers library, each distinct word encoded once.
+
+    Most new words are known letters with other signs around them, so words
+    are put together from pieces where it is certain how the library cuts them.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.library = Tokenizer.from_file(path)
         self.type = np.dtype(np.uint16 if self.library.get_vocab_size() <= 1 << 16 else np.uint32)
         self.cache = ChunkCache(self._encode)
+        split = self.library.pre_tokenizer
+        plain = (self.library.normalizer is None and isinstance(split, ByteLevel) and split.use_regex
+                 and not split.add_prefix_space
+                 and all("<" in t.content for t in self.library.get_added_tokens_decoder().values()))
+        self.pieces = PieceIds(self.library, self.type) if plain else None
 
     def _encode(self, chunks: list[str]) -> list[bytes]:
+        if self.pieces is None:
+            return self._encode_whole(chunks)
+        if len(self.pieces) > MAX_ENTRIES:
+            self.pieces.clear()
+        found, whole, ids = [], [], self.pieces.__getitem__
+        for i, chunk in enumerate(chunks):
+            pieces = PIECES.findall(chunk)
+            if "".join(pieces) == chunk:
+                found.append(b"".join(map(ids, pieces)))
+            else:
+                found.append(b"")
+                whole.append(i)
+        for i, value in zip(whole, self._encode_whole([chunks[i] for i in whole])):
+            found[i] = value
+        return found
+
+    def _encode_whole(self, chunks: list[str]) -> list[bytes]:
         found = self.library.encode_batch_fast(chunks, add_special_tokens=False)
         return [array(self.type.char, e.ids).tobytes() for e in found]
 

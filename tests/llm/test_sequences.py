@@ -36,6 +36,24 @@ def test_texts_with_line_feeds_match_library():
         assert [i.tolist()[:-1] for i in encoder.encode(texts, 0)] == library_ids(texts)
 
 
+def test_words_put_together_from_pieces_match_library():
+    # Made-up strings of all that decides where the library cuts a text.
+    rng = np.random.default_rng(6)
+    signs = [*"aaabcsStmdrevl''''  \n\n.,!<|>09_-éßÿɏ×÷ª²½ñ́\x1c\t\r 中я", "<|endoftext|>", "'ll", "'re", " 's"]
+    texts = ["".join(signs[i] for i in rng.integers(0, len(signs), n)) for n in rng.integers(0, 40, 5000)]
+    assert [i.tolist()[:-1] for i in Encoder(PATH).encode(texts, 0)] == library_ids(texts)
+
+
+def test_new_words_of_known_pieces_are_not_encoded_afresh(monkeypatch):
+    encoder, merged, full = Encoder(PATH), [], []
+    merge, whole = encoder.pieces.merge, encoder._encode_whole
+    monkeypatch.setattr(encoder.pieces, "merge", lambda piece: merged.append(piece) or merge(piece))
+    monkeypatch.setattr(encoder, "_encode_whole", lambda chunks: full.extend(chunks) or whole(chunks))
+    texts = [f"x grün{a}{b} grün{b}\ngrün{a}" for a in ".,;:!?" for b in "-*#%&$"]
+    assert [i.tolist()[:-1] for i in encoder.encode(texts, 0)] == library_ids(texts)
+    assert not full and len(merged) == len(set(merged)) < 60
+
+
 def test_given_order(spark):
     docs = spark.createDataFrame([(i, "a b", -i % 5) for i in range(20)], "doc_id long, text string, at long")
     got = store_and_read(docs, order=docs["at"]).orderBy("start").collect()
