@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
 from itertools import pairwise
@@ -29,7 +30,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +41,8 @@ from adtide.session import written
 END = b"\n"  # no word holds a line feed
 KNOWN_WORDS = 65_536
 ROUNDS = 3
+# Words that a copy of the network trains on in a round, for each word it knows: far more text than a copy's changes take.
+WORDS_PER_KNOWN = 64
 # Enough text to fill the lanes; a task holds several numbers for each of its words.
 BYTES_AT_ONCE = 4 << 20
 ENDINGS = 28
@@ -182,27 +185,29 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["block", "change"])
 
 
+def copies(words: Vocabulary, cores: int) -> int:
+    """How many copies of the network train side by side: one for each core, and more only where there is much text."""
+    return cores * max(1, -(-words.total // (ROUNDS * WORDS_PER_KNOWN * max(len(words.index), 1) * cores)))
+
+
+@contextmanager
+def _shared(spark: SparkSession, value) -> Iterator[Broadcast]:
+    """Send ``value`` to all executors and remove it from their disks afterwards."""
+    sent = spark.sparkContext.broadcast(value)
+    try:
+        yield sent
+    finally:
+        sent.destroy(blocking=True)
+
+
 def train(docs: DataFrame, words: Vocabulary) -> Network:
     """Average of networks that each task trained on its share of ``docs``."""
-    network = words.network()
+    network, spark = words.network(), docs.sparkSession
+    docs = docs.coalesce(copies(words, spark.sparkContext.defaultParallelism))
     for part in range(ROUNDS):
-
-        def run(batches: Iterator[pa.RecordBatch], start: Network = network) -> Iterator[pa.RecordBatch]:
-            copy = deepcopy(start)
-            trainer = Trainer(copy)
-            for rows in _rows(batches):
-                texts = (tokens(t.as_py()) for t in rows.column(0))
-                trainer.learn([words.symbols(words.places(t), t) for t in texts])
-            for i, (new, old, met) in enumerate(zip(_blocks(copy), _blocks(start), _met(copy, trainer))):
-                if met.any():
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([i], pa.int32()), pa.array([met.astype(np.float64).tobytes()], pa.binary()),
-                         pa.array([(new - old).astype(np.float16).tobytes()], pa.binary())],
-                        names=["block", "met", "change"])
-
         mine = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == part)
-        changes = (mine.select(F.col("text").cast("binary")).mapInArrow(run, "block int, met binary, change binary")
-                   .repartition("block").mapInArrow(_average, "block int, change binary").collect())
+        with _shared(spark, (words, network)) as sent:
+            changes = _changes(mine, sent).collect()
         network = deepcopy(network)
         blocks = _blocks(network)
         for r in changes:
@@ -210,6 +215,27 @@ def train(docs: DataFrame, words: Vocabulary) -> Network:
     return network
 
 
+def _changes(docs: DataFrame, sent: Broadcast) -> DataFrame:
+    """Mean change of each of the network's ``_blocks`` after a pass over ``docs``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, start = sent.value
+        copy = deepcopy(start)
+        trainer = Trainer(copy)
+        for rows in _rows(batches):
+            texts = (tokens(t.as_py()) for t in rows.column(0))
+            trainer.learn([words.symbols(words.places(t), t) for t in texts])
+        for i, (new, old, met) in enumerate(zip(_blocks(copy), _blocks(start), _met(copy, trainer))):
+            if met.any():
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([i], pa.int32()), pa.array([met.astype(np.float64).tobytes()], pa.binary()),
+                     pa.array([(new - old).astype(np.float16).tobytes()], pa.binary())],
+                    names=["block", "met", "change"])
+
+    return (docs.select(F.col("text").cast("binary")).mapInArrow(run, "block int, met binary, change binary")
+            .repartition("block").mapInArrow(_average, "block int, change binary"))
+
+
 def scored(docs: DataFrame, counts: DataFrame, words: Vocabulary, network: Network) -> DataFrame:
     """``doc_id, n_tokens, n_known, base_score, score`` of every row.
 
@@ -219,6 +245,7 @@ def scored(docs: DataFrame, counts: DataFrame, words: Vocabulary, network: Netwo
     schema = "row long, doc_id long, n_tokens long, known long, logs double, score double, rare array<binary>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, network = sent.value
         row = TaskContext.get().partitionId() << 40
         log_counts, log_sizes = np.log10(words.counts + 1), np.log10(words.sizes)
         for rows in _rows(batches):
@@ -245,7 +272,8 @@ def scored(docs: DataFrame, counts: DataFrame, words: Vocabulary, network: Netwo
             row += len(places)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    rows = written(texts.mapInArrow(run, schema), "model-scores")
+    with _shared(docs.sparkSession, (words, network)) as sent:
+        rows = written(texts.mapInArrow(run, schema), "model-scores")
     found = (rows.select("row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word")
              .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs")))
     none = np.log10(words.total + words.distinct + 1)

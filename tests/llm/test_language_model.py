@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import tracemalloc
 import zlib
 from collections import Counter
@@ -135,6 +136,18 @@ def test_context_tells_words_with_the_same_ending_apart(spark):
     assert right > wrong + 1
 
 
+def test_disk_follows_the_text_not_the_number_of_files(spark, monkeypatch):
+    seen, changes = [], language_model._changes
+    monkeypatch.setattr(language_model, "_changes", lambda docs, sent: seen.append((docs.rdd.getNumPartitions(), sent))
+                        or changes(docs, sent))
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("a b"), F.col("id") % 9).alias("text"))
+    assert score_documents(docs.repartition(60)).count() == 400
+    # Each task returns a whole copy of the network's changes, and each round sends a network to all executors.
+    assert len(seen) == language_model.ROUNDS
+    assert all(tasks <= spark.sparkContext.defaultParallelism * 2 < 60 for tasks, _ in seen)
+    assert not any(os.path.exists(sent._path) for _, sent in seen)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 1), (1, None, 1), (2, "a A b", 2), (None, "é" * 50, 3), (3, "", 4)],
                                  "doc_id long, text string, score int")
