@@ -20,7 +20,6 @@ empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from copy import deepcopy
@@ -49,9 +48,15 @@ ENDINGS = 28
 SHARED = ("gates", "state", "groups")
 
 
-def tokens(text: bytes | None) -> list[bytes]:
-    """Words with A-Z lower-cased, then the end token."""
-    return [*(text or b"").lower().split(), END]
+def tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Words with A-Z lower-cased, then the end token, of one text after the other; and how many each text has."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, b"").view(pa.string())))
+    words = split.flatten().view(pa.binary())
+    # Blanks around a text leave empty words.
+    real = pc.binary_length(words).to_numpy() > 0
+    ends = np.r_[0, np.cumsum(real)][split.offsets.to_numpy()[1:]]
+    order = np.insert(np.flatnonzero(real), ends, len(words))
+    return pa.concat_arrays([words, pa.array([END], pa.binary())]).take(pa.array(order)), np.diff(ends, prepend=0) + 1
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,11 +73,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _rows(batches):
-            found: Counter = Counter()
-            for text in rows.column(0):
-                found.update(tokens(text.as_py()))
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())],
-                                             names=["word", "n"])
+            yield pa.RecordBatch.from_arrays(tokens(rows.column(0))[0].value_counts().flatten(), names=["word", "n"])
 
     return (docs.select(F.col("text").cast("binary")).mapInArrow(count, "word binary, n long")
             .groupBy("word").agg(F.sum("n").alias("n"))
@@ -83,7 +84,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
 class Vocabulary:
     """The best-known words and the totals of the classes that hold all others."""
 
-    index: dict[bytes, int]     # the most frequent words, by falling count
+    known: pa.Array             # the most frequent words, by falling count
     counts: np.ndarray          # their counts
     endings: np.ndarray         # class of each last byte, from 0
     sizes: np.ndarray           # per such class: counts plus distinct words plus one
@@ -91,18 +92,18 @@ class Vocabulary:
     distinct: int               # distinct tokens
 
     def __post_init__(self):
-        self.first_ending = -(-len(self.index) // MEMBERS) * MEMBERS
+        self.first_ending = -(-len(self.known) // MEMBERS) * MEMBERS
 
-    def symbols(self, found: np.ndarray, words: list[bytes]) -> np.ndarray:
-        """Network symbols of words with their places in ``index`` (-1: absent)."""
-        symbols = found.copy()
-        absent = np.flatnonzero(found < 0)
-        symbols[absent] = self.first_ending + self.endings[[words[i][-1] for i in absent]]
-        return symbols
+    def places(self, words: pa.Array) -> np.ndarray:
+        """Places of words in ``known`` (-1: absent)."""
+        return pc.fill_null(pc.index_in(words, value_set=self.known), -1).to_numpy()
 
-    def places(self, words: list[bytes]) -> np.ndarray:
-        known = self.index
-        return np.array([known.get(w, -1) for w in words], dtype=np.int64)
+    def symbols(self, places: np.ndarray, rare: pa.Array) -> np.ndarray:
+        """Network symbols of words with these places; ``rare`` holds the absent ones."""
+        symbols = places.copy()
+        last = pc.binary_slice(rare, -1).cast(pa.binary(1)).view(pa.uint8()).to_numpy()
+        symbols[places < 0] = self.first_ending + self.endings[last]
+        return symbols
 
     def network(self) -> Network:
         """A network that gives every word its overall frequency until it is trained."""
@@ -144,7 +145,7 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     endings = np.full(256, ENDINGS - 1)
     endings[np.argsort(-mass, kind="stable")[:ENDINGS - 1]] = np.arange(ENDINGS - 1)
     sizes = np.bincount(endings, mass + kinds, minlength=ENDINGS) + 1
-    return Vocabulary({bytes(r.word): i for i, r in enumerate(top)}, np.array([r.n for r in top], dtype=float),
+    return Vocabulary(pa.array([bytes(r.word) for r in top], pa.binary()), np.array([r.n for r in top], dtype=float),
                       endings, sizes, total, distinct)
 
 
@@ -187,7 +188,7 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def copies(words: Vocabulary, cores: int) -> int:
     """How many copies of the network train side by side: one for each core, and more only where there is much text."""
-    return cores * max(1, -(-words.total // (ROUNDS * WORDS_PER_KNOWN * max(len(words.index), 1) * cores)))
+    return cores * max(1, -(-words.total // (ROUNDS * WORDS_PER_KNOWN * max(len(words.known), 1) * cores)))
 
 
 @contextmanager
@@ -223,8 +224,10 @@ def _changes(docs: DataFrame, sent: Broadcast) -> DataFrame:
         copy = deepcopy(start)
         trainer = Trainer(copy)
         for rows in _rows(batches):
-            texts = (tokens(t.as_py()) for t in rows.column(0))
-            trainer.learn([words.symbols(words.places(t), t) for t in texts])
+            found, lengths = tokens(rows.column(0))
+            places = words.places(found)
+            symbols = words.symbols(places, found.filter(pa.array(places < 0)))
+            trainer.learn(np.split(symbols, np.cumsum(lengths)[:-1]))
         for i, (new, old, met) in enumerate(zip(_blocks(copy), _blocks(start), _met(copy, trainer))):
             if met.any():
                 yield pa.RecordBatch.from_arrays(
@@ -249,27 +252,26 @@ def scored(docs: DataFrame, counts: DataFrame, words: Vocabulary, network: Netwo
         row = TaskContext.get().partitionId() << 40
         log_counts, log_sizes = np.log10(words.counts + 1), np.log10(words.sizes)
         for rows in _rows(batches):
-            places, symbols, rare = [], [], []
-            for text in rows.column(1):
-                # Of the words themselves only the rare ones are kept.
-                text = tokens(text.as_py())
-                places.append(words.places(text))
-                symbols.append(words.symbols(places[-1], text))
-                rare.append([text[i] for i in np.flatnonzero(places[-1] < 0)])
-            lengths = np.array([len(p) for p in places])
-            place, symbol = np.concatenate(places), np.concatenate(symbols)
-            owner = np.repeat(np.arange(len(places)), lengths)
+            found, lengths = tokens(rows.column(1))
+            place = words.places(found)
+            # Of the words themselves only the rare ones are kept.
+            rare = found.filter(pa.array(place < 0))
+            del found
+            symbol = words.symbols(place, rare)
+            ends = np.cumsum(lengths)
+            owner = np.repeat(np.arange(len(lengths)), lengths)
             logs = np.where(place >= 0, log_counts[place] if len(log_counts) else 0.0, 0.0)
             ending = symbol - words.first_ending
             inside = np.where(ending >= 0, logs - log_sizes[np.maximum(ending, 0)], 0.0)
-            whole = score(network, symbols) / np.log(10)
-            per_text = lambda values: np.bincount(owner, values, minlength=len(places))
+            whole = score(network, np.split(symbol, ends[:-1])) / np.log(10)
+            absent = np.r_[0, np.cumsum(place < 0)][np.r_[0, ends]]
+            per_text = lambda values: np.bincount(owner, values, minlength=len(lengths))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(row + np.arange(len(places))), rows.column(0), pa.array(lengths, pa.int64()),
+                [pa.array(row + np.arange(len(lengths))), rows.column(0), pa.array(lengths, pa.int64()),
                  pa.array(per_text(place >= 0).astype(np.int64)), pa.array(per_text(logs)),
-                 pa.array(whole + per_text(inside)), pa.array(rare, pa.list_(pa.binary()))],
+                 pa.array(whole + per_text(inside)), pa.ListArray.from_arrays(pa.array(absent, pa.int32()), rare)],
                 names=["row", "doc_id", "n_tokens", "known", "logs", "score", "rare"])
-            row += len(places)
+            row += len(lengths)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     with _shared(docs.sparkSession, (words, network)) as sent:

@@ -3,7 +3,7 @@
 Texts run side by side in lanes; a lane holds several texts one after the
 other.  Windows of a few steps are computed at a time and the state is
 carried from each window to the next, so a text is scored as a whole however
-long it is.  Gradients stop at the window's start (truncated
+long it is.  Gradients reach back a few steps (truncated
 backpropagation).  The output is factored: known words form classes and these
 form groups, and a softmax over groups is followed by one over the group's
 classes and one over the class's words.  A word so takes a few dozen values a
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 
@@ -33,6 +34,7 @@ class Lanes:
     """
 
     def __init__(self, texts: list[np.ndarray], lanes: int = LANES):
+        self.most = lanes
         free = [(0, k) for k in range(min(lanes, max(len(texts), 1)))]
         held: list[list[int]] = [[] for _ in free]
         for i in sorted(range(len(texts)), key=lambda i: -len(texts[i])):
@@ -51,12 +53,63 @@ class Lanes:
         self.starts[(np.cumsum(sizes) - sizes)[sizes > 0]] = True
 
     def windows(self, steps: int = STEPS) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Symbols, text numbers (-1: none) and starts of texts, for the lanes that reach each window."""
-        for at in range(0, int(self.lengths.max()), steps):
+        """Symbols, text numbers (-1: none) and starts of texts, for the lanes that reach each window.
+
+        The fewer lanes are left, the more steps a window has, so that all
+        windows hold about as many words: a nearly empty one costs much too.
+        """
+        at, words = 0, steps * self.most
+        while at < self.lengths[0]:
             live = int((self.lengths > at).sum())
-            step = np.arange(at, min(at + steps, self.lengths[0]))[:, None]
+            end = min(at + words // live, int(self.lengths[0]))
+            step = np.arange(at, end)[:, None]
             place = np.where(step < self.lengths[:live], self.first[:live] + step, -1)
             yield self.symbols[place], self.text[place], self.starts[place]
+            at = end
+
+
+class Branches:
+    """Words ordered by their branch of the output tree, or by any other number that several may share.
+
+    Branches with equally many words stand together and are computed in one
+    call, as most branches have only a few words in a window.
+    """
+
+    def __init__(self, branch: np.ndarray):
+        order = np.argsort(branch, kind="stable")
+        first = np.flatnonzero(np.diff(branch[order], prepend=-1))
+        sizes = np.diff(first, append=len(order))
+        by_size = np.argsort(sizes, kind="stable")
+        first, sizes = first[by_size], sizes[by_size]
+        ends = np.r_[0, np.cumsum(sizes)]
+        self.present = branch[order[first]]
+        self.order = order[np.repeat(first - ends[:-1], sizes) + np.arange(len(order))]
+        cuts = np.flatnonzero(np.diff(sizes, prepend=0, append=0)).tolist()
+        self.parts = [(slice(a, b), slice(ends[a], ends[b]), (b - a, int(sizes[a]), -1)) for a, b in pairwise(cuts)]
+
+    def times(self, words: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Each word's row times the matrix of its branch."""
+        out = np.empty((len(words), weights.shape[2]), words.dtype)
+        for some, at, shape in self.parts:
+            left, right, result = words[at].reshape(shape), weights[some], out[at].reshape(shape)
+            if shape[1] < 5:  # products with a single row each are faster then
+                left, right, result = left[:, :, None], right[:, None], result[:, :, None]
+            np.matmul(left, right, out=result)
+        return out
+
+    def outer(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For each branch the sum of its words' outer products."""
+        out = np.empty((len(self.present), left.shape[1], right.shape[1]), left.dtype)
+        for some, at, shape in self.parts:
+            np.matmul(left[at].reshape(shape).swapaxes(1, 2), right[at].reshape(shape), out=out[some])
+        return out
+
+    def sums(self, words: np.ndarray) -> np.ndarray:
+        """For each branch the sum of its words' rows."""
+        out = np.empty((len(self.present), words.shape[1]), words.dtype)
+        for some, at, shape in self.parts:
+            np.sum(words[at].reshape(shape), axis=1, out=out[some])
+        return out
 
 
 class Network:
@@ -131,20 +184,17 @@ class Network:
             return picked - np.log(total), (x, total, right)
 
         result, top = softmax(h @ w["groups"], self.group_of(s))
-        # Words of a class and classes of a group stand together, so each is one product.
+        # Sorted once here, words are quickly put in the order of each level.
         order = np.argsort(s, kind="stable")
-        known = order[:np.count_nonzero(s < self.known)]
-        rows, levels = h[known], []
-        for name, branch in (("classes", s[known] // MEMBERS), ("members", s[known])):
-            present, first = np.unique(branch // MEMBERS, return_index=True)
-            parts = list(zip(present.tolist(), first.tolist(), [*first[1:].tolist(), len(known)]))
-            inside = np.empty((len(known), MEMBERS), h.dtype)
-            for k, a, b in parts:
-                np.matmul(rows[a:b], w[name][k], out=inside[a:b])
-            found, inside = softmax(inside, branch % MEMBERS)
-            result[known] += found
-            levels.append((name, present, parts, inside))
-        return result.reshape(symbols.shape), (h, top, order, known, rows, levels)
+        known, levels = order[:np.count_nonzero(s < self.known)], []
+        for name, below in (("classes", s[known] // MEMBERS), ("members", s[known])):
+            branches = Branches(below // MEMBERS)
+            at, weights = known[branches.order], w[name][branches.present]
+            rows = h[at]
+            found, inside = softmax(branches.times(rows, weights), below[branches.order] % MEMBERS)
+            result[at] += found
+            levels.append((name, branches, at, weights, rows, inside))
+        return result.reshape(symbols.shape), (h, top, order, levels)
 
     def gradients(self, symbols: np.ndarray, real: np.ndarray, kept: tuple, softmaxes: tuple) -> dict:
         """Gradients of the mean negative log probability over the ``real`` places of a window.
@@ -155,7 +205,7 @@ class Network:
         w, (before, gates, new, keep) = self.weights, kept
         steps, lanes = symbols.shape
         s, n = symbols.ravel(), max(int(real.sum()), 1)
-        h, top, order, known, rows, levels = softmaxes
+        h, top, order, levels = softmaxes
         weight = (real.ravel() / n).astype(h.dtype)
 
         def errors(values, total, right, weight):
@@ -166,14 +216,10 @@ class Network:
         shares = errors(*top, weight)
         g = {"groups": h.T @ shares}
         out = shares @ w["groups"][:-1].T
-        for name, present, parts, inside in levels:
-            inside = errors(*inside, weight[known])
-            found, back = np.empty((len(parts), UNITS + 1, MEMBERS), h.dtype), np.empty_like(rows)
-            for i, (k, a, b) in enumerate(parts):
-                np.matmul(rows[a:b].T, inside[a:b], out=found[i])
-                np.matmul(inside[a:b], w[name][k].T, out=back[a:b])
-            out[known] += back[:, :-1]
-            g[name] = present, found
+        for name, branches, at, weights, rows, inside in levels:
+            inside = errors(*inside, weight[at])
+            out[at] += branches.times(inside, weights.swapaxes(1, 2))[:, :-1]
+            g[name] = branches.present, branches.outer(rows, inside)
         present, found = g["classes"]
         g["classes"] = np.zeros_like(w["classes"])
         g["classes"][present] = found
@@ -185,6 +231,8 @@ class Network:
         by_new, by_update = z * (1 - new * new), (new - before) * z * (1 - z)
         by_reset, stay = before * r * (1 - r), 1 - z
         for t in range(steps - 1, -1, -1):
+            if (t + 1) % STEPS == 0:  # windows with few lanes are longer than gradients reach
+                back[:] = 0
             step = moved[t]
             np.multiply(back, by_new[t], out=step[:, 2 * UNITS:])
             through = step[:, 2 * UNITS:] @ w["state"].T
@@ -200,8 +248,8 @@ class Network:
         h = before.reshape(-1, UNITS)
         g["gates"] = h.T @ flat[:, :2 * UNITS]
         g["state"] = (r * before).reshape(-1, UNITS).T @ flat[:, 2 * UNITS:]
-        first = np.flatnonzero(np.diff(s[order], prepend=-1))
-        g["inputs"] = s[order[first]], np.add.reduceat(flat[order], first)
+        words = Branches(s[order])
+        g["inputs"] = words.present, words.sums(flat[order[words.order]])
         return g
 
 
@@ -212,13 +260,13 @@ class Trainer:
     take steps that shrink with what the word has moved already.
     """
 
-    def __init__(self, network: Network, rate: float = 0.01, word_rate: float = 0.05):
+    def __init__(self, network: Network, rate: float = 0.01, word_rate: float = 0.2):
         self.network, self.rate, self.word_rate, self.steps, self.seen = network, rate, word_rate, 0, 0
         shared = {k: v for k, v in network.weights.items() if k not in ("inputs", "members")}
         self.mean = {k: np.zeros_like(v) for k, v in shared.items()}
         self.square = {k: np.zeros_like(v) for k, v in shared.items()}
-        self.moved = {"inputs": np.full_like(network.weights["inputs"], 0.01),
-                      "members": np.ones_like(network.weights["members"])}
+        self.moved = {"inputs": np.full(len(network.weights["inputs"]), 0.01, np.float32),
+                      "members": np.ones((len(network.weights["members"]), MEMBERS), np.float32)}
         self.counts = np.zeros(len(network.weights["inputs"]))
 
     def learn(self, texts: list[np.ndarray]) -> None:
@@ -229,8 +277,7 @@ class Trainer:
             state, kept = self.network.run(state[:symbols.shape[1]], symbols, starts)
             _, softmaxes = self.network.log_probabilities(kept[0], symbols)
             self._step(self.network.gradients(symbols, real, kept, softmaxes), int(real.sum()))
-        for text in texts:
-            np.add.at(self.counts, text, 1)
+        self.counts += np.bincount(lanes.symbols[:-1], minlength=len(self.counts))
 
     def _step(self, gradients: dict, words: int) -> None:
         self.steps += 1
@@ -244,12 +291,10 @@ class Trainer:
             self.network.weights[k] -= rate * self.mean[k] / (np.sqrt(self.square[k]) + 1e-8)
         for k, moved in self.moved.items():
             at, g = gradients[k]
-            g *= np.float32(words)
-            total = moved[at]
-            total += g * g
+            # The mean square over the weights of a word: those of `inputs` are a row, those of `members` a column.
+            total = moved[at] + np.einsum("ku...,ku...->k...", g, g) * np.float32(words ** 2 / g.shape[1])
             moved[at] = total
-            g *= np.float32(self.word_rate)
-            g /= np.sqrt(total, out=total)
+            g *= (np.float32(self.word_rate * words) / np.sqrt(total))[:, None]
             self.network.weights[k][at] -= g
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from adtide.llm import language_model
 from adtide.llm.common import documents
 from adtide.llm.language_model import document_scores, score_documents
-from adtide.llm.recurrent import MEMBERS, UNITS, Lanes, Network, score
+from adtide.llm.recurrent import LANES, MEMBERS, STEPS, UNITS, Lanes, Network, score
 from tests.conftest import data_dir
 
 CLASSES, WORD_CLASSES = 32, 4
@@ -91,6 +91,24 @@ def test_long_text_among_short_ones():
     assert np.isclose(whole[1], score(made, texts[1:2])[0], rtol=1e-4) and whole[0] < 1000 * whole[1]
 
 
+def test_windows_stay_full_when_few_texts_are_long():
+    rng = np.random.default_rng(5)
+    texts = [rng.integers(0, SYMBOLS, n) for n in (50_000, 30_000, *[40] * 1000)]
+    windows = [(symbols.size, int((text >= 0).sum())) for symbols, text, _ in Lanes(texts).windows()]
+    assert sum(words for _, words in windows) == sum(map(len, texts))
+    assert len(windows) < 2 * sum(map(len, texts)) / (STEPS * LANES)
+    assert max(places for places, _ in windows) <= STEPS * LANES
+
+
+def test_words_of_a_column():
+    # Made-up texts with odd blanks, signs that are blanks in other encodings only, and broken UTF-8.
+    texts = [None, b"", b"  \t", b" Ab\x0bC\x0c\r\n d ", "É x\u00a0y\u2003Z\x1c\x85".encode(), b"\xff\xfe Q\x00q", b"last"]
+    for column, part in ((pa.array(texts, pa.binary()), texts), (pa.array(texts, pa.binary())[3:6], texts[3:6])):
+        words, lengths = language_model.tokens(column)
+        split = [[*(t or b"").lower().split(), language_model.END] for t in part]
+        assert words.to_pylist() == [w for t in split for w in t] and lengths.tolist() == [len(t) for t in split]
+
+
 def test_batches_are_cut_by_size(monkeypatch):
     monkeypatch.setattr(language_model, "BYTES_AT_ONCE", 10)
     for texts in ([b"x" * n for n in (3, 4, 50, 1, 0, 9, 9)], [None, b""], [b"y" * 99], []):
